@@ -11,6 +11,7 @@ after the stored maximum without scanning the tables.
 from __future__ import annotations
 
 import os
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ SCHEMAS: dict[str, str] = {
         "paintingsExhibitedAtCount STRING, paintingSchool STRING, influencedBy STRING, "
         "influencedOn STRING, pupils STRING, teachers STRING, friendsAndCoworkers STRING, "
         "contemporary STRING, artMovement STRING, occupationType STRING, movementId BIGINT, "
-        "seq BIGINT, from_painting BOOLEAN"
+        "seq BIGINT, from_painting BOOLEAN, source_file STRING, source_line BIGINT"
     ),
     "Paintings": (
         "paintingId BIGINT, artistName STRING, style STRING, genre STRING, movement STRING, "
@@ -70,7 +71,7 @@ ID_COLUMNS = [
     ("Institutions", "institutionId", "max_institution"),
 ]
 COMMITS = T.StructType(
-    [T.StructField("batch", T.LongType(), False)]
+    [T.StructField("batch", T.LongType(), False), T.StructField("build", T.StringType(), True)]
     + [T.StructField(c, T.LongType(), True) for _, _, c in ID_COLUMNS]
 )
 
@@ -118,10 +119,14 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
-    def commit(self, batch: int) -> None:
-        """Make `batch` visible, recording the highest ids stored so far."""
-        prior = self.high_marks()
-        row = {"batch": batch}
+    def commit(self, batch: int, build: str | None = None) -> None:
+        """Make `batch` visible, recording the highest ids stored so far.
+
+        The bulk commit names the build; later commits repeat it, so a stream
+        can keep its progress per build.
+        """
+        prior = self.high_marks(before=batch)
+        row = {"batch": batch, "build": build or self.build_id()}
         for table, id_col, mark in ID_COLUMNS:
             got = (
                 self.spark.read.schema(_schema(table))
@@ -139,11 +144,30 @@ class Warehouse:
         rows = self.spark.read.schema(COMMITS).parquet(self.path("_commits")).select("batch").distinct().collect()
         return sorted(r[0] for r in rows)
 
-    def high_marks(self) -> dict[str, int]:
-        """Highest ids over all committed batches."""
+    def high_marks(self, before: int | None = None) -> dict[str, int]:
+        """Highest ids over the committed batches (below `before` when given)."""
         marks = self.spark.read.schema(COMMITS).parquet(self.path("_commits"))
+        if before is not None:
+            marks = marks.where(F.col("batch") < before)
         row = marks.agg(*[F.max(c).alias(c) for _, _, c in ID_COLUMNS]).first()
-        return {c: (row[c] or 0) for _, _, c in ID_COLUMNS} if row else {}
+        return {c: (row[c] or 0) for _, _, c in ID_COLUMNS}
+
+    def build_id(self) -> str | None:
+        """The id of the bulk build this namespace holds."""
+        rows = (
+            self.spark.read.schema(COMMITS).parquet(self.path("_commits"))
+            .where(F.col("batch") == BULK).select("build").limit(1).collect()
+        )
+        return rows[0][0] if rows else None
+
+    def copy_to(self, root: str) -> "Warehouse":
+        """A new namespace at `root` holding this one's committed tables as its bulk batch."""
+        other = Warehouse(self.spark, root)
+        other.reset()
+        for table in TABLES:
+            other.write(table, self.read(table).drop("batch"), BULK)
+        other.commit(BULK, build=uuid.uuid4().hex)
+        return other
 
     def read(self, table: str, before: int | None = None, batches: list[int] | None = None) -> DataFrame:
         """Committed rows of `table`; `before` keeps batches below that number.

@@ -97,7 +97,8 @@ def kept_artists(painter_rows: DataFrame) -> DataFrame:
     """First line per artist name key, numbered by position among all lines; integers typed."""
     positioned = assign_positions(painter_rows, "line_no", "artistId")
     kept = keep_first(positioned, name_key("artistName"), ["line_no"])
-    return kept.withColumns({c: whole_number(c) for c in ARTIST_INT_FIELDS}).drop("line_no")
+    typed = kept.withColumns({c: whole_number(c) for c in ARTIST_INT_FIELDS})
+    return typed.withColumnRenamed("line_no", "source_line")
 
 
 def painting_lines(gallery: DataFrame, archive: DataFrame) -> DataFrame:
@@ -272,7 +273,7 @@ def build_warehouse(spark: SparkSession, src: Sources, wh: Warehouse) -> Warehou
             broadcast_if_small(wh.read("Institutions", batches=[BULK])),
         )
         wh.write("PaintData", facts, BULK)
-        wh.commit(BULK)
+        wh.commit(BULK, build=uuid.uuid4().hex)
     finally:
         _drop_dir(spark, stage_root)
     return wh

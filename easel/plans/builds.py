@@ -1,4 +1,9 @@
-"""Warehouses built from an input folder, shared by the queries of one session."""
+"""Warehouses built from an input folder, shared by the jobs of one session.
+
+The bulk warehouse is built once per session and input folder; the ingested
+warehouse is a copy of it brought up to date by the arrivals stream.  Both
+live under the session's shared checkpoint directory.
+"""
 
 from __future__ import annotations
 
@@ -9,19 +14,41 @@ from pyspark.sql import SparkSession
 from easel.operators.storage import Warehouse
 from easel.plans.art import build_warehouse, read_sources
 from easel.session import fingerprint, work_dir
+from easel.sources.tables import input_path
 
-_BUILT: dict[tuple[int, str], Warehouse] = {}
+_BULK: dict[tuple[int, str], Warehouse] = {}
+_INGESTED: dict[tuple[int, str], Warehouse] = {}
 
 
-def bulk_root(spark: SparkSession, sf_dir: str) -> str:
-    return work_dir(spark, "warehouse", fingerprint(os.path.abspath(sf_dir)))
+def _key(spark: SparkSession, sf_dir: str) -> tuple[int, str]:
+    return (id(spark), os.path.abspath(sf_dir))
 
 
 def bulk_warehouse(spark: SparkSession, sf_dir: str, rebuild: bool = False) -> Warehouse:
     """The bulk-built warehouse of the inputs in `sf_dir`, built once per session."""
-    key = (id(spark), os.path.abspath(sf_dir))
-    if rebuild or key not in _BUILT:
-        wh = Warehouse(spark, bulk_root(spark, sf_dir))
+    key = _key(spark, sf_dir)
+    if rebuild or key not in _BULK:
+        wh = Warehouse(spark, work_dir(spark, "warehouse", fingerprint(key[1])))
         build_warehouse(spark, read_sources(spark, sf_dir), wh)
-        _BUILT[key] = wh
-    return _BUILT[key]
+        _BULK[key] = wh
+        _INGESTED.pop(key, None)
+    return _BULK[key]
+
+
+def arrivals_source(sf_dir: str) -> str:
+    """The arrivals feed as a file-stream path (a one-file glob when the feed is one file)."""
+    path = input_path(sf_dir, "arrivals")
+    return path if os.path.isdir(path) else path[:-1] + "[" + path[-1] + "]"
+
+
+def ingested_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+    """A copy of the bulk warehouse kept current by streaming the whole arrivals feed."""
+    from easel.streaming.ingest import ingest_all
+
+    key = _key(spark, sf_dir)
+    if key not in _INGESTED:
+        bulk = bulk_warehouse(spark, sf_dir)
+        wh = bulk.copy_to(work_dir(spark, "ingested", fingerprint(key[1])))
+        ingest_all(spark, arrivals_source(sf_dir), wh)
+        _INGESTED[key] = wh
+    return _INGESTED[key]
