@@ -57,10 +57,11 @@ def assign_positions(
     probs = [i / n for i in range(1, n)]
     bounds = keyed.approxQuantile("_pos_key", probs, 1.0 / (10 * n)) if n > 1 else []
     splits = sorted({b for b in bounds if b not in (float("inf"), float("-inf"))})
-    splits = [float("-inf"), *splits, float("inf")]
-    bucketed = (
-        Bucketizer(splits=splits, inputCol="_pos_key", outputCol=_BUCKET).transform(keyed).drop("_pos_key")
-    )
+    if splits:
+        bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")], inputCol="_pos_key", outputCol=_BUCKET)
+        bucketed = bucketizer.transform(keyed).drop("_pos_key")
+    else:  # one distinct key value, or no rows: a single bucket
+        bucketed = keyed.withColumn(_BUCKET, F.lit(0.0)).drop("_pos_key")
     return _number(bucketed, [F.col(order).asc_nulls_first()], id_col, start)
 
 
