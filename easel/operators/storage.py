@@ -14,6 +14,7 @@ import os
 import uuid
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,16 +93,22 @@ class Warehouse:
 
     # ---- writing -------------------------------------------------------
     def reset(self) -> None:
-        """Start an empty namespace: no committed batch, every table emptied."""
-        empty_commits = self.spark.createDataFrame([], COMMITS)
-        empty_commits.write.mode("overwrite").parquet(self.path("_commits"))
-        for table in [*TABLES, "Applied"]:
-            self.spark.createDataFrame([], _schema(table)).write.mode("overwrite").partitionBy(
-                "batch"
-            ).parquet(self.path(table))
+        """Start an empty namespace: nothing committed and no arrival applied.
+
+        The bulk build then replaces every table whole (see `write`), so no
+        batch of an earlier build survives.
+        """
+        self.spark.createDataFrame([], COMMITS).write.mode("overwrite").parquet(self.path("_commits"))
+        self.spark.createDataFrame([], _schema("Applied")).write.mode("overwrite").partitionBy("batch").parquet(
+            self.path("Applied")
+        )
 
     def write(self, table: str, df: DataFrame, batch: int) -> None:
-        """Replace partition `batch` of `table` with `df`, conformed to the stored schema."""
+        """Replace partition `batch` of `table` with `df`, conformed to the stored schema.
+
+        The bulk batch replaces the whole table; any other batch replaces only
+        its own partition, so a replayed batch rewrites exactly its rows.
+        """
         schema = _schema(table)
         have = set(df.columns)
         out = df.select(
@@ -112,9 +119,10 @@ class Warehouse:
             ],
             F.lit(batch).cast("long").alias("batch"),
         )
+        mode = "static" if batch == BULK else "dynamic"
         (
             out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", mode)
             .partitionBy("batch")
             .parquet(self.path(table))
         )
@@ -128,14 +136,17 @@ class Warehouse:
         prior = self.high_marks(before=batch)
         row = {"batch": batch, "build": build or self.build_id()}
         for table, id_col, mark in ID_COLUMNS:
-            got = (
-                self.spark.read.schema(_schema(table))
-                .parquet(self.path(table))
-                .where(F.col("batch") == batch)
-                .agg(F.max(id_col))
-                .first()[0]
-            )
-            row[mark] = max(v for v in (prior.get(mark, 0), got or 0))
+            try:
+                got = (
+                    self.spark.read.schema(_schema(table))
+                    .parquet(self.path(table))
+                    .where(F.col("batch") == batch)
+                    .agg(F.max(id_col))
+                    .first()[0]
+                )
+            except AnalysisException:  # a namespace that holds only some of the tables
+                got = None
+            row[mark] = max(prior.get(mark, 0), got or 0)
         self.spark.createDataFrame([row], COMMITS).write.mode("append").parquet(self.path("_commits"))
 
     # ---- reading -------------------------------------------------------
@@ -160,12 +171,12 @@ class Warehouse:
         )
         return rows[0][0] if rows else None
 
-    def copy_to(self, root: str) -> "Warehouse":
-        """A new namespace at `root` holding this one's committed tables as its bulk batch."""
+    def copy_to(self, root: str, batches: list[int] | None = None) -> "Warehouse":
+        """A new namespace at `root` holding this one's committed tables (or `batches`) as its bulk batch."""
         other = Warehouse(self.spark, root)
         other.reset()
         for table in TABLES:
-            other.write(table, self.read(table).drop("batch"), BULK)
+            other.write(table, self.read(table, batches=batches).drop("batch"), BULK)
         other.commit(BULK, build=uuid.uuid4().hex)
         return other
 

@@ -1,8 +1,9 @@
 """Warehouses built from an input folder, shared by the jobs of one session.
 
-The bulk warehouse is built once per session and input folder; the ingested
-warehouse is a copy of it brought up to date by the arrivals stream.  Both
-live under the session's shared checkpoint directory.
+The warehouse is built once per session and input folder, under the
+session's shared checkpoint directory.  The arrivals stream appends its
+batches to that same warehouse; jobs about the bulk build read its batch
+only, jobs about the maintained warehouse read every committed batch.
 """
 
 from __future__ import annotations
@@ -42,13 +43,12 @@ def arrivals_source(sf_dir: str) -> str:
 
 
 def ingested_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
-    """A copy of the bulk warehouse kept current by streaming the whole arrivals feed."""
+    """The warehouse after streaming the whole arrivals feed into it (once per build)."""
     from easel.streaming.ingest import ingest_all
 
     key = _key(spark, sf_dir)
     if key not in _INGESTED:
-        bulk = bulk_warehouse(spark, sf_dir)
-        wh = bulk.copy_to(work_dir(spark, "ingested", fingerprint(key[1])))
+        wh = bulk_warehouse(spark, sf_dir)
         ingest_all(spark, arrivals_source(sf_dir), wh)
         _INGESTED[key] = wh
     return _INGESTED[key]

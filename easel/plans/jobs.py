@@ -31,12 +31,26 @@ STYLE_COLUMNS = ["styleId", "styleName", "firstDate", "lastDate", "majorLocation
 INSTITUTION_COLUMNS = ["institutionId", "institutionName", "institutionLocation"]
 
 
+class _Bulk:
+    """The bulk build's rows of a warehouse, whatever the stream appended since."""
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+
+    def read(self, table: str) -> DataFrame:
+        return self.wh.read(table, batches=[BULK])
+
+
+def _bulk(spark: SparkSession, sf_dir: str) -> _Bulk:
+    return _Bulk(bulk_warehouse(spark, sf_dir))
+
+
 def _facts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return bulk_warehouse(spark, sf_dir).read("PaintData").select(*FACT_COLUMNS)
+    return _bulk(spark, sf_dir).read("PaintData").select(*FACT_COLUMNS)
 
 
 def _table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
-    return bulk_warehouse(spark, sf_dir).read(table)
+    return _bulk(spark, sf_dir).read(table)
 
 
 # ---- bulk build and its tables -------------------------------------------------
@@ -44,7 +58,7 @@ def _table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
 
 def bulk_build_paint_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the whole warehouse (replacing any earlier build) and return its fact table."""
-    return bulk_warehouse(spark, sf_dir, rebuild=True).read("PaintData").select(*FACT_COLUMNS)
+    return _Bulk(bulk_warehouse(spark, sf_dir, rebuild=True)).read("PaintData").select(*FACT_COLUMNS)
 
 
 def artists_table(spark, sf_dir):
@@ -68,26 +82,26 @@ def institutions_dim(spark, sf_dir):
 
 
 def painting_styles_bridge(spark, sf_dir):
-    wh = bulk_warehouse(spark, sf_dir)
+    wh = _bulk(spark, sf_dir)
     return wh.read("PaintingStyles").join(F.broadcast(wh.read("Styles").select("styleId", "styleName")), "styleId").select("paintingId", "styleName")
 
 
 def artist_institutions_bridge(spark, sf_dir):
-    wh = bulk_warehouse(spark, sf_dir)
+    wh = _bulk(spark, sf_dir)
     return wh.read("ArtistInstitutions").join(
         F.broadcast(wh.read("Institutions").select("institutionId", "institutionName")), "institutionId"
     ).select("artistId", "institutionName")
 
 
 def painting_styles_bridge_trimmed(spark, sf_dir):
-    wh = bulk_warehouse(spark, sf_dir)
+    wh = _bulk(spark, sf_dir)
     styles = wh.read("Styles")
     links = build_bridge(wh.read("Paintings"), "paintingId", "style", F.broadcast(styles), "styleName", "styleId", trim=True)
     return links.join(F.broadcast(styles.select("styleId", "styleName")), "styleId").select("paintingId", "styleName")
 
 
 def artist_institutions_bridge_trimmed(spark, sf_dir):
-    wh = bulk_warehouse(spark, sf_dir)
+    wh = _bulk(spark, sf_dir)
     inst = wh.read("Institutions")
     links = build_bridge(wh.read("Artists"), "artistId", "paintingSchool", F.broadcast(inst), "institutionName", "institutionId", trim=True)
     return links.join(F.broadcast(inst.select("institutionId", "institutionName")), "institutionId").select("artistId", "institutionName")
@@ -104,7 +118,7 @@ def lookup_conflicts(spark, sf_dir):
 
 
 def warehouse_row_counts(spark, sf_dir):
-    wh = bulk_warehouse(spark, sf_dir)
+    wh = _bulk(spark, sf_dir)
     order = ["Artists", "Paintings", "Movements", "Styles", "Institutions", "PaintingStyles", "ArtistInstitutions", "PaintData"]
     return reports.row_counts({t: wh.read(t) for t in order})
 
@@ -217,12 +231,12 @@ def duplicate_painting_lines(spark, sf_dir):
 
 
 def fact_fanout_per_painting(spark, sf_dir):
-    wh = bulk_warehouse(spark, sf_dir)
+    wh = _bulk(spark, sf_dir)
     return reports.fact_fanout_per_painting(wh.read("Paintings"), wh.read("ArtistInstitutions"), wh.read("PaintingStyles"), wh.read("PaintData"))
 
 
 def unlinked_style_items(spark, sf_dir):
-    wh = bulk_warehouse(spark, sf_dir)
+    wh = _bulk(spark, sf_dir)
     return reports.unlinked_style_items(wh.read("Paintings"), wh.read("Styles"))
 
 
@@ -235,12 +249,12 @@ def rejected_institution_items(spark, sf_dir):
 
 
 def names_without_origin(spark, sf_dir):
-    wh = bulk_warehouse(spark, sf_dir)
+    wh = _bulk(spark, sf_dir)
     return reports.names_without_origin(wh.read("Movements"), wh.read("Styles"), wh.read("Institutions"))
 
 
 def style_movement_name_clashes(spark, sf_dir):
-    wh = bulk_warehouse(spark, sf_dir)
+    wh = _bulk(spark, sf_dir)
     return reports.style_movement_name_clashes(wh.read("Movements"), wh.read("Styles"))
 
 
@@ -253,12 +267,12 @@ def painting_first_years(spark, sf_dir):
 
 
 def artists_without_paintings(spark, sf_dir):
-    wh = bulk_warehouse(spark, sf_dir)
+    wh = _bulk(spark, sf_dir)
     return reports.artists_without_paintings(wh.read("Artists"), wh.read("Paintings"))
 
 
 def paintings_without_styles(spark, sf_dir):
-    wh = bulk_warehouse(spark, sf_dir)
+    wh = _bulk(spark, sf_dir)
     return reports.paintings_without_styles(wh.read("Paintings"), wh.read("PaintingStyles"))
 
 
@@ -314,7 +328,7 @@ def merge_landing_artists(spark, sf_dir):
     wh = Warehouse(spark, work_dir(spark, "landing-merge", fingerprint(os.path.abspath(sf_dir))))
     if not wh.exists():
         wh.reset()
-        wh.write("Artists", bulk_warehouse(spark, sf_dir).read("Artists").drop("batch"), BULK)
+        wh.write("Artists", _table(spark, sf_dir, "Artists").drop("batch"), BULK)
         wh.commit(BULK)
         merge_new_artists(wh, landing.landing_records(_classified(spark, sf_dir)))
     return wh.read("Artists").where(F.col("batch") > BULK).select(
@@ -429,7 +443,7 @@ def ingest_rebuild_reconciliation(spark, sf_dir):
     root = work_dir(spark, "rebuilt", fingerprint(os.path.abspath(sf_dir)))
     rebuilt = Warehouse(spark, root)
     if not rebuilt.exists() or 0 not in rebuilt.committed():
-        rebuilt = bulk_warehouse(spark, sf_dir).copy_to(root)
+        rebuilt = _bulk(spark, sf_dir).wh.copy_to(root, batches=[BULK])
         apply_arrivals(spark, rebuilt, read_input(spark, sf_dir, "arrivals"), 0)
     cols = ["seq", *[c for c in FACT_COLUMNS if c != "PaintingID"]]
     a = _fed(streamed, "PaintData").select(*cols)
