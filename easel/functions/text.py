@@ -58,7 +58,7 @@ def list_tail(c: Column | str) -> Column:
     """The list without its first item, trimmed; '' when there is one item only."""
     col = _col(c)
     pos = F.locate(",", col)
-    return F.when(pos > 0, F.trim(F.substring(col, pos + 1, 1 << 30))).otherwise(F.lit(""))
+    return F.when(pos > 0, F.trim(F.substring(col, pos + 1, 1 << 30))).when(col.isNotNull(), F.lit(""))
 
 
 def non_blank(c: Column | str) -> Column:

@@ -25,7 +25,9 @@ _OFFSET = "_pos_offset"
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
-    return buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Default: four buckets per shuffle partition, so hashing buckets onto
+    partitions leaves no task with much more than its share."""
+    return buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _number(bucketed: DataFrame, order: list[Column], id_col: str, start: int) -> DataFrame:

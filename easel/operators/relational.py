@@ -42,6 +42,17 @@ def union_sources(parts: Iterable[tuple[DataFrame, dict[str, str]]]) -> DataFram
     return out
 
 
+def join_chain(df: DataFrame, steps: list[tuple[DataFrame, str | list[str]]], how: str = "inner") -> DataFrame:
+    """Join `df` with each (other, keys) in order, all with the same join type.
+
+    With `how='left'` every row of `df` survives; write the steps so that
+    small sides come last and can be broadcast.
+    """
+    for other, keys in steps:
+        df = df.join(other, keys, how)
+    return df
+
+
 def not_in(c: Column | str, values: Iterable[str]) -> Column:
     """Name key of `c` not among the keys of `values` (NULL stays unknown)."""
     keys = sorted({v.lower() for v in values})

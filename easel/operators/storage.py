@@ -127,6 +127,13 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def append_rows(self, table: str, rows: list[dict], batch: int) -> None:
+        """Write literal rows (a partial column list; the rest NULL) as partition `batch`."""
+        schema = _schema(table)
+        data = [tuple(r.get(f.name) for f in schema.fields if f.name != "batch") for r in rows]
+        fields = T.StructType([f for f in schema.fields if f.name != "batch"])
+        self.write(table, self.spark.createDataFrame(data, fields), batch)
+
     def commit(self, batch: int, build: str | None = None) -> None:
         """Make `batch` visible, recording the highest ids stored so far.
 

@@ -123,3 +123,29 @@ def test_concat_distinct_names(spark):
 @pytest.mark.parametrize("line,count", [('a,"b,c",d', 3), ('"x""y",z', 2), ("", 1), (",,", 3), ('"open,never', 1)])
 def test_field_counts(spark, line, count):
     assert _one_col(spark, [line]).select(F.size(parse_fields("v"))).first()[0] == count
+
+
+def test_list_helpers(spark):
+    from easel.functions import list_item, list_length, list_position, list_tail
+
+    df = _one_col(spark, ["A, B,C", "", None, "solo"])
+    got = df.select(list_item("v", 2), list_item("v", 9), list_length("v"), list_position(F.lit("C"), "v"), list_tail("v")).collect()
+    assert [tuple(r) for r in got] == [
+        (" B", "C", 3, 3, "B,C"),
+        ("", "", 1, 0, ""),
+        (None, None, None, None, None),
+        ("solo", "solo", 1, 0, ""),
+    ]
+
+
+def test_append_rows_pads_missing_columns(spark):
+    import tempfile
+
+    from easel.operators.storage import Warehouse
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="easel-append-"))
+    wh.reset()
+    wh.append_rows("Styles", [{"styleId": 1, "styleName": "Made-up Style"}], 0)
+    wh.commit(0, build="test")
+    row = wh.read("Styles").first()
+    assert (row["styleId"], row["styleName"], row["firstDate"], row["batch"]) == (1, "Made-up Style", None, 0)
