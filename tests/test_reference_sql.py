@@ -16,11 +16,11 @@ from oracle import assert_same, duck
 # job name -> (reference SQL, ordered, columns whose values are open ids)
 CASES = {
     "bulk_build_paint_data": (art_sql.PAINT_DATA_SQL, False, ()),
-    "artists_table": (art_sql.ARTISTS_TABLE_SQL, False, ("movementId",)),
+    "artists_table": (art_sql.ARTISTS_TABLE_SQL, False, ()),
     "paintings_table": (art_sql.PAINTINGS_TABLE_SQL, False, ()),
-    "movements_dim": (art_sql.MOVEMENTS_DIM_SQL, False, ("movementId",)),
-    "styles_dim": (art_sql.STYLES_DIM_SQL, False, ("styleId",)),
-    "institutions_dim": (art_sql.INSTITUTIONS_DIM_SQL, False, ("institutionId",)),
+    "movements_dim": (art_sql.MOVEMENTS_DIM_SQL, False, ()),
+    "styles_dim": (art_sql.STYLES_DIM_SQL, False, ()),
+    "institutions_dim": (art_sql.INSTITUTIONS_DIM_SQL, False, ()),
     "painting_styles_bridge": (art_sql.PAINTING_STYLES_BRIDGE_SQL, False, ()),
     "artist_institutions_bridge": (art_sql.ARTIST_INSTITUTIONS_BRIDGE_SQL, False, ()),
     "warehouse_row_counts": (art_sql.WAREHOUSE_ROW_COUNTS_SQL, False, ()),
