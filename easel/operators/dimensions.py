@@ -45,17 +45,19 @@ def build_bridge(
     dim_name: str,
     dim_id: str,
     trim: bool,
+    carry: list[str] = (),
 ) -> DataFrame:
     """Distinct (id, dimension id) pairs for list items whose name key names a dimension row.
 
     Items are reduced to distinct keys within each row before exploding, and
     dimension keys are unique, so pairs come out distinct without a shuffle.
     The membership test is an equi-join on the key, never a nested loop.
+    `carry` keeps further columns of the row on each pair.
     """
     keys = F.array_distinct(F.transform(list_items(list_col, trim), lambda x: name_key(x)))
-    exploded = df.select(id_col, F.explode(keys).alias("_key"))
+    exploded = df.select(id_col, *carry, F.explode(keys).alias("_key"))
     names = dim.select(name_key(dim_name).alias("_key"), dim_id)
-    return exploded.join(names, "_key").select(id_col, dim_id)
+    return exploded.join(names, "_key").select(id_col, dim_id, *carry)
 
 
 def year_span(links: DataFrame, key: str, year_col: str, lo: str, hi: str) -> DataFrame:

@@ -252,10 +252,12 @@ def build_warehouse(spark: SparkSession, src: Sources, wh: Warehouse) -> Warehou
 
         # Styles: names from items 1-3, links on all untrimmed items, span through the links.
         styles0 = stage("styles", style_dimension(staged, src.style_origins))
-        links = build_bridge(staged, "paintingId", "style", broadcast_if_small(styles0), "styleName", "styleId", trim=False)
-        wh.write("PaintingStyles", links, BULK)
+        # The painting's year rides on each link, so spans need no join back to the paintings.
+        dated = build_bridge(
+            staged, "paintingId", "style", broadcast_if_small(styles0), "styleName", "styleId", trim=False, carry=["year"]
+        )
+        wh.write("PaintingStyles", dated, BULK)
         links = wh.read("PaintingStyles", batches=[BULK])
-        dated = links.join(staged.where(F.col("year").isNotNull()).select("paintingId", "year"), "paintingId")
         spans = year_span(dated, "styleId", "year", "firstDate", "lastDate")
         wh.write("Styles", styles0.join(spans, "styleId", "left"), BULK)
         styles = wh.read("Styles", batches=[BULK])
