@@ -188,11 +188,20 @@ def apply_arrivals(spark: SparkSession, wh: Warehouse, batch: DataFrame, b: int)
             F.collect_list("institutionId").alias("institutionIds")
         )
         staged = paintings.join(per_artist, "artist_artistId", "left")
-        movements = stored("Movements").select("movementId", "movementName", "periodStart", "majorLocation").unionByName(
-            new_mv.select("movementId", "movementName", F.lit(None).cast("int").alias("periodStart"), F.lit(None).cast("string").alias("majorLocation"))
+        # Only the stored dimension rows this batch refers to (stored tables are scanned, not shuffled).
+        used_mv = broadcast_if_small(stage("movement_ids", paintings.select("movementId").where(F.col("movementId").isNotNull()).distinct()))
+        used_inst = broadcast_if_small(stage("institution_ids", links_of_artists.select("institutionId").distinct()))
+        movements = (
+            stored("Movements").join(used_mv, "movementId", "left_semi")
+            .select("movementId", "movementName", "periodStart", "majorLocation")
+            .unionByName(
+                new_mv.select("movementId", "movementName", F.lit(None).cast("int").alias("periodStart"), F.lit(None).cast("string").alias("majorLocation"))
+            )
         )
-        institutions = stored("Institutions").select("institutionId", "institutionName", "institutionLocation").unionByName(
-            new_inst.select("institutionId", "institutionName", F.lit(None).cast("string").alias("institutionLocation"))
+        institutions = (
+            stored("Institutions").join(used_inst, "institutionId", "left_semi")
+            .select("institutionId", "institutionName", "institutionLocation")
+            .unionByName(new_inst.select("institutionId", "institutionName", F.lit(None).cast("string").alias("institutionLocation")))
         )
         styles = style_rows.select("styleId", "styleName", "firstDate", "majorLocation")
         facts = fact_rows(staged, new_links, movements, styles, institutions)
