@@ -142,18 +142,21 @@ class Warehouse:
         """
         prior = self.high_marks(before=batch)
         row = {"batch": batch, "build": build or self.build_id()}
+        maxima = []
         for table, id_col, mark in ID_COLUMNS:
             try:
-                got = (
-                    self.spark.read.schema(_schema(table))
-                    .parquet(self.path(table))
-                    .where(F.col("batch") == batch)
-                    .agg(F.max(id_col))
-                    .first()[0]
-                )
+                stored = self.spark.read.schema(_schema(table)).parquet(self.path(table))
             except AnalysisException:  # a namespace that holds only some of the tables
-                got = None
-            row[mark] = max(prior.get(mark, 0), got or 0)
+                continue
+            maxima.append(stored.where(F.col("batch") == batch).agg(F.max(id_col).alias("v")).select(F.lit(mark).alias("mark"), "v"))
+        got = {}
+        if maxima:
+            union = maxima[0]
+            for m in maxima[1:]:
+                union = union.unionByName(m)
+            got = {r["mark"]: r["v"] for r in union.collect()}  # one row per id column
+        for _, _, mark in ID_COLUMNS:
+            row[mark] = max(prior.get(mark, 0), got.get(mark) or 0)
         self.spark.createDataFrame([row], COMMITS).write.mode("append").parquet(self.path("_commits"))
 
     # ---- reading -------------------------------------------------------

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -248,23 +249,32 @@ def build_warehouse(spark: SparkSession, src: Sources, wh: Warehouse) -> Warehou
                 "year", first_year("dateYear")
             ),
         )
-        wh.write("Paintings", staged.select(*PAINTING_COLUMNS), BULK)
-
-        # Styles: names from items 1-3, links on all untrimmed items, span through the links.
-        styles0 = stage("styles", style_dimension(staged, src.style_origins))
-        # The painting's year rides on each link, so spans need no join back to the paintings.
-        dated = build_bridge(
-            staged, "paintingId", "style", broadcast_if_small(styles0), "styleName", "styleId", trim=False, carry=["year"]
-        )
-        wh.write("PaintingStyles", dated, BULK)
+        # Three independent branches over the staged paintings run as concurrent Spark jobs.
+        def paintings_table() -> None:
+            wh.write("Paintings", staged.select(*PAINTING_COLUMNS), BULK)
+
+        def styles_tables() -> None:
+            # Names from items 1-3, links on all untrimmed items; the painting's year rides on
+            # each link, so spans need no join back to the paintings.
+            styles0 = stage("styles", style_dimension(staged, src.style_origins))
+            dated = build_bridge(
+                staged, "paintingId", "style", broadcast_if_small(styles0), "styleName", "styleId",
+                trim=False, carry=["year"],
+            )
+            wh.write("PaintingStyles", dated, BULK)
+            spans = year_span(dated, "styleId", "year", "firstDate", "lastDate")
+            wh.write("Styles", styles0.join(spans, "styleId", "left"), BULK)
+
+        def movements_table() -> None:
+            # Movement span over the paintings of the movement's artists.
+            mspans = year_span(staged.where(F.col("movementId").isNotNull()), "movementId", "year", "periodStart", "periodEnd")
+            wh.write("Movements", movements0.join(mspans, "movementId", "left"), BULK)
+
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            for done in [pool.submit(step) for step in (paintings_table, styles_tables, movements_table)]:
+                done.result()
         links = wh.read("PaintingStyles", batches=[BULK])
-        spans = year_span(dated, "styleId", "year", "firstDate", "lastDate")
-        wh.write("Styles", styles0.join(spans, "styleId", "left"), BULK)
         styles = wh.read("Styles", batches=[BULK])
-
-        # Movement span over the paintings of the movement's artists.
-        mspans = year_span(staged.where(F.col("movementId").isNotNull()), "movementId", "year", "periodStart", "periodEnd")
-        wh.write("Movements", movements0.join(mspans, "movementId", "left"), BULK)
         movements = wh.read("Movements", batches=[BULK])
 
         facts = fact_rows(
