@@ -72,7 +72,8 @@ def assign_positions(
     keyed = df.withColumn("_pos_key", key)
     probs = [i / n for i in range(1, n)]
     bounds = keyed.approxQuantile("_pos_key", probs, 1.0 / (10 * n)) if n > 1 else []
-    splits = sorted({b for b in bounds if b not in (float("inf"), float("-inf"))})
+    # Quantiles of an empty input come back empty or NaN; infinities are the outer splits.
+    splits = sorted({b for b in bounds if b == b and b not in (float("inf"), float("-inf"))})
     if splits:
         bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")], inputCol="_pos_key", outputCol=_BUCKET)
         bucketed = bucketizer.transform(keyed).drop("_pos_key")

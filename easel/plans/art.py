@@ -55,6 +55,9 @@ INSTITUTION_STOP = [
     "February 25", "No.1314", "Vol. XXVI",
 ]
 INSTITUTION_STOP_LIKE = ["%daguerreobase%"]
+# The artist side of the painting join carries attributes and an id list per artist,
+# so it is broadcast only up to this many rows (the name dimensions allow more).
+ARTIST_BROADCAST_ROWS = 500_000
 
 FACT_COLUMNS = [
     "PaintingID", "Year", "Artist", "Gender", "BirthYear", "Nationality", "Citizenship",
@@ -245,7 +248,7 @@ def build_warehouse(spark: SparkSession, src: Sources, wh: Warehouse) -> Warehou
         # Paintings in load order, each with its artist (the one big join).
         staged = stage(
             "paintings",
-            resolve_artists(painting_lines(src.gallery, src.archive), broadcast_if_small(artist_side)).withColumn(
+            resolve_artists(painting_lines(src.gallery, src.archive), broadcast_if_small(artist_side, ARTIST_BROADCAST_ROWS)).withColumn(
                 "year", first_year("dateYear")
             ),
         )
