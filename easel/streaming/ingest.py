@@ -51,7 +51,7 @@ def _semi_by(stored: DataFrame, stored_key: Column, wanted: DataFrame, key: str)
     The batch side is broadcast, so the large stored table is scanned but
     never shuffled.
     """
-    keys = broadcast_if_small(wanted.select(key).distinct())
+    keys = broadcast_if_small(wanted.select(key))  # a semi join needs no distinct build side
     return stored.withColumn(key, stored_key).join(keys, key, "left_semi")
 
 

@@ -39,3 +39,15 @@ def test_keep_first_limits_before_the_shuffle(spark, small_dir):
 def test_counts_combine_before_the_shuffle(spark, small_dir):
     text = plan(marts.styles_per_institution(jobs._facts(spark, small_dir)))
     assert "partial_count" in text
+
+
+def test_ingest_lookups_scan_but_never_shuffle_stored_tables(spark, small_dir):
+    from easel.functions.names import name_key
+    from easel.plans.builds import bulk_warehouse
+    from easel.streaming.ingest import _semi_by
+
+    wh = bulk_warehouse(spark, small_dir)
+    batch_keys = spark.createDataFrame([("made-up name",)], "_key string")
+    text = plan(_semi_by(wh.read("Artists"), name_key("artistName"), batch_keys, "_key"))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    assert "Exchange hashpartitioning" not in text
