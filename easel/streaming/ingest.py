@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -207,22 +208,18 @@ def apply_arrivals(spark: SparkSession, wh: Warehouse, batch: DataFrame, b: int)
         facts = fact_rows(staged, new_links, movements, styles, institutions)
         facts = facts.join(paintings.select(F.col("paintingId").alias("PaintingID"), "seq"), "PaintingID")
 
-        # 8. Replace this batch's partitions, then commit.
-        wh.write("Artists", created, b)
-        wh.write("Movements", new_mv, b)
-        wh.write("Institutions", new_inst, b)
-        wh.write("ArtistInstitutions", new_artist_links, b)
-        wh.write("Paintings", paintings, b)
-        wh.write("Styles", new_styles, b)
-        wh.write("PaintingStyles", new_links, b)
-        wh.write("PaintData", facts, b)
-        wh.write(
-            "Applied",
-            arr.join(created.select("seq", F.lit(True).alias("created")), "seq", "left").select(
-                "seq", "kind", "artistName", F.coalesce("created", F.lit(False)).alias("created")
-            ),
-            b,
+        # 8. Replace this batch's partitions (independent writes, run as concurrent jobs), then commit.
+        applied = arr.join(created.select("seq", F.lit(True).alias("created")), "seq", "left").select(
+            "seq", "kind", "artistName", F.coalesce("created", F.lit(False)).alias("created")
         )
+        outputs = [
+            ("Artists", created), ("Movements", new_mv), ("Institutions", new_inst),
+            ("ArtistInstitutions", new_artist_links), ("Paintings", paintings), ("Styles", new_styles),
+            ("PaintingStyles", new_links), ("PaintData", facts), ("Applied", applied),
+        ]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for done in [pool.submit(wh.write, table, df, b) for table, df in outputs]:
+                done.result()
         wh.commit(b)
     finally:
         _drop_dir(spark, stage_root)
