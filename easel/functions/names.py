@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -54,3 +54,23 @@ def name_order(c: Column | str, descending: bool = False) -> list[Column]:
     if descending:
         return [name_key(col).desc_nulls_last(), col.desc_nulls_last()]
     return [name_key(col).asc_nulls_first(), col.asc_nulls_first()]
+
+
+def sort_names(df: DataFrame, spec: list) -> DataFrame:
+    """Total order for output.  `spec` items: a column name sorted as a name (key, then
+    binary, NULL first), or (column, "asc" | "desc") for a plain column.
+
+    Name keys are computed once per row as columns before the sort; sorting on the
+    expressions themselves would recompute them in every comparison.
+    """
+    keyed, order, helpers = df, [], []
+    for item in spec:
+        if isinstance(item, str):
+            helper = f"_sort_key_{len(helpers)}"
+            keyed = keyed.withColumn(helper, name_key(item))
+            helpers.append(helper)
+            order += [F.col(helper).asc_nulls_first(), F.col(item).asc_nulls_first()]
+        else:
+            col, direction = item
+            order.append(F.col(col).desc() if direction == "desc" else F.col(col).asc())
+    return keyed.orderBy(*order).drop(*helpers)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from easel.functions.aggregates import concat_distinct_names
-from easel.functions.names import name_key, name_order
+from easel.functions.names import name_key, sort_names
 from easel.operators.relational import count_by, count_entities, differ, page, require
 from easel.operators.storage import define_view
 
@@ -47,7 +47,7 @@ def grouped_paintings(facts: DataFrame) -> DataFrame:
 def styles_per_institution(facts: DataFrame) -> DataFrame:
     """Fact rows per (Institution, Style); institutions ascending, most common styles first."""
     counts = count_by(facts.where(require(["Institution", "Style"])), ["Institution", "Style"], "Count")
-    return counts.orderBy(*name_order("Institution"), F.col("Count").desc(), *name_order("Style"))
+    return sort_names(counts, ["Institution", ("Count", "desc"), "Style"])
 
 
 def movement_style_counts(facts: DataFrame, distinct_paintings: bool = False) -> DataFrame:
@@ -63,41 +63,32 @@ def movement_style_counts(facts: DataFrame, distinct_paintings: bool = False) ->
 
 
 def styles_per_movement(facts: DataFrame) -> DataFrame:
-    return movement_style_counts(facts).orderBy(
-        *name_order("Movement"), F.col("Amount").desc(), *name_order("Style")
-    )
+    return sort_names(movement_style_counts(facts), ["Movement", ("Amount", "desc"), "Style"])
 
 
 def movements_per_style(facts: DataFrame) -> DataFrame:
-    return movement_style_counts(facts).orderBy(
-        *name_order("Style"), F.col("Amount").desc(), *name_order("Movement")
-    )
+    return sort_names(movement_style_counts(facts), ["Style", ("Amount", "desc"), "Movement"])
 
 
 def movement_style_pairs(facts: DataFrame) -> DataFrame:
-    return (
-        movement_style_counts(facts)
-        .select("Style", "Movement", "Amount")
-        .orderBy(F.col("Amount").desc(), *name_order("Style"), *name_order("Movement"))
-    )
+    pairs = movement_style_counts(facts).select("Style", "Movement", "Amount")
+    return sort_names(pairs, [("Amount", "desc"), "Style", "Movement"])
 
 
 def styles_per_movement_distinct_paintings(facts: DataFrame) -> DataFrame:
-    return movement_style_counts(facts, distinct_paintings=True).orderBy(
-        *name_order("Movement"), F.col("Paintings").desc(), *name_order("Style")
-    )
+    return sort_names(movement_style_counts(facts, distinct_paintings=True), ["Movement", ("Paintings", "desc"), "Style"])
 
 
 def paintings_per_artist(facts: DataFrame) -> DataFrame:
     """Paintings per known artist, each painting once; most paintings first."""
     counts = count_entities(facts.where(F.col("Artist").isNotNull()), "PaintingID", ["Artist"])
-    return counts.orderBy(F.col("Amount").desc(), *name_order("Artist"))
+    return sort_names(counts, [("Amount", "desc"), "Artist"])
 
 
 def paintings_per_movement(facts: DataFrame) -> DataFrame:
     """Paintings per movement of their artist, each painting once; fewest first."""
     counts = count_entities(facts.where(F.col("Movement").isNotNull()), "PaintingID", ["Movement"])
-    return counts.orderBy(F.col("Amount").asc(), *name_order("Movement"))
+    return sort_names(counts, [("Amount", "asc"), "Movement"])
 
 
 MART_BUILDERS = {
@@ -128,8 +119,9 @@ def mart_sizes(views: dict[str, DataFrame]) -> DataFrame:
 def styles_per_institution_page(facts: DataFrame, offset: int = 35, n: int = 20) -> DataFrame:
     """Rows offset+1 .. offset+n of the styles-per-institution order, with `pos`."""
     counts = count_by(facts.where(require(["Institution", "Style"])), ["Institution", "Style"], "Count")
-    order = [*name_order("Institution"), F.col("Count").desc(), *name_order("Style")]
-    return page(counts, order, offset, n).select("pos", "Institution", "Style", "Count")
+    keyed = counts.withColumns({"_ki": name_key("Institution"), "_ks": name_key("Style")})
+    order = [F.col("_ki"), F.col("Institution"), F.col("Count").desc(), F.col("_ks"), F.col("Style")]
+    return page(keyed, order, offset, n).select("pos", "Institution", "Style", "Count")
 
 
 def multi_style_paintings(grouped: DataFrame) -> DataFrame:
@@ -141,8 +133,12 @@ def paint_data_preview(facts: DataFrame, n: int = 20) -> DataFrame:
     """The first `n` fact rows by painting, institution and style, numbered from 1."""
     from pyspark.sql import Window
 
-    order = [F.col("PaintingID").asc(), *name_order("Institution"), *name_order("Style")]
-    top = facts.orderBy(*order).limit(n)
+    keyed = facts.withColumns({"_ki": name_key("Institution"), "_ks": name_key("Style")})
+    order = [
+        F.col("PaintingID").asc(), F.col("_ki").asc_nulls_first(), F.col("Institution").asc_nulls_first(),
+        F.col("_ks").asc_nulls_first(), F.col("Style").asc_nulls_first(),
+    ]
+    top = keyed.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"), *facts.columns)
 
 
