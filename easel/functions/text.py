@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number, optionally written with a trailing ".0" (as spreadsheets export it).
-WHOLE_NUMBER = r"^[0-9]+(\.0)?$"
+# \z, not $: in Java patterns $ also matches before a final line break.
+WHOLE_NUMBER = r"^[0-9]+(\.0)?\z"
 # The first run of four consecutive digits in a free-text date.
 FOUR_DIGITS = r"[0-9]{4}"
 

@@ -55,12 +55,12 @@ def parse_fields(line: Column | str) -> Column:
     """
     col = F.col(line) if isinstance(line, str) else line
     raw = F.regexp_extract_all(
-        F.concat(F.lit(","), col), F.lit(r',((?:"[^"]*+(?:"|$)|[^,"]++)*+)'), F.lit(1)
+        F.concat(F.lit(","), col), F.lit(r',((?:"[^"]*+(?:"|\z)|[^,"]++)*+)'), F.lit(1)
     )
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(r'^"(?s:.*)"$') & (F.length(f) >= 2),
+            f.rlike(r'^"(?s:.*)"\z') & (F.length(f) >= 2),
             F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )

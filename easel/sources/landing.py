@@ -17,7 +17,7 @@ from easel.sources.schemas import ARTIST_FIELDS
 
 def classify_lines(lines: DataFrame, fields: list[str] = ARTIST_FIELDS) -> DataFrame:
     """Tag each (file_name, line_no, line) row: header, blank, record or rejected, with its fields."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", "\r\\z", "")
     parsed = lines.withColumn("_fields", parse_fields(text)).withColumn(
         "_kind",
         F.when(F.col("line_no") == 1, F.lit("header"))
@@ -63,7 +63,7 @@ def file_lines(files: DataFrame, base: str) -> DataFrame:
     """
     prefix = base.rstrip("/") + "/"
     name = F.when(F.col("path").startswith(prefix), F.substring("path", len(prefix) + 1, 1 << 30)).otherwise(F.col("path"))
-    body = F.regexp_replace("value", "\n$", "")
+    body = F.regexp_replace("value", "\n\\z", "")
     return files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
     )

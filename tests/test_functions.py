@@ -157,3 +157,9 @@ def test_text_positions_follow_binary_order(spark):
     want = {k: i + 1 for i, k in enumerate(sorted(names, key=lambda s: s.encode("utf-8")))}
     got = assign_positions(df, "k", "pos", buckets=9).collect()
     assert {r["k"]: r["pos"] for r in got} == want
+
+
+def test_line_breaks_are_not_whitespace(spark):
+    # Java's $ also matches before a final line break; the rules must not.
+    df = _one_col(spark, ["0\r", "1890\n", "1890.0\r"])
+    assert [r[0] for r in df.select(whole_number("v")).collect()] == [None, None, None]
