@@ -10,14 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from easel.llm.blocks import in_blocks, meet, runs
 from easel.llm.components import connected
 from easel.llm.tables import read_table, saved
 
 LEAST_COSINE = 0.98
 # Chance that a pair at exactly the least cosine meets in no table; closer pairs miss far less often.
 MISSED = 1e-6
-# Vectors of a bucket that are compared at once; larger buckets are dealt out in pairs of such blocks.
-BLOCK = 512
 SEED = 20
 
 
@@ -53,23 +52,6 @@ def _signed(planes: int, tables: int):
     return sign
 
 
-def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of each value of a sorted key together, however batches cut them."""
-    held: list[pa.RecordBatch] = []
-    current = None
-    for batch in batches:
-        keys = batch.column(key).to_numpy(zero_copy_only=False)
-        starts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()] if len(keys) else []
-        for start, end in zip(starts, [*starts[1:], len(keys)], strict=True):
-            if held and keys[start] != current:
-                yield pa.Table.from_batches(held)
-                held = []
-            current = keys[start]
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _compared(least_cosine: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in runs(batches, "unit"):
@@ -86,7 +68,7 @@ def _compared(least_cosine: float):
             label, codes = unit.column("label").to_numpy(), np.array(unit.column("codes").to_pylist())
             # A pair may meet in several tables and blocks: it counts in the first table, where its blocks meet.
             here = (label[a] == label[b]) & ((codes[a] == codes[b]).argmax(axis=1) == number[a])
-            here &= (block[a] != block[b]) | (unit.column("other").to_numpy()[a] == block[a])
+            here &= meet(block, unit.column("other").to_numpy(), a, b)
             a, b = a[here], b[here]
             if not len(a):
                 continue
@@ -131,12 +113,8 @@ def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, missed:
     places = signed.select("id", F.posexplode("codes").alias("number", "code"), "label", F.octet_length("vector").alias("size"))
     places = places.select("id", "number", F.xxhash64("label", "size", "number", "code").alias("bucket"))
     buckets = saved(places.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
-    blocks = F.ceil(F.col("members") / BLOCK)
-    dealt = places.join(buckets, "bucket").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    # Every two blocks of a bucket meet in one unit, and each block meets itself.
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    dealt = dealt.withColumn("unit", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")))
-    units = dealt.select("id", "number", "block", "other", "unit").join(signed, "id").repartition("unit").sortWithinPartitions("unit")
+    dealt = in_blocks(places.join(buckets, "bucket")).select("id", "number", "block", "other", "unit")
+    units = dealt.join(signed, "id").repartition("unit").sortWithinPartitions("unit")
     found = saved(units.mapInArrow(_compared(least_cosine), "id long, links long, root long"), "vector-links")
 
     component = connected(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
