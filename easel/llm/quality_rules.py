@@ -55,8 +55,13 @@ def _repeated(word_list: Column) -> Column:
     return F.when(F.size(word_list) > WINDOW, let(let(hashed, windows), covered)).otherwise(0)
 
 
+def _version() -> Column:
+    """Tells apart rows that share a doc_id."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def measure(docs: DataFrame) -> DataFrame:
-    """Counts that the rules use, per row of docs: (doc_id, lang, n_words, ...).
+    """Counts that the rules use, per row of docs: (doc_id, version, lang, n_words, ...).
 
     A null text counts as one without words, where all counts are 0.
     """
@@ -74,8 +79,8 @@ def measure(docs: DataFrame) -> DataFrame:
         lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")),
     )
     symbols = F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols")
-    return docs.select("doc_id", "lang", symbols, counted.alias("w"), lines.alias("l")).select(
-        "doc_id", "lang", "w.n_words", "w.word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words", "l.n_lines"
+    return docs.select("doc_id", _version().alias("version"), "lang", symbols, counted.alias("w"), lines.alias("l")).select(
+        "doc_id", "version", "lang", "w.n_words", "w.word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words", "l.n_lines"
     )
 
 
@@ -147,6 +152,13 @@ def judge(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.01, doubt
     )
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.01, doubt: float = 0.05) -> DataFrame:
+    """The rows of docs that `judge` keeps, unchanged."""
+    poor = judge(docs, labels, most_rejected, doubt).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_version() == F.col("_version"))
+    return docs.join(saved(poor, "poor-documents"), same, "left_anti")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -192,6 +192,12 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
     return known.join(classes, "id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
+    """The rows of docs without those that are linked, over others too, to a smaller doc_id."""
+    copies = link_documents(docs, least_percent).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(saved(copies, "copies"), "doc_id", "left_anti")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle counts and components of similar documents, over all documents."""
     return link_documents(read_table(spark, folder, "documents"))
