@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from easel.llm.blocks import in_blocks, meet, runs
 from easel.llm.components import connected
 from easel.llm.shingles import mix, shingle_sets
-from easel.llm.tables import read_table, saved
+from easel.llm.tables import grows, read_table, saved
 
 # Two sets are linked from this share of common shingles on, in percent of all.
 LEAST_PERCENT = 75
@@ -20,6 +20,8 @@ LEAST_PERCENT = 75
 PARTS = 48
 # Sets of this size on that are linked agree on three parts at least; of smaller ones on one.
 SEVERAL = 12
+# Bins of a set's sketch: each keeps a byte of its least shingle.
+BINS = 512
 U = np.uint64
 
 
@@ -32,8 +34,8 @@ def size_bands(least_percent: int, largest: int = 1 << 40) -> np.ndarray:
     return np.array(limits)
 
 
-def signatures(sets: list[np.ndarray], least_percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each set's band, and its signatures on that level and the next: sets x 2 x PARTS, 0 for an empty part.
+def signatures(sets: list[np.ndarray], least_percent: int) -> np.ndarray:
+    """Each set's signatures on the level of its band and on the next: sets x 2 x PARTS, 0 for an empty part.
 
     On a level the shingle domain falls into one more part than two linked sets
     can have differing shingles, so that they agree on at least one part, and
@@ -58,7 +60,32 @@ def signatures(sets: list[np.ndarray], least_percent: int) -> tuple[np.ndarray,
         np.add.at(sums, cell, own[kept])
         level = np.repeat(bands + step, PARTS).astype(np.uint64) * U(PARTS) + np.tile(np.arange(PARTS, dtype=np.uint64), len(sets))
         out[:, step] = np.where(sums == 0, U(0), mix(sums + mix(level + U(1)))).reshape(-1, PARTS)
-    return bands, out
+    return out
+
+
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """A byte for each set and bin of the shingle domain, 0 for an empty bin."""
+    out = np.zeros(len(sets) * BINS, np.uint8)
+    flat = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+    bins = np.repeat(np.arange(len(sets)) * BINS, [len(s) for s in sets]) + (flat >> U(64 - BINS.bit_length() + 1)).astype(np.int64)
+    # The sets are sorted, so that the first shingle of a bin is its least.
+    first = np.flatnonzero(np.diff(bins, prepend=-1))
+    out[bins[first]] = 1 + mix(flat[first] + U(5)) % U(255)
+    return out.reshape(-1, BINS)
+
+
+def may_be_linked(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, least_percent: int) -> np.ndarray:
+    """Whether pairs of sketches agree about as often as those of linked sets, sizes being the sum of both sets'.
+
+    Bins sample the union without replacement. Linked sets fall short of their
+    expected agreement by five standard deviations and two bins at most, but for
+    a chance below one in a million.
+    """
+    share = least_percent / 100
+    used, same = ((x | y) != 0).sum(axis=1), ((x == y) & (x != 0)).sum(axis=1)
+    union = np.maximum(sizes / (1 + share), used)
+    unseen = (union - used) / np.maximum(union - 1, 1)
+    return same >= share * used - 5 * np.sqrt(used * share * (1 - share) * unseen) - 2 - 0.02 * used
 
 
 def _signed(least_percent: int):
@@ -67,7 +94,7 @@ def _signed(least_percent: int):
             for at in range(0, batch.num_rows, 250):
                 part = batch.slice(at, 250)
                 sets = shingle_sets(part.column(2).to_pylist())
-                bands, signs = signatures(sets, least_percent)
+                signs = signatures(sets, least_percent)
                 keys = np.array([mix(s + U(3)).sum(dtype=np.uint64) + U(len(s)) for s in sets], dtype=np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -75,10 +102,10 @@ def _signed(least_percent: int):
                         part.column(1),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(keys),
-                        pa.array(bands.astype(np.int32)),
                         pa.array([x.tobytes() for x in signs], pa.binary()),
+                        pa.array([x.tobytes() for x in sketches(sets)], pa.binary()),
                     ],
-                    ["doc_id", "version", "n_shingles", "id", "band", "signatures"],
+                    ["doc_id", "version", "n_shingles", "id", "signatures", "sketch"],
                 )
 
     return sign
@@ -95,35 +122,48 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(nodes[r]), pa.array(signs[r, p]), pa.array(p.astype(np.int32))], ["id", "bucket", "part"])
 
 
-def _similar(least_percent: int):
-    """Pairs of a bucket that lie in different components and agree on enough parts to be linked."""
+def _similar(least_percent: int, nearest: bool):
+    """Pairs (a, b) of a bucket that lie in different components and agree on enough parts to be linked.
+
+    nearest: instead of all such pairs, the one for each set that agrees on most.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in runs(batches, "unit"):
             if unit.num_rows < 2:
                 continue
-            part = int(unit.column("part")[0].as_py())
             ids, size, component, block = (unit.column(c).to_numpy() for c in ("id", "n_shingles", "component", "block"))
             signs = np.frombuffer(b"".join(unit.column("signatures").to_pylist()), np.int64).reshape(-1, 2, PARTS)
             # The level of the bucket is a set's own or the next.
-            step = unit.column("part").to_numpy() // PARTS
+            step, part = np.divmod(unit.column("part").to_numpy(), PARTS)
             signs = signs[np.arange(len(ids)), step]
+            sketch = np.frombuffer(b"".join(unit.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
             a, b = np.nonzero(np.triu(component[:, None] != component[None, :], 1))
             near = 100 * np.minimum(size[a], size[b]) >= least_percent * np.maximum(size[a], size[b])
             # Sets of one band also meet on the next level, where they need not be compared again.
             near &= ((step[a] == 0) | (step[b] == 0)) & meet(block, unit.column("other").to_numpy(), a, b)
             a, b = a[near], b[near]
-            found_a, found_b = [], []
+            times, first = np.zeros(len(a), np.int32), np.zeros(len(a), np.int32)
             for at in range(0, len(a), 50_000):
                 x, y = a[at : at + 50_000], b[at : at + 50_000]
                 same = (signs[x] == signs[y]) & (signs[x] != 0)
-                enough = same.sum(axis=1) >= np.where(np.minimum(size[x], size[y]) >= SEVERAL, 3, 1)
+                times[at : at + 50_000], first[at : at + 50_000] = same.sum(axis=1), same.argmax(axis=1)
+            enough = times >= np.where(np.minimum(size[a], size[b]) >= SEVERAL, 3, 1)
+            a, b, times, first = a[enough], b[enough], times[enough], first[enough]
+            enough = np.ones(len(a), bool)
+            for at in range(0, len(a), 20_000):
+                x, y = a[at : at + 20_000], b[at : at + 20_000]
+                enough[at : at + 20_000] = may_be_linked(sketch[x], sketch[y], size[x] + size[y], least_percent)
+            if nearest:
+                a, b, times = np.r_[a[enough], b[enough]], np.r_[b[enough], a[enough]], np.tile(times[enough], 2)
+                order = np.lexsort((ids[b], -times, a))
+                order = order[np.flatnonzero(np.diff(a[order], prepend=-1))]
+                a, b, times = a[order], b[order], times[order]
+            else:
                 # Of all buckets where a pair meets, the first reports it.
-                enough &= same.argmax(axis=1) == part % PARTS
-                found_a.append(ids[x[enough]])
-                found_b.append(ids[y[enough]])
-            if found_a:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found_a)), pa.array(np.concatenate(found_b))], ["a", "b"])
+                enough &= first == part[a]
+                a, b, times = a[enough], b[enough], times[enough]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(times)], ["a", "b", "times"])
 
     return compare
 
@@ -139,7 +179,7 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def linked_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, least_percent: int) -> DataFrame:
     """Those of pairs (a, b) whose shingle sets overlap enough, by counting the shingles."""
     needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct().join(nodes.select("id", "doc_id", "version"), "id")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(needed, ["doc_id", "version"])
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(grows(needed), ["doc_id", "version"])
     sets = saved(texts.select("id", "text").mapInArrow(_hashed, "id long, shingles array<long>"), "shingle-sets").dropDuplicates(["id"])
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     counted = both.select("a", "b", (F.size("x") + F.size("y")).alias("sum"), F.size(F.array_intersect("x", "y")).alias("common"))
@@ -156,10 +196,10 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
     their own texts.
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    signed = docs.mapInArrow(_signed(least_percent), "doc_id long, version long, n_shingles long, id long, band int, signatures binary")
+    signed = docs.mapInArrow(_signed(least_percent), "doc_id long, version long, n_shingles long, id long, signatures binary, sketch binary")
     signed = saved(signed, "signed-documents")
     # Documents with equal sets are one node, named by a hash of the set.
-    one = F.min(F.struct("doc_id", "version", "n_shingles", "band", "signatures")).alias("x")
+    one = F.min(F.struct("doc_id", "version", "n_shingles", "signatures", "sketch")).alias("x")
     nodes = saved(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("id").agg(one).select("id", "x.*"), "nodes")
     places = nodes.select("id", "signatures").mapInArrow(_spread, "id long, bucket long, part int")
     buckets = saved(places.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("members")).where("members > 1"), "buckets")
@@ -172,17 +212,26 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
     stars = best.where(~surely_several | (F.col("x.times") >= 3)).select(F.col("id").alias("a"), F.col("x.pivot").alias("b"))
     links = saved(linked_pairs(saved(stars, "stars"), docs, nodes, least_percent), "star-links")
 
-    # That joins most of each group. What is left are pairs across components.
     own = F.coalesce("component", "id").alias("component")
-    placed = saved(members.join(connected(links), "id", "left").select("id", "bucket", "part", own), "placed")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-    mixed = saved(mixed.where("low < high").select("bucket", "members"), "mixed-buckets")
-    dealt = in_blocks(placed.join(mixed, "bucket")).select("id", "part", "component", "block", "other", "unit")
-    units = dealt.join(nodes.select("id", "n_shingles", "signatures"), "id").repartition("unit").sortWithinPartitions("unit")
-    across = saved(units.mapInArrow(_similar(least_percent), "a long, b long"), "pairs-across")
-    more = linked_pairs(across, docs, nodes, least_percent)
-
-    components = connected(links.unionByName(more))
+
+    def across(links: DataFrame, nearest: bool) -> DataFrame:
+        """Pairs of similar sets that the links so far leave in different components."""
+        placed = saved(members.join(connected(links), "id", "left").select("id", "bucket", "part", own), "placed")
+        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+        mixed = saved(mixed.where("low < high").select("bucket", "members"), "mixed-buckets")
+        dealt = in_blocks(placed.join(mixed, "bucket")).select("id", "part", "component", "block", "other", "unit")
+        units = dealt.join(nodes.select("id", "n_shingles", "signatures", "sketch"), "id").repartition("unit").sortWithinPartitions("unit")
+        return saved(units.mapInArrow(_similar(least_percent, nearest), "a long, b long, times int"), "pairs-across")
+
+    # That joins many. Next each set is compared with the most similar one of another component, which
+    # joins large groups around their origin, and at last with all that are left: few, as groups are joined.
+    closest = across(links, nearest=True).groupBy("a").agg(F.max(F.struct("times", "b")).alias("x"))
+    closest = saved(closest.select(F.least("a", "x.b").alias("a"), F.greatest("a", "x.b").alias("b")).distinct(), "closest")
+    links = saved(links.unionByName(linked_pairs(closest, docs, nodes, least_percent)), "closest-links")
+    rest = across(links, nearest=False).select("a", "b")
+    links = links.unionByName(linked_pairs(rest, docs, nodes, least_percent))
+
+    components = connected(links)
     classes = nodes.select("id", "doc_id").join(components, "id", "left").select("id", "doc_id", own)
     classes = saved(classes, "classes")
     first = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -195,7 +244,7 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
 def one_of_each(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """The rows of docs without those that are linked, over others too, to a smaller doc_id."""
     copies = link_documents(docs, least_percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(saved(copies, "copies"), "doc_id", "left_anti")
+    return docs.join(grows(saved(copies, "copies")), "doc_id", "left_anti")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
