@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from easel.llm.expressions import let
-from easel.llm.tables import read_table, saved
+from easel.llm.tables import grows, read_table, saved
 
 # Characters from which on a repeated run is worth deleting: about 35 words, so
 # that headings, licence lines and other short lines stay wherever they recur.
@@ -93,7 +93,7 @@ def delete_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> Da
     ranges = saved(repeated_ranges(docs, least_chars), "ranges")
     keys = _keys()
     named = ranges.select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), F.col("ranges").alias("_ranges"))
-    joined = docs.join(named, (keys[0] == F.col("_doc")) & (keys[1] == F.col("_version")), "left")
+    joined = docs.join(grows(named), (keys[0] == F.col("_doc")) & (keys[1] == F.col("_version")), "left")
 
     def rest(lines: Column) -> Column:
         end = F.array(F.struct(F.size(lines).alias("first"), F.size(lines).alias("last")))

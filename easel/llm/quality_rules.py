@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from easel.llm.expressions import let, words
-from easel.llm.tables import read_table, saved
+from easel.llm.tables import grows, read_table, saved
 
 # The rules: what share of a document's words, characters or lines is junk.
 RULES = {
@@ -156,7 +156,7 @@ def good_documents(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.
     """The rows of docs that `judge` keeps, unchanged."""
     poor = judge(docs, labels, most_rejected, doubt).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_version() == F.col("_version"))
-    return docs.join(saved(poor, "poor-documents"), same, "left_anti")
+    return docs.join(grows(saved(poor, "poor-documents")), same, "left_anti")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from easel.llm.expressions import let
-from easel.llm.tables import read_table, saved
+from easel.llm.tables import grows, read_table, saved
 
 # What may be a credential: a run of at least 16 of these characters with a digit among them.
 VALUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
@@ -130,7 +130,7 @@ def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFr
         F.sort_array(F.collect_set(F.when(F.col("is_secret"), F.struct(F.char_length("value").alias("size"), "value"))), asc=False).alias("_secrets"),
     )
     by_document = saved(by_document.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "_findings", "_secrets"), "secrets")
-    joined = docs.join(by_document, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
+    joined = docs.join(grows(by_document), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
     clean = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(REDACTED)))
     return (
         joined.withColumn("text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text")))

@@ -31,3 +31,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def grows(df: DataFrame) -> DataFrame:
+    """Marks a table that grows with the corpus: joins sort and merge it at every size, and never broadcast it."""
+    return df.hint("merge")
