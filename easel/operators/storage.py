@@ -1,16 +1,18 @@
 """The warehouse namespace: Parquet tables under one root, written per batch.
 
 Every table is partitioned by `batch`: the bulk build writes batch -1 and
-each ingest micro-batch writes its own number.  A batch becomes visible only
-after its row is appended to the `_commits` table, so readers never see a
-half-written batch, and rewriting a batch (a replay) replaces exactly its own
-partition.  The commit row also records the highest ids, so new ids continue
+each attempt of any later writer a number that no other attempt has.  A batch
+becomes visible only after its row is appended to the `_commits` table, so
+readers never see a half-written batch, and what a crashed attempt left behind
+stays unseen.  The row names the writer and its source batch, so a replay of a
+committed source batch is known as one.  The commit row also records the highest ids, so new ids continue
 after the stored maximum without scanning the tables.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from contextlib import contextmanager
 
@@ -72,7 +74,12 @@ ID_COLUMNS = [
     ("Institutions", "institutionId", "max_institution"),
 ]
 COMMITS = T.StructType(
-    [T.StructField("batch", T.LongType(), False), T.StructField("build", T.StringType(), True)]
+    [
+        T.StructField("batch", T.LongType(), False),
+        T.StructField("build", T.StringType(), True),
+        T.StructField("writer", T.StringType(), True),
+        T.StructField("source", T.LongType(), True),
+    ]
     + [T.StructField(c, T.LongType(), True) for _, _, c in ID_COLUMNS]
 )
 
@@ -134,14 +141,23 @@ class Warehouse:
         fields = T.StructType([f for f in schema.fields if f.name != "batch"])
         self.write(table, self.spark.createDataFrame(data, fields), batch)
 
-    def commit(self, batch: int, build: str | None = None) -> None:
+    def next_batch(self) -> int:
+        """A number for one write attempt: above all committed ones, and never given out again."""
+        return max(max(self.committed()) + 1, time.time_ns() // 1000)
+
+    def has_committed(self, writer: str, source: int) -> bool:
+        """Whether a writer's source batch is visible already."""
+        commits = self.spark.read.schema(COMMITS).parquet(self.path("_commits"))
+        return bool(commits.where((F.col("writer") == writer) & (F.col("source") == source)).limit(1).count())
+
+    def commit(self, batch: int, build: str | None = None, writer: str | None = None, source: int | None = None) -> None:
         """Make `batch` visible, recording the highest ids stored so far.
 
         The bulk commit names the build; later commits repeat it, so a stream
         can keep its progress per build.
         """
         prior = self.high_marks(before=batch)
-        row = {"batch": batch, "build": build or self.build_id()}
+        row = {"batch": batch, "build": build or self.build_id(), "writer": writer, "source": source}
         maxima = []
         for table, id_col, mark in ID_COLUMNS:
             try:

@@ -186,8 +186,8 @@ def approx_artists_per_institution(spark, sf_dir):
 
 
 def marts_refresh(spark, sf_dir):
-    """Define all seven marts over the committed fact rows; one row per view with its size."""
-    return marts.mart_sizes(marts.define_marts(_facts(spark, sf_dir)))
+    """Define all seven marts over all fact rows committed by now; one row per view with its size."""
+    return marts.mart_sizes(marts.define_marts(bulk_warehouse(spark, sf_dir).read("PaintData").select(*FACT_COLUMNS)))
 
 
 def latest_paintings(spark, sf_dir):
@@ -307,7 +307,7 @@ def merge_new_artists(wh: Warehouse, records: DataFrame) -> DataFrame:
     stored maximum; stored artists are never changed, so merging the same
     files again adds nothing.  Returns the rows this call added.
     """
-    b = max(wh.committed()) + 1
+    b = wh.next_batch()
     firsts = keep_first(records.withColumn("_nk", null_safe_key("artistName")), F.col("_nk"), ["file_name", "line_no"])
     known = wh.read("Artists").select(null_safe_key("artistName").alias("_nk"))
     added = (
@@ -319,7 +319,7 @@ def merge_new_artists(wh: Warehouse, records: DataFrame) -> DataFrame:
     order = F.concat_ws("/", "source_file", F.format_string("%020d", F.col("source_line")))
     numbered = assign_ids(added.withColumn("_order", order), "_order", "artistId", start=wh.high_marks()["max_artist"])
     wh.write("Artists", numbered, b)
-    wh.commit(b)
+    wh.commit(b, writer="landing")
     return wh.read("Artists", batches=[b])
 
 
@@ -442,7 +442,7 @@ def ingest_rebuild_reconciliation(spark, sf_dir):
     streamed = ingested_warehouse(spark, sf_dir)
     root = work_dir(spark, "rebuilt", fingerprint(os.path.abspath(sf_dir)))
     rebuilt = Warehouse(spark, root)
-    if not rebuilt.exists() or 0 not in rebuilt.committed():
+    if not rebuilt.exists() or not rebuilt.has_committed("arrivals", 0):
         rebuilt = _bulk(spark, sf_dir).wh.copy_to(root, batches=[BULK])
         apply_arrivals(spark, rebuilt, read_input(spark, sf_dir, "arrivals"), 0)
     cols = ["seq", *[c for c in FACT_COLUMNS if c != "PaintingID"]]

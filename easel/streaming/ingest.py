@@ -18,9 +18,10 @@ cut into batches:
 * fact rows are appended for the new paintings only; created names carry
   NULL years and origins, and existing artists gain no links.
 
-Batch `b` reads the committed state of batches below `b` only and replaces
-its own partitions before committing, so re-running a batch (after a crash
-or a replayed trigger) writes the same rows again.
+Each attempt reads the committed state, writes under a batch number of its
+own and then commits.  A batch that crashed is applied anew under another
+number; replaying a committed one changes nothing.  Other writers, such as the
+landing merge, may commit between two batches of the stream.
 """
 
 from __future__ import annotations
@@ -38,8 +39,12 @@ from easel.functions.text import first_year, list_items, whole_number
 from easel.operators.identity import assign_ids, assign_positions, keep_first
 from easel.operators.storage import BULK, Warehouse, broadcast_if_small
 from easel.plans.art import _drop_dir, fact_rows
+from easel.session import fingerprint
 from easel.sources.schemas import ARRIVALS
 
+# Names the feed in the commits; a stream adds its checkpoint, as batch numbers start anew with each.
+WRITER = "arrivals"
+
 
 def null_safe_key(c: Column | str) -> Column:
     """Name key where NULL is a key of its own (NULL artist names form one artist)."""
@@ -65,8 +70,11 @@ def _new_names(
     return firsts.join(known, key, "left_anti")
 
 
-def apply_arrivals(spark: SparkSession, wh: Warehouse, batch: DataFrame, b: int) -> None:
-    """Apply one micro-batch of arrivals as warehouse batch `b`, then commit it."""
+def apply_arrivals(spark: SparkSession, wh: Warehouse, batch: DataFrame, source: int, writer: str = WRITER) -> None:
+    """Apply micro-batch `source` of a writer's feed and commit it, unless it is committed already."""
+    if wh.has_committed(writer, source):
+        return
+    b = wh.next_batch()
     stage_root = os.path.join(wh.root, "_stage", f"ingest-{b}-{uuid.uuid4().hex}")
 
     def stage(name: str, df: DataFrame) -> DataFrame:
@@ -208,7 +216,7 @@ def apply_arrivals(spark: SparkSession, wh: Warehouse, batch: DataFrame, b: int)
         facts = fact_rows(staged, new_links, movements, styles, institutions)
         facts = facts.join(paintings.select(F.col("paintingId").alias("PaintingID"), "seq"), "PaintingID")
 
-        # 8. Replace this batch's partitions (independent writes, run as concurrent jobs), then commit.
+        # 8. Write this batch's partitions (independent writes, run as concurrent jobs), then commit.
         applied = arr.join(created.select("seq", F.lit(True).alias("created")), "seq", "left").select(
             "seq", "kind", "artistName", F.coalesce("created", F.lit(False)).alias("created")
         )
@@ -220,7 +228,7 @@ def apply_arrivals(spark: SparkSession, wh: Warehouse, batch: DataFrame, b: int)
         with ThreadPoolExecutor(max_workers=4) as pool:
             for done in [pool.submit(wh.write, table, df, b) for table, df in outputs]:
                 done.result()
-        wh.commit(b)
+        wh.commit(b, writer=writer, source=source)
     finally:
         _drop_dir(spark, stage_root)
 
@@ -239,11 +247,12 @@ def start_ingest(
     every file exactly once; each micro-batch is one warehouse batch.
     """
     location = checkpoint or os.path.join(wh.root, "_checkpoints", wh.build_id() or "none", "ingest")
+    writer_name = f"{WRITER}-{fingerprint(location)}"
     feed = spark.readStream.schema(ARRIVALS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(arrivals_path)
     writer = (
         feed.writeStream.queryName(f"ingest_{uuid.uuid4().hex[:8]}")
         .option("checkpointLocation", location)
-        .foreachBatch(lambda df, batch_id: apply_arrivals(spark, wh, df, int(batch_id)))
+        .foreachBatch(lambda df, batch_id: apply_arrivals(spark, wh, df, int(batch_id), writer_name))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

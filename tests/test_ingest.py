@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from builders import write_inputs
 from easel.operators.storage import BULK, Warehouse
 from easel.plans.art import FACT_COLUMNS, build_warehouse, read_sources
-from easel.sources.schemas import ARRIVALS
+from easel.plans.jobs import merge_new_artists
+from easel.sources.schemas import ARRIVALS, ARTIST_FIELDS
 from easel.streaming.ingest import apply_arrivals, ingest_all
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -29,27 +30,27 @@ def arrival(seq, kind, **fields):
 
 
 FEED = [
-    arrival(1, "artist", artistName="Test Artist", movement="Test Movement", birthYear="1990",
-            paintingSchool="Test Institution, St Ives School"),
-    arrival(2, "painting", artistName="Test Artist", dateYear="1920", style="teststyle", tags="[test, impressionism]"),
-    arrival(3, "painting", artistName="Test Artist2", dateYear="1900", style="Surrealism, Art Deco, teststyle",
-            tags="[basic text]", nationality="Czech", movement="NewMovementFromPaintingInstance",
-            paintingSchool="NewInstitutionFromPaintingInstance"),
+    arrival(1, "artist", artistName="Mira Holt", movement="Tidal School", birthYear="1871",
+            paintingSchool="Harbour Academy, Cove Studio"),
+    arrival(2, "painting", artistName="Mira Holt", dateYear="1904", style="Glasswork", tags="[harbour, dusk]"),
+    arrival(3, "painting", artistName="Oda Fenwick", dateYear="1913", style="Foldism, Late Lumen, Glasswork",
+            tags="[orchard]", nationality="Norwegian", movement="Lantern Group",
+            paintingSchool="Hill Street Workshop"),
 ]
 MORE = [
-    arrival(4, "artist", artistName="test artist2", movement="Ignored", paintingSchool="Ignored School"),
-    arrival(5, "painting", artistName="Late Painter", style="Art Deco,, NEW style", dateYear="c. 1777"),
+    arrival(4, "artist", artistName="oda fenwick", movement="Ignored", paintingSchool="Ignored School"),
+    arrival(5, "painting", artistName="Late Painter", style="Late Lumen,, NEW style", dateYear="c. 1777"),
     arrival(6, "artist", artistName="Late Painter", gender="female", birthYear="1750"),
-    arrival(7, "painting", artistName=None, style="teststyle"),
+    arrival(7, "painting", artistName=None, style="Glasswork"),
 ]
 
 
 @pytest.fixture(scope="module")
 def inputs(spark):
-    painters = [{"artistName": "Seed Painter", "movement": "Seed Movement", "paintingSchool": "St Ives School"}]
-    gallery = [{"artistName": "Seed Painter", "style": "Surrealism,Art Deco"}]
-    styles = [("Surrealism", "France"), ("Art Deco", "France")]
-    institutions = [("St Ives School", "United Kingdom")]
+    painters = [{"artistName": "Seed Painter", "movement": "Seed Movement", "paintingSchool": "Cove Studio"}]
+    gallery = [{"artistName": "Seed Painter", "style": "Foldism,Late Lumen"}]
+    styles = [("Foldism", "Malta"), ("Late Lumen", "Malta")]
+    institutions = [("Cove Studio", "Iceland")]
     return write_inputs(spark, painters, gallery, styles=styles, institutions=institutions, arrivals=FEED + MORE)
 
 
@@ -69,19 +70,19 @@ def test_golden_scenario(spark, inputs):
               ["Artists", "Movements", "Institutions", "ArtistInstitutions", "Paintings", "Styles", "PaintingStyles", "PaintData"]}
     assert counts == {"Artists": 2, "Movements": 2, "Institutions": 2, "ArtistInstitutions": 3, "Paintings": 2,
                       "Styles": 1, "PaintingStyles": 4, "PaintData": 5}
-    a2 = fed_rows(wh, "Artists").where(F.col("artistName") == "Test Artist2").first()
-    assert (a2["firstYear"], a2["lastYear"], a2["from_painting"]) == (1900, 1900, True)
+    a2 = fed_rows(wh, "Artists").where(F.col("artistName") == "Oda Fenwick").first()
+    assert (a2["firstYear"], a2["lastYear"], a2["from_painting"]) == (1913, 1913, True)
     facts = {
         (r["Year"], r["Artist"], r["BirthYear"], r["Nationality"], r["Movement"], r["Institution"],
          r["InstitutionLocation"], r["Style"], r["StyleOrigin"])
         for r in fed_rows(wh, "PaintData").collect()
     }
     assert facts == {
-        ("1920", "Test Artist", 1990, None, "Test Movement", "Test Institution", None, "teststyle", None),
-        ("1920", "Test Artist", 1990, None, "Test Movement", "St Ives School", "United Kingdom", "teststyle", None),
-        ("1900", "Test Artist2", None, "Czech", "NewMovementFromPaintingInstance", "NewInstitutionFromPaintingInstance", None, "Surrealism", "France"),
-        ("1900", "Test Artist2", None, "Czech", "NewMovementFromPaintingInstance", "NewInstitutionFromPaintingInstance", None, "Art Deco", "France"),
-        ("1900", "Test Artist2", None, "Czech", "NewMovementFromPaintingInstance", "NewInstitutionFromPaintingInstance", None, "teststyle", None),
+        ("1904", "Mira Holt", 1871, None, "Tidal School", "Harbour Academy", None, "Glasswork", None),
+        ("1904", "Mira Holt", 1871, None, "Tidal School", "Cove Studio", "Iceland", "Glasswork", None),
+        ("1913", "Oda Fenwick", None, "Norwegian", "Lantern Group", "Hill Street Workshop", None, "Foldism", "Malta"),
+        ("1913", "Oda Fenwick", None, "Norwegian", "Lantern Group", "Hill Street Workshop", None, "Late Lumen", "Malta"),
+        ("1913", "Oda Fenwick", None, "Norwegian", "Lantern Group", "Hill Street Workshop", None, "Glasswork", None),
     }
     # New ids continue after the stored maximum.
     assert fed_rows(wh, "Paintings").agg(F.min("paintingId")).first()[0] == 2
@@ -121,21 +122,39 @@ def test_batches_replays_and_restart_change_only_ids(spark, inputs):
     assert len([b for b in streamed.committed() if b >= 0]) == 4
     assert _facts_without_ids(streamed) == _facts_without_ids(one)
     assert fed_rows(streamed, "Paintings").count() == 4  # each painting seq once
-    # Replaying an already applied batch writes the same rows again.
+    # Replaying an already applied batch changes nothing.
     before = _facts_without_ids(streamed)
     apply_arrivals(spark, streamed, spark.read.parquet(os.path.join(folder, "part-1")), 1)
     assert _facts_without_ids(streamed) == before
 
 
+def test_landing_merge_between_two_batches_keeps_every_row(spark, inputs):
+    wh = fresh(spark, inputs)
+    feed = lambda rows: spark.createDataFrame([tuple(a.get(f.name) for f in ARRIVALS.fields) for a in rows], ARRIVALS)
+    apply_arrivals(spark, wh, feed(FEED), 0)
+    # What a crashed attempt wrote never shows.
+    wh.write("Artists", wh.read("Artists").drop("batch").limit(1), wh.next_batch())
+    columns = ", ".join(f"{c} STRING" for c in ARTIST_FIELDS)
+    blank = dict.fromkeys(ARTIST_FIELDS)
+    record = spark.createDataFrame([("a.csv", 2, *{**blank, "artistName": "Landed Painter"}.values())], f"file_name STRING, line_no BIGINT, {columns}")
+    assert merge_new_artists(wh, record).count() == 1
+    assert merge_new_artists(wh, record).count() == 0
+    apply_arrivals(spark, wh, feed(MORE), 1)
+    names = [r["artistName"] for r in wh.read("Artists").collect()]
+    assert sorted(names, key=str) == sorted(["Seed Painter", "Mira Holt", "Oda Fenwick", "Landed Painter", "Late Painter"])
+    ids = [r["artistId"] for r in wh.read("Artists").collect()]
+    assert len(set(ids)) == len(ids)
+
+
 def test_late_artist_and_blank_items(spark, inputs):
     wh = fresh(spark, inputs)
     apply_arrivals(spark, wh, spark.read.parquet(os.path.join(inputs, "arrivals.parquet")), 0)
     artists = {r["artistName"]: r for r in fed_rows(wh, "Artists").collect()}
     # The painting arrival created the artist; the later artist row changed nothing.
     assert artists["Late Painter"]["from_painting"] is True and artists["Late Painter"]["gender"] is None
-    assert "test artist2" not in artists
+    assert "oda fenwick" not in artists
     new_styles = {r["styleName"] for r in fed_rows(wh, "Styles").collect()}
-    assert new_styles == {"teststyle", "", "NEW style"}
+    assert new_styles == {"Glasswork", "", "NEW style"}
     applied = {r["seq"]: r["created"] for r in fed_rows(wh, "Applied").collect()}
     assert applied[4] is False and applied[6] is False
     # A painting without artist name is stored unlinked.
