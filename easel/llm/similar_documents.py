@@ -133,10 +133,9 @@ def _similar(least_percent: int, nearest: bool):
             if unit.num_rows < 2:
                 continue
             ids, size, component, block = (unit.column(c).to_numpy() for c in ("id", "n_shingles", "component", "block"))
-            signs = np.frombuffer(b"".join(unit.column("signatures").to_pylist()), np.int64).reshape(-1, 2, PARTS)
+            signs = np.frombuffer(b"".join(unit.column("signatures").to_pylist()), np.int64).reshape(-1, PARTS)
             # The level of the bucket is a set's own or the next.
             step, part = np.divmod(unit.column("part").to_numpy(), PARTS)
-            signs = signs[np.arange(len(ids)), step]
             sketch = np.frombuffer(b"".join(unit.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
             a, b = np.nonzero(np.triu(component[:, None] != component[None, :], 1))
             near = 100 * np.minimum(size[a], size[b]) >= least_percent * np.maximum(size[a], size[b])
@@ -220,7 +219,10 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
         mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
         mixed = saved(mixed.where("low < high").select("bucket", "members"), "mixed-buckets")
         dealt = in_blocks(placed.join(mixed, "bucket")).select("id", "part", "component", "block", "other", "unit")
-        units = dealt.join(nodes.select("id", "n_shingles", "signatures", "sketch"), "id").repartition("unit").sortWithinPartitions("unit")
+        # Only the signatures on the bucket's level travel.
+        level = F.expr(f"substring(signatures, 1 + {8 * PARTS} * (part div {PARTS}), {8 * PARTS})").alias("signatures")
+        units = dealt.join(nodes.select("id", "n_shingles", "signatures", "sketch"), "id").select(*dealt.columns, "n_shingles", "sketch", level)
+        units = units.repartition("unit").sortWithinPartitions("unit")
         return saved(units.mapInArrow(_similar(least_percent, nearest), "a long, b long, times int"), "pairs-across")
 
     # That joins many. Next each set is compared with the most similar one of another component, which
