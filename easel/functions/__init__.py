@@ -1,6 +1,6 @@
 """Column expressions: name keys, list handling, year and integer parsing, ordering."""
 
-from easel.functions.names import ACCENTED, UNACCENTED, name_key, name_order
+from easel.functions.names import ACCENTED, UNACCENTED, name_key
 from easel.functions.text import (
     first_year,
     list_item,
@@ -18,7 +18,6 @@ __all__ = [
     "ACCENTED",
     "UNACCENTED",
     "name_key",
-    "name_order",
     "first_year",
     "list_item",
     "list_items",

@@ -48,14 +48,6 @@ def name_key(c: Column | str) -> Column:
     return F.translate(F.lower(col), ACCENTED, UNACCENTED)
 
 
-def name_order(c: Column | str, descending: bool = False) -> list[Column]:
-    """Sort keys that order names by key, then by binary value (NULL first)."""
-    col = F.col(c) if isinstance(c, str) else c
-    if descending:
-        return [name_key(col).desc_nulls_last(), col.desc_nulls_last()]
-    return [name_key(col).asc_nulls_first(), col.asc_nulls_first()]
-
-
 def sort_names(df: DataFrame, spec: list) -> DataFrame:
     """Total order for output.  `spec` items: a column name sorted as a name (key, then
     binary, NULL first), or (column, "asc" | "desc") for a plain column.

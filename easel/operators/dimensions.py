@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from easel.functions.names import name_key
 from easel.functions.text import list_items
-from easel.operators.identity import assign_positions
+from easel.operators.identity import assign_ids
 
 
 def list_rows(df: DataFrame, id_col: str, list_col: str, trim: bool, max_items: int | None = None) -> DataFrame:
@@ -29,12 +29,12 @@ def stop_filter(item: Column, stop: Iterable[str] = (), stop_like: Iterable[str]
 
 
 def build_dimension(items: DataFrame, item_col: str, name_col: str, id_col: str) -> DataFrame:
-    """One row per name key: the binary-smallest spelling, numbered in key order.
+    """One row per name key: the binary-smallest spelling, with a unique id.
 
     Partial aggregation combines repeated names before the shuffle.
     """
     named = items.groupBy(name_key(item_col).alias("_key")).agg(F.min(item_col).alias(name_col))
-    return assign_positions(named, "_key", id_col).drop("_key")
+    return assign_ids(named, "_key", id_col).drop("_key")
 
 
 def build_bridge(

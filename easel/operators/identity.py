@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _BUCKET = "_pos_bucket"
 _LOCAL = "_pos_local"
@@ -45,30 +44,17 @@ def _number(bucketed: DataFrame, order: list[Column], id_col: str, start: int) -
     )
 
 
-def _sort_number(df: DataFrame, order: str) -> Column:
-    """A double that never decreases as `order` increases.
-
-    Numbers are used as they are.  Text sorts by its UTF-8 bytes, so its first
-    seven bytes read as a big-endian integer keep that order (ties only
-    between texts sharing the prefix, which the in-bucket sort then orders).
-    """
-    if isinstance(df.schema[order].dataType, T.StringType):
-        prefix = F.rpad(F.substring(F.hex(F.encode(F.col(order), "UTF-8")), 1, 14), 14, "0")
-        return F.conv(prefix, 16, 10).cast("double")
-    return F.col(order).cast("double")
-
-
 def assign_positions(
     df: DataFrame, order: str, id_col: str, start: int = 0, buckets: int | None = None
 ) -> DataFrame:
     """Add `id_col` = start + the row's 1-based position when sorted by column `order`.
 
-    `order` (a number or text) should identify rows (ties are numbered in an
+    `order` (a number) should identify rows (ties are numbered in an
     unspecified order); NULL sorts first.  Bucket bounds come from approximate
     quantiles, so buckets hold similar numbers of rows.
     """
     n = _buckets(df, buckets)
-    key = F.coalesce(_sort_number(df, order), F.lit(float("-inf")))
+    key = F.coalesce(F.col(order).cast("double"), F.lit(float("-inf")))
     keyed = df.withColumn("_pos_key", key)
     probs = [i / n for i in range(1, n)]
     bounds = keyed.approxQuantile("_pos_key", probs, 1.0 / (10 * n)) if n > 1 else []

@@ -14,22 +14,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def project(df: DataFrame, mapping: dict[str, str | Column]) -> DataFrame:
-    """Pick, order and rename columns: {output name: source column or expression}."""
-    return df.select(*[_col(src).alias(out) for out, src in mapping.items()])
-
-
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Select the columns of `schema` in order; missing ones become typed NULLs."""
-    have = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-
-
 def union_sources(parts: Iterable[tuple[DataFrame, dict[str, str]]]) -> DataFrame:
     """Stack differently shaped sources by column name, keeping duplicates.
 
@@ -42,34 +26,6 @@ def union_sources(parts: Iterable[tuple[DataFrame, dict[str, str]]]) -> DataFram
     return out
 
 
-def join_chain(df: DataFrame, steps: list[tuple[DataFrame, str | list[str]]], how: str = "inner") -> DataFrame:
-    """Join `df` with each (other, keys) in order, all with the same join type.
-
-    With `how='left'` every row of `df` survives; write the steps so that
-    small sides come last and can be broadcast.
-    """
-    for other, keys in steps:
-        df = df.join(other, keys, how)
-    return df
-
-
-def not_in(c: Column | str, values: Iterable[str]) -> Column:
-    """Name key of `c` not among the keys of `values` (NULL stays unknown)."""
-    keys = sorted({v.lower() for v in values})
-    return ~name_key(c).isin(keys)
-
-
-def like(c: Column | str, pattern: str, negate: bool = False) -> Column:
-    """Case-insensitive LIKE, or NOT LIKE."""
-    cond = _col(c).ilike(pattern)
-    return ~cond if negate else cond
-
-
-def matches(c: Column | str, regex: str) -> Column:
-    """Rows whose text holds a match of `regex`."""
-    return _col(c).rlike(regex)
-
-
 def require(cols: Iterable[str]) -> Column:
     """All columns non-NULL."""
     cond = F.lit(True)
@@ -83,46 +39,16 @@ def differ(a: Column | str, b: Column | str) -> Column:
     return name_key(a) != name_key(b)
 
 
-def set_where(df: DataFrame, c: str, value, cond: Column) -> DataFrame:
-    """Conditional update: `c` becomes `value` where `cond` holds."""
-    return df.withColumn(c, F.when(cond, value).otherwise(F.col(c)))
-
-
-def only_new(df: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of `df` whose keys are not stored yet (anti join)."""
-    return df.join(existing.select(*keys), keys, "left_anti")
-
-
-def keep_matching(df: DataFrame, keep: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of `df` whose keys `keep` returns (semi join)."""
-    return df.join(keep.select(*keys), keys, "left_semi")
-
-
 def count_by(df: DataFrame, keys: list[str], alias: str = "count") -> DataFrame:
     """COUNT(*) per group; partial counts combine before the shuffle."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
 
 
-def span_by(df: DataFrame, keys: list[str], value: str, lo: str = "lo", hi: str = "hi") -> DataFrame:
-    """Grouped MIN and MAX in one pass."""
-    return df.groupBy(*keys).agg(F.min(value).alias(lo), F.max(value).alias(hi))
-
-
 def count_entities(df: DataFrame, entity: str, keys: list[str], alias: str = "Amount") -> DataFrame:
     """Count distinct entities per group (each entity once however many rows it has)."""
     return df.select(entity, *keys).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
 
 
-def ordered(df: DataFrame, keys: list[Column]) -> DataFrame:
-    """Total order for output."""
-    return df.orderBy(*keys)
-
-
-def preview(df: DataFrame, keys: list[Column], n: int) -> DataFrame:
-    """The first `n` rows in order (a top-k, never a full sort)."""
-    return df.orderBy(*keys).limit(n)
-
-
 def latest(df: DataFrame, id_col: str, k: int = 5) -> DataFrame:
     """The `k` rows with the largest ids."""
     return df.orderBy(F.col(id_col).desc()).limit(k)
@@ -138,11 +64,6 @@ def page(df: DataFrame, keys: list[Column], offset: int, n: int) -> DataFrame:
     return rows.withColumn("pos", (F.row_number().over(w) + offset).cast("int"))
 
 
-def lookup_first(dim: DataFrame, key: Column, id_col: str, out: str) -> DataFrame:
-    """Name key -> the smallest id with that key (a lookup that finds at most one row)."""
-    return dim.groupBy(key.alias("_lk")).agg(F.min(id_col).alias(out))
-
-
 def enrich(
     dim: DataFrame, dim_key: Column, lookup: DataFrame, lookup_key: Column, value: str, out: str
 ) -> DataFrame:
@@ -152,4 +73,4 @@ def enrich(
     the join never multiplies dimension rows.
     """
     one = lookup.groupBy(lookup_key.alias("_ek")).agg(F.min(value).alias(out))
-    return dim.withColumn("_ek", dim_key).join(F.broadcast(one), "_ek", "left").drop("_ek")
+    return dim.withColumn("_ek", dim_key).join(one, "_ek", "left").drop("_ek")

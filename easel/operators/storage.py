@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import time
 import uuid
-from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +57,8 @@ SCHEMAS: dict[str, str] = {
         "MovementOrigin STRING, Institution STRING, InstitutionLocation STRING, Style STRING, "
         "EarliestYearOfStyle INT, StyleOrigin STRING, TagsOfPainting STRING, seq BIGINT"
     ),
+    # Integer fields of the artist file whose text is no whole number, kept beside the loaded table.
+    "RejectedYears": "line_no BIGINT, field STRING, value STRING",
     # Feed rows already applied, so a replayed delivery in a later batch is ignored.
     "Applied": "seq BIGINT, kind STRING, artistName STRING, created BOOLEAN",
 }
@@ -229,30 +230,3 @@ def define_view(df: DataFrame, name: str) -> DataFrame:
     """Register `df` as a named temporary view (replacing any earlier one) and return it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-@contextmanager
-def staged(df: DataFrame, name: str):
-    """Hold an input under a view name for one step, then drop it."""
-    df.createOrReplaceTempView(name)
-    try:
-        yield df.sparkSession.table(name)
-    finally:
-        df.sparkSession.catalog.dropTempView(name)
-
-
-def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as Parquet at `path` (replacing it) and read it back: a lineage cut."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Hint a broadcast only when the side has at most `max_rows` rows.
-
-    Meant for stored tables, whose count Parquet answers from file footers.
-    Above the limit the planner keeps a shuffled join (with AQE's runtime
-    re-planning and skew splitting).
-    """
-    limit = max_rows or int(df.sparkSession.conf.get("spark.easel.broadcastMaxRows", "2000000"))
-    return F.broadcast(df) if df.count() <= limit else df

@@ -24,13 +24,13 @@ from __future__ import annotations
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from easel.functions.names import name_key
-from easel.functions.text import first_year, non_blank, whole_number
+from easel.functions.text import first_year, non_blank, whole_number, whole_number_text
 from easel.operators.dimensions import (
     build_bridge,
     build_dimension,
@@ -40,8 +40,9 @@ from easel.operators.dimensions import (
 )
 from easel.operators.identity import assign_positions, keep_first
 from easel.operators.relational import enrich, union_sources
-from easel.operators.storage import BULK, Warehouse, broadcast_if_small
-from easel.sources.schemas import ARTIST_FIELDS, ARTIST_INT_FIELDS
+from easel.operators.storage import BULK, Warehouse
+from easel.sources.csv import read_csv
+from easel.sources.schemas import ARCHIVE_FIELDS, ARTIST_FIELDS, ARTIST_INT_FIELDS, GALLERY_FIELDS
 from easel.sources.tables import read_input, read_lookup
 
 # Only the first three style items and six school items create dimension rows.
@@ -55,9 +56,6 @@ INSTITUTION_STOP = [
     "February 25", "No.1314", "Vol. XXVI",
 ]
 INSTITUTION_STOP_LIKE = ["%daguerreobase%"]
-# The artist side of the painting join carries attributes and an id list per artist,
-# so it is broadcast only up to this many rows (the name dimensions allow more).
-ARTIST_BROADCAST_ROWS = 500_000
 
 FACT_COLUMNS = [
     "PaintingID", "Year", "Artist", "Gender", "BirthYear", "Nationality", "Citizenship",
@@ -94,6 +92,45 @@ def read_sources(spark: SparkSession, root: str) -> Sources:
     )
 
 
+def read_csv_sources(spark: SparkSession, root: str) -> Sources:
+    """The six bulk inputs as CSV files with headers: `root`/<table> is a file or a folder of files."""
+    def lookup(name: str) -> DataFrame:
+        rows = read_csv(spark, os.path.join(root, name), ["name", "origin"])
+        return rows.select(F.trim("name").alias("name"), F.trim("origin").alias("origin"))
+
+    return Sources(
+        painter_rows=read_csv(spark, os.path.join(root, "painter_rows"), ARTIST_FIELDS),
+        gallery=read_csv(spark, os.path.join(root, "gallery_paintings"), GALLERY_FIELDS),
+        archive=read_csv(spark, os.path.join(root, "archive_paintings"), ARCHIVE_FIELDS),
+        style_origins=lookup("style_origins"),
+        movement_origins=lookup("movement_origins"),
+        institution_origins=lookup("institution_origins"),
+    )
+
+
+def with_arrivals(src: Sources, arrivals: DataFrame) -> Sources:
+    """The sources as if the arrivals had come in the files: each seq once, after all stored lines."""
+    once = arrivals.dropDuplicates(["seq"])
+
+    def after(lines: DataFrame, kind: str, fields: dict[str, str]) -> DataFrame:
+        last = lines.agg(F.max("line_no")).first()[0] or 0
+        more = once.where(F.col("kind") == kind).select(
+            (F.col("seq") + last + 1).alias("line_no"), *[F.col(f).alias(name) for f, name in fields.items()]
+        )
+        return lines.unionByName(more, allowMissingColumns=True)
+
+    artist = ["artistName", "nationality", "citizenship", "gender", "movement", "birthYear", "paintingSchool"]
+    painting = {
+        "artistName": "authorName", "movement": "artMovement", "tags": "tag",
+        **{f: f for f in ["style", "genre", "nationality", "paintingSchool", "dateYear", "seq"]},
+    }
+    return replace(
+        src,
+        painter_rows=after(src.painter_rows, "artist", {f: f for f in artist}),
+        archive=after(src.archive, "painting", painting),
+    )
+
+
 # ---- building blocks (pure DataFrame -> DataFrame) ---------------------------
 
 
@@ -105,17 +142,27 @@ def kept_artists(painter_rows: DataFrame) -> DataFrame:
     return typed.withColumnRenamed("line_no", "source_line")
 
 
+def rejected_years(painter_rows: DataFrame) -> DataFrame:
+    """Integer fields whose text is neither blank nor a whole number (they load as NULL)."""
+    fields = [F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in ARTIST_INT_FIELDS]
+    stacked = painter_rows.select("line_no", F.inline(F.array(*fields)))
+    accepted = F.col("value").isNull() | (F.trim("value") == "") | whole_number_text("value")
+    return stacked.where(~accepted)
+
+
 def painting_lines(gallery: DataFrame, archive: DataFrame) -> DataFrame:
     """Both sources stacked by name, numbered in load order: source A by line, then B.
 
     Source B's numbers start after the row count of source A, which Parquet
-    answers from file footers.
+    answers from file footers.  `seq` names the arrival of lines that came with the feed.
     """
     first = assign_positions(gallery, "line_no", "paintingId")
     second = assign_positions(archive, "line_no", "paintingId", start=gallery.count())
     stacked = union_sources(
         [(first, {}), (second, {"authorName": "artistName", "artMovement": "movement", "tag": "tags"})]
     )
+    if "seq" not in stacked.columns:
+        stacked = stacked.withColumn("seq", F.lit(None).cast("long"))
     return stacked.drop("line_no")
 
 
@@ -161,7 +208,7 @@ def fact_rows(staged: DataFrame, links: DataFrame, movements, styles, institutio
     """
     base = staged.select(
         "paintingId", "dateYear", "tags", "a_name", "a_gender", "a_birthYear", "a_nationality",
-        "a_citizenship", "movementId", "institutionIds",
+        "a_citizenship", "movementId", "institutionIds", "seq",
     )
     with_styles = base.join(links.select("paintingId", "styleId"), "paintingId", "left")
     rows = with_styles.withColumn("institutionId", F.explode_outer("institutionIds"))
@@ -187,6 +234,7 @@ def fact_rows(staged: DataFrame, links: DataFrame, movements, styles, institutio
         F.col("firstDate").alias("EarliestYearOfStyle"),
         F.col("styleOrigin").alias("StyleOrigin"),
         F.col("tags").alias("TagsOfPainting"),
+        "seq",
     )
 
 
@@ -211,10 +259,11 @@ def build_warehouse(spark: SparkSession, src: Sources, wh: Warehouse) -> Warehou
         return spark.read.parquet(path)
 
     try:
+        wh.write("RejectedYears", rejected_years(src.painter_rows), BULK)
         # Artists, their movement and their institutions (artist grain).
         artists0 = stage("artists", kept_artists(src.painter_rows))
         movements0 = stage("movements", movement_dimension(artists0, src.movement_origins))
-        movement_keys = broadcast_if_small(movements0.select(name_key("movementName").alias("_mkey"), "movementId"))
+        movement_keys = movements0.select(name_key("movementName").alias("_mkey"), "movementId")
         artists = artists0.withColumn("_mkey", name_key("movement")).join(movement_keys, "_mkey", "left").drop("_mkey")
         wh.write("Artists", artists, BULK)
         artists = wh.read("Artists", batches=[BULK])
@@ -222,7 +271,7 @@ def build_warehouse(spark: SparkSession, src: Sources, wh: Warehouse) -> Warehou
         institutions = stage("institutions", institution_dimension(artists, src.institution_origins))
         wh.write("Institutions", institutions, BULK)
         artist_links = build_bridge(
-            artists, "artistId", "paintingSchool", broadcast_if_small(institutions),
+            artists, "artistId", "paintingSchool", institutions,
             "institutionName", "institutionId", trim=False,
         )
         wh.write("ArtistInstitutions", artist_links, BULK)
@@ -248,20 +297,20 @@ def build_warehouse(spark: SparkSession, src: Sources, wh: Warehouse) -> Warehou
         # Paintings in load order, each with its artist (the one big join).
         staged = stage(
             "paintings",
-            resolve_artists(painting_lines(src.gallery, src.archive), broadcast_if_small(artist_side, ARTIST_BROADCAST_ROWS)).withColumn(
+            resolve_artists(painting_lines(src.gallery, src.archive), artist_side).withColumn(
                 "year", first_year("dateYear")
             ),
         )
         # Three independent branches over the staged paintings run as concurrent Spark jobs.
         def paintings_table() -> None:
-            wh.write("Paintings", staged.select(*PAINTING_COLUMNS), BULK)
+            wh.write("Paintings", staged.select(*PAINTING_COLUMNS, "seq"), BULK)
 
         def styles_tables() -> None:
             # Names from items 1-3, links on all untrimmed items; the painting's year rides on
             # each link, so spans need no join back to the paintings.
             styles0 = stage("styles", style_dimension(staged, src.style_origins))
             dated = build_bridge(
-                staged, "paintingId", "style", broadcast_if_small(styles0), "styleName", "styleId",
+                staged, "paintingId", "style", styles0, "styleName", "styleId",
                 trim=False, carry=["year"],
             )
             wh.write("PaintingStyles", dated, BULK)
@@ -283,9 +332,9 @@ def build_warehouse(spark: SparkSession, src: Sources, wh: Warehouse) -> Warehou
         facts = fact_rows(
             staged,
             links,
-            broadcast_if_small(movements),
-            broadcast_if_small(styles),
-            broadcast_if_small(wh.read("Institutions", batches=[BULK])),
+            movements,
+            styles,
+            wh.read("Institutions", batches=[BULK]),
         )
         wh.write("PaintData", facts, BULK)
         wh.commit(BULK, build=uuid.uuid4().hex)

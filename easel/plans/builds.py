@@ -13,12 +13,14 @@ import os
 from pyspark.sql import SparkSession
 
 from easel.operators.storage import Warehouse
-from easel.plans.art import build_warehouse, read_sources
+from easel.plans.art import build_warehouse, read_sources, with_arrivals
+from easel.plans.marts import refresh_marts
 from easel.session import fingerprint, work_dir
-from easel.sources.tables import input_path
+from easel.sources.tables import input_path, read_input
 
 _BULK: dict[tuple[int, str], Warehouse] = {}
 _INGESTED: dict[tuple[int, str], Warehouse] = {}
+_REBUILT: dict[tuple[int, str], Warehouse] = {}
 
 
 def _key(spark: SparkSession, sf_dir: str) -> tuple[int, str]:
@@ -43,12 +45,25 @@ def arrivals_source(sf_dir: str) -> str:
 
 
 def ingested_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
-    """The warehouse after streaming the whole arrivals feed into it (once per build)."""
+    """The warehouse after streaming the whole arrivals feed into it (once per build).
+
+    The marts are refreshed after each committed batch.
+    """
     from easel.streaming.ingest import ingest_all
 
     key = _key(spark, sf_dir)
     if key not in _INGESTED:
         wh = bulk_warehouse(spark, sf_dir)
-        ingest_all(spark, arrivals_source(sf_dir), wh)
+        ingest_all(spark, arrivals_source(sf_dir), wh, on_commit=refresh_marts)
         _INGESTED[key] = wh
     return _INGESTED[key]
+
+
+def rebuilt_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+    """A warehouse of its own, built from the files and the arrivals together (once per session)."""
+    key = _key(spark, sf_dir)
+    if key not in _REBUILT:
+        wh = Warehouse(spark, work_dir(spark, "rebuilt", fingerprint(key[1])))
+        sources = with_arrivals(read_sources(spark, sf_dir), read_input(spark, sf_dir, "arrivals"))
+        _REBUILT[key] = build_warehouse(spark, sources, wh)
+    return _REBUILT[key]

@@ -7,6 +7,7 @@ them) and returns a lazy DataFrame with the columns its consumers expect.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from easel.operators.dimensions import build_bridge
 from easel.operators.identity import assign_ids, keep_first
 from easel.operators.relational import latest
 from easel.operators.storage import BULK, Warehouse
-from easel.plans import marts, reports
-from easel.plans.art import ARTIST_COLUMNS, FACT_COLUMNS, PAINTING_COLUMNS, read_sources
-from easel.plans.builds import bulk_warehouse, ingested_warehouse
+from easel.plans import marts, profiles, reports
+from easel.plans.art import ARTIST_COLUMNS, FACT_COLUMNS, PAINTING_COLUMNS, build_warehouse, read_csv_sources, read_sources
+from easel.plans.builds import bulk_warehouse, ingested_warehouse, rebuilt_warehouse
 from easel.session import fingerprint, work_dir
 from easel.sources import landing
 from easel.sources.schemas import ARTIST_INT_FIELDS
@@ -83,28 +84,28 @@ def institutions_dim(spark, sf_dir):
 
 def painting_styles_bridge(spark, sf_dir):
     wh = _bulk(spark, sf_dir)
-    return wh.read("PaintingStyles").join(F.broadcast(wh.read("Styles").select("styleId", "styleName")), "styleId").select("paintingId", "styleName")
+    return wh.read("PaintingStyles").join(wh.read("Styles").select("styleId", "styleName"), "styleId").select("paintingId", "styleName")
 
 
 def artist_institutions_bridge(spark, sf_dir):
     wh = _bulk(spark, sf_dir)
     return wh.read("ArtistInstitutions").join(
-        F.broadcast(wh.read("Institutions").select("institutionId", "institutionName")), "institutionId"
+        wh.read("Institutions").select("institutionId", "institutionName"), "institutionId"
     ).select("artistId", "institutionName")
 
 
 def painting_styles_bridge_trimmed(spark, sf_dir):
     wh = _bulk(spark, sf_dir)
     styles = wh.read("Styles")
-    links = build_bridge(wh.read("Paintings"), "paintingId", "style", F.broadcast(styles), "styleName", "styleId", trim=True)
-    return links.join(F.broadcast(styles.select("styleId", "styleName")), "styleId").select("paintingId", "styleName")
+    links = build_bridge(wh.read("Paintings"), "paintingId", "style", styles, "styleName", "styleId", trim=True)
+    return links.join(styles.select("styleId", "styleName"), "styleId").select("paintingId", "styleName")
 
 
 def artist_institutions_bridge_trimmed(spark, sf_dir):
     wh = _bulk(spark, sf_dir)
     inst = wh.read("Institutions")
-    links = build_bridge(wh.read("Artists"), "artistId", "paintingSchool", F.broadcast(inst), "institutionName", "institutionId", trim=True)
-    return links.join(F.broadcast(inst.select("institutionId", "institutionName")), "institutionId").select("artistId", "institutionName")
+    links = build_bridge(wh.read("Artists"), "artistId", "paintingSchool", inst, "institutionName", "institutionId", trim=True)
+    return links.join(inst.select("institutionId", "institutionName"), "institutionId").select("artistId", "institutionName")
 
 
 def origin_lookups(spark, sf_dir):
@@ -187,7 +188,7 @@ def approx_artists_per_institution(spark, sf_dir):
 
 def marts_refresh(spark, sf_dir):
     """Define all seven marts over all fact rows committed by now; one row per view with its size."""
-    return marts.mart_sizes(marts.define_marts(bulk_warehouse(spark, sf_dir).read("PaintData").select(*FACT_COLUMNS)))
+    return marts.mart_sizes(marts.refresh_marts(bulk_warehouse(spark, sf_dir)))
 
 
 def latest_paintings(spark, sf_dir):
@@ -222,7 +223,8 @@ def max_list_lengths(spark, sf_dir):
 
 
 def year_text_rejects(spark, sf_dir):
-    return reports.year_text_rejects(read_input(spark, sf_dir, "painter_rows"))
+    """What the build set aside: integer fields of the artist file without a whole number."""
+    return _table(spark, sf_dir, "RejectedYears").select("line_no", "field", "value")
 
 
 def duplicate_painting_lines(spark, sf_dir):
@@ -287,12 +289,19 @@ def _classified(spark, sf_dir):
     return landing.classify_lines(read_input(spark, sf_dir, "landing_lines"))
 
 
+def _landed(spark, sf_dir) -> tuple[DataFrame, DataFrame]:
+    folder = work_dir(spark, "landing", fingerprint(os.path.abspath(sf_dir)), uuid.uuid4().hex)
+    return landing.store_lines(_classified(spark, sf_dir), folder)
+
+
 def landing_csv_load(spark, sf_dir):
-    return landing.landing_records(_classified(spark, sf_dir))
+    """Store the landing records, with the rejected lines beside them; the records."""
+    return _landed(spark, sf_dir)[0]
 
 
 def landing_quarantine(spark, sf_dir):
-    return landing.landing_quarantine(_classified(spark, sf_dir))
+    """Store the landing records, with the rejected lines beside them; the rejected lines."""
+    return _landed(spark, sf_dir)[1]
 
 
 def landing_file_summary(spark, sf_dir):
@@ -325,7 +334,8 @@ def merge_new_artists(wh: Warehouse, records: DataFrame) -> DataFrame:
 
 def merge_landing_artists(spark, sf_dir):
     """Merge the landing records into a copy of the artist table; the records it added."""
-    wh = Warehouse(spark, work_dir(spark, "landing-merge", fingerprint(os.path.abspath(sf_dir))))
+    build = bulk_warehouse(spark, sf_dir).build_id()
+    wh = Warehouse(spark, work_dir(spark, "landing-merge", fingerprint(os.path.abspath(sf_dir)), build))
     if not wh.exists():
         wh.reset()
         wh.write("Artists", _table(spark, sf_dir, "Artists").drop("batch"), BULK)
@@ -411,12 +421,12 @@ def ingest_ignored_artist_arrivals(spark, sf_dir):
 
 def streaming_styles_per_institution(spark, sf_dir):
     """The styles-per-institution mart over bulk and streamed fact rows (committed batches only)."""
-    return marts.styles_per_institution(ingested_warehouse(spark, sf_dir).read("PaintData").select(*FACT_COLUMNS))
+    return marts.refresh_marts(ingested_warehouse(spark, sf_dir))[marts.VIEWS["styles_per_institution"]]
 
 
 def streaming_paintings_per_artist(spark, sf_dir):
     """The paintings-per-artist mart over bulk and streamed fact rows (committed batches only)."""
-    return marts.paintings_per_artist(ingested_warehouse(spark, sf_dir).read("PaintData").select(*FACT_COLUMNS))
+    return marts.refresh_marts(ingested_warehouse(spark, sf_dir))[marts.VIEWS["paintings_per_artist"]]
 
 
 def _tables(wh: Warehouse) -> dict[str, DataFrame]:
@@ -431,23 +441,34 @@ def warehouse_orphan_keys(spark, sf_dir):
     return reports.orphan_keys(_tables(ingested_warehouse(spark, sf_dir)))
 
 
+def rebuild_with_arrivals(spark, sf_dir):
+    """Fact rows of a build from the files and all arrivals together."""
+    return rebuilt_warehouse(spark, sf_dir).read("PaintData").select("seq", *FACT_COLUMNS)
+
+
 def ingest_rebuild_reconciliation(spark, sf_dir):
-    """Fact rows that differ between streamed ingest and a one-batch rebuild over the same inputs.
+    """Fact rows that only the maintained warehouse or only a full rebuild holds, and how often."""
+    return reports.fact_differences(
+        ingested_warehouse(spark, sf_dir).read("PaintData"), rebuilt_warehouse(spark, sf_dir).read("PaintData")
+    )
 
-    PaintingID depends on batching and is left out; every other column and the
-    arrival seq must agree, so a correct ingest returns no rows.
-    """
-    from easel.streaming.ingest import apply_arrivals
-
-    streamed = ingested_warehouse(spark, sf_dir)
-    root = work_dir(spark, "rebuilt", fingerprint(os.path.abspath(sf_dir)))
-    rebuilt = Warehouse(spark, root)
-    if not rebuilt.exists() or not rebuilt.has_committed("arrivals", 0):
-        rebuilt = _bulk(spark, sf_dir).wh.copy_to(root, batches=[BULK])
-        apply_arrivals(spark, rebuilt, read_input(spark, sf_dir, "arrivals"), 0)
-    cols = ["seq", *[c for c in FACT_COLUMNS if c != "PaintingID"]]
-    a = _fed(streamed, "PaintData").select(*cols)
-    b = _fed(rebuilt, "PaintData").select(*cols)
-    return a.exceptAll(b).withColumn("side", F.lit("ingest_only")).unionByName(
-        b.exceptAll(a).withColumn("side", F.lit("rebuild_only"))
-    ).select("side", *cols)
+
+def warehouse_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Build a warehouse from the six inputs as CSV files; its fact rows."""
+    wh = Warehouse(spark, work_dir(spark, "from-csv", uuid.uuid4().hex))
+    return build_warehouse(spark, read_csv_sources(spark, csv_dir), wh).read("PaintData").select(*FACT_COLUMNS)
+
+
+# ---- profiles -----------------------------------------------------------------------
+
+
+def style_profiles(spark, sf_dir):
+    return profiles.style_profiles(_facts(spark, sf_dir))
+
+
+def institution_focus(spark, sf_dir):
+    return profiles.institution_focus(_facts(spark, sf_dir))
+
+
+def unmatched_artist_suggestions(spark, sf_dir):
+    return profiles.artist_suggestions(unmatched_painting_artists(spark, sf_dir), _table(spark, sf_dir, "Artists"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from easel.functions.aggregates import concat_distinct_names
 from easel.functions.names import name_key, sort_names
 from easel.operators.relational import count_by, count_entities, differ, page, require
-from easel.operators.storage import define_view
+from easel.operators.storage import Warehouse, define_view
 
 # View names of the seven marts.
 VIEWS = {
@@ -107,6 +107,11 @@ def define_marts(facts: DataFrame) -> dict[str, DataFrame]:
     return {VIEWS[name]: define_view(build(facts), VIEWS[name]) for name, build in MART_BUILDERS.items()}
 
 
+def refresh_marts(wh: Warehouse) -> dict[str, DataFrame]:
+    """Define all seven marts anew over the fact rows committed by now."""
+    return define_marts(wh.read("PaintData").drop("seq", "batch"))
+
+
 def mart_sizes(views: dict[str, DataFrame]) -> DataFrame:
     """One row per mart view with its current row count."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("view_name"), "rows") for v, df in views.items()]

@@ -86,3 +86,27 @@ PAINT_DATA_PREVIEW_SQL = _with(
     "FROM paint_data) WHERE pos <= 20 ORDER BY pos"
 )
 LATEST_PAINTINGS_SQL = _with("SELECT * FROM paintings ORDER BY paintingId DESC LIMIT 5")
+
+
+def _commonest(kind: str) -> str:
+    return f"(SELECT v FROM traits t WHERE t.Style = s.Style AND kind = '{kind}' ORDER BY n DESC, k LIMIT 1)"
+
+
+YEAR = "nullif(try_cast(nullif(regexp_extract(Year, '[0-9]{4}'), '') AS INT), 0)"
+STYLE_PROFILES_SQL = _with(f"""
+, p AS (SELECT DISTINCT PaintingID, Style, Artist, Nationality, Movement, {YEAR} // 10 * 10 AS decade
+  FROM paint_data WHERE Style IS NOT NULL),
+traits AS (
+  SELECT Style, 'nationality' AS kind, {key("Nationality")} AS k, min(Nationality) AS v, count(*) AS n FROM p WHERE trim(Nationality) <> '' GROUP BY 1, 2, 3
+  UNION ALL SELECT Style, 'movement', {key("Movement")}, min(Movement), count(*) FROM p WHERE trim(Movement) <> '' GROUP BY 1, 2, 3
+  UNION ALL SELECT Style, 'decade', lpad(decade::VARCHAR, 4, '0'), decade::VARCHAR, count(*) FROM p WHERE decade IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT Style, paintings, artists, {_commonest("nationality")} AS nationality, {_commonest("movement")} AS movement,
+  {_commonest("decade")}::INT AS decade
+FROM (SELECT Style, count(*) AS paintings, count(DISTINCT Artist) AS artists FROM p GROUP BY 1) s""")
+INSTITUTION_FOCUS_SQL = _with(f"""
+, d AS (SELECT Institution, {YEAR} // 100 * 100 AS century, Style, PaintingID FROM paint_data
+  WHERE Institution IS NOT NULL AND Style IS NOT NULL AND {YEAR} IS NOT NULL),
+s AS (SELECT Institution, century, Style, count(DISTINCT PaintingID) AS n FROM d GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY Institution, century ORDER BY n DESC, {key("Style")}) = 1)
+SELECT Institution, century, (SELECT count(DISTINCT PaintingID) FROM d WHERE d.Institution = s.Institution AND d.century = s.century) AS paintings,
+  Style AS style, n AS style_paintings, lag(Style) OVER (PARTITION BY Institution ORDER BY century) AS previous_style FROM s""")

@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from easel.functions.names import name_key
-from easel.functions.text import first_year, list_length, whole_number_text
+from easel.functions.text import first_year, list_items, list_length
 from easel.operators.checks import duplicates, orphans
-from easel.operators.dimensions import build_bridge, list_rows, stop_filter
-from easel.plans.art import INSTITUTION_STOP, INSTITUTION_STOP_LIKE, SCHOOL_CAP, STYLE_CAP, STYLE_STOP
-from easel.sources.schemas import ARTIST_INT_FIELDS, ARCHIVE_FIELDS, GALLERY_FIELDS
+from easel.operators.dimensions import list_rows, stop_filter
+from easel.plans.art import FACT_COLUMNS, INSTITUTION_STOP, INSTITUTION_STOP_LIKE, SCHOOL_CAP, STYLE_CAP, STYLE_STOP
+from easel.sources.schemas import ARCHIVE_FIELDS, GALLERY_FIELDS
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -54,16 +54,18 @@ def artist_name_variants(painter_rows: DataFrame) -> DataFrame:
 
 
 def unmatched_painting_artists(gallery: DataFrame, archive: DataFrame, painter_rows: DataFrame) -> DataFrame:
-    """Painting artist names that no artist line has (by key), with their line counts."""
+    """Painting artist names that no artist line has (by key), with their line counts.
+
+    Lines are counted per name before the join, so a name with many paintings moves as one row.
+    """
     names = gallery.select("artistName").unionByName(archive.select(F.col("authorName").alias("artistName")))
-    names = names.where(F.col("artistName").isNotNull()).withColumn("_key", name_key("artistName"))
-    known = painter_rows.select(name_key("artistName").alias("_key")).where(F.col("_key").isNotNull())
-    return (
-        names.join(known.distinct(), "_key", "left_anti")
-        .groupBy("_key")
+    counted = (
+        names.where(F.col("artistName").isNotNull())
+        .groupBy(name_key("artistName").alias("_key"))
         .agg(F.min("artistName").alias("artistName"), F.count(F.lit(1)).alias("paintings"))
-        .drop("_key")
     )
+    known = painter_rows.where(F.col("artistName").isNotNull()).select(name_key("artistName").alias("_key")).distinct()
+    return counted.join(known, "_key", "left_anti").drop("_key")
 
 
 def max_list_lengths(gallery: DataFrame, archive: DataFrame, painter_rows: DataFrame) -> DataFrame:
@@ -82,18 +84,6 @@ def max_list_lengths(gallery: DataFrame, archive: DataFrame, painter_rows: DataF
     )
 
 
-def year_text_rejects(painter_rows: DataFrame) -> DataFrame:
-    """Integer fields whose text is neither blank nor a whole number (they load as NULL)."""
-    stacked = painter_rows.select(
-        "line_no",
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in ARTIST_INT_FIELDS])
-        ).alias("f"),
-    ).select("line_no", "f.field", "f.value")
-    accepted = F.col("value").isNull() | (F.trim("value") == "") | whole_number_text("value")
-    return stacked.where(~accepted)
-
-
 def duplicate_painting_lines(gallery: DataFrame, archive: DataFrame) -> DataFrame:
     """Painting lines repeated verbatim within a source (every field but line_no)."""
     def one(df: DataFrame, source: str, fields: list[str]) -> DataFrame:
@@ -163,21 +153,21 @@ def painting_first_years(paintings: DataFrame) -> DataFrame:
 
 def unlinked_style_items(paintings: DataFrame, styles: DataFrame) -> DataFrame:
     """Painting-style pairs that only trimming would link."""
-    trimmed = build_bridge(paintings, "paintingId", "style", styles, "styleName", "styleId", trim=True)
-    raw = build_bridge(paintings, "paintingId", "style", styles, "styleName", "styleId", trim=False)
-    missed = trimmed.join(raw, ["paintingId", "styleId"], "left_anti")
-    return missed.join(F.broadcast(styles.select("styleId", "styleName")), "styleId").select("paintingId", "styleName")
+    def keys(trim: bool) -> Column:
+        return F.transform(list_items("style", trim), lambda x: name_key(x))
+
+    missed = paintings.select("paintingId", F.explode(F.array_except(keys(True), keys(False))).alias("_key"))
+    return missed.join(styles.select(name_key("styleName").alias("_key"), "styleName"), "_key").select("paintingId", "styleName")
 
 
 def style_items_beyond_cap(paintings: DataFrame) -> DataFrame:
     """Style names that occur only after the third item of the lists, so no style row exists."""
     items = list_rows(paintings, "paintingId", "style", trim=True)
-    items = items.where(stop_filter(F.col("item"), STYLE_STOP)).withColumn("_key", name_key("item"))
-    head = items.where(F.col("pos") <= STYLE_CAP).select("_key").distinct()
-    tail = items.where(F.col("pos") > STYLE_CAP).join(head, "_key", "left_anti")
-    return tail.groupBy("_key").agg(
-        F.min("item").alias("item"), F.count_distinct("paintingId").alias("paintings")
-    ).drop("_key")
+    items = items.where(stop_filter(F.col("item"), STYLE_STOP))
+    names = items.groupBy(name_key("item").alias("_key")).agg(
+        F.min("item").alias("item"), F.count_distinct("paintingId").alias("paintings"), F.min("pos").alias("_first")
+    )
+    return names.where(F.col("_first") > STYLE_CAP).select("item", "paintings")
 
 
 def rejected_institution_items(artists: DataFrame) -> DataFrame:
@@ -208,7 +198,7 @@ def style_movement_name_clashes(movements: DataFrame, styles: DataFrame) -> Data
 def artists_without_paintings(artists: DataFrame, paintings: DataFrame) -> DataFrame:
     """Kept artists that no painting links to."""
     linked = paintings.where(F.col("artist_artistId").isNotNull()).select(F.col("artist_artistId").alias("artistId"))
-    return artists.join(linked, "artistId", "left_anti").select("artistId", "artistName")
+    return artists.join(linked.distinct(), "artistId", "left_anti").select("artistId", "artistName")
 
 
 def paintings_without_styles(paintings: DataFrame, links: DataFrame) -> DataFrame:
@@ -217,22 +207,40 @@ def paintings_without_styles(paintings: DataFrame, links: DataFrame) -> DataFram
 
 
 def fact_fanout_per_painting(paintings: DataFrame, artist_links: DataFrame, links: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per painting: its artist's institutions, its styles and its fact rows."""
-    inst = artist_links.groupBy(F.col("artistId").alias("artist_artistId")).agg(F.count(F.lit(1)).alias("institutions"))
-    sty = links.groupBy("paintingId").agg(F.count(F.lit(1)).alias("styles"))
-    rows = facts.groupBy(F.col("PaintingID").alias("paintingId")).agg(F.count(F.lit(1)).alias("fact_rows"))
-    out = (
-        paintings.select("paintingId", "artist_artistId")
-        .join(inst, "artist_artistId", "left")
-        .join(sty, "paintingId", "left")
-        .join(rows, "paintingId", "left")
-    )
-    return out.select(
-        "paintingId",
-        F.coalesce("institutions", F.lit(0)).alias("institutions"),
-        F.coalesce("styles", F.lit(0)).alias("styles"),
-        F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"),
+    """Per painting: its artist's institutions, its styles and its fact rows.
+
+    Paintings meet the artist links themselves, not counts of them, so that both
+    inputs of the join come straight from a shuffle and a prolific artist is
+    split at run time.  One aggregation then counts all three.
+    """
+    def ones(df: DataFrame, id_col: str, name: str, one: Column) -> DataFrame:
+        marks = {n: one if n == name else F.lit(0) for n in ("institutions", "styles", "fact_rows")}
+        return df.select(F.col(id_col).alias("paintingId"), *[c.cast("long").alias(n) for n, c in marks.items()])
+
+    schools = paintings.select("paintingId", F.col("artist_artistId").alias("artistId")).join(artist_links, "artistId", "left")
+    stacked = _union(
+        [
+            ones(schools, "paintingId", "institutions", F.col("institutionId").isNotNull()),
+            ones(links, "paintingId", "styles", F.lit(1)),
+            ones(facts, "PaintingID", "fact_rows", F.lit(1)),
+        ]
     )
+    return stacked.groupBy("paintingId").agg(*[F.sum(c).alias(c) for c in ("institutions", "styles", "fact_rows")])
+
+
+def fact_differences(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Fact rows that one side holds more often than the other: `side`, the row, and how many more.
+
+    Painting ids of arrivals depend on how the feed was cut, so `seq` identifies
+    those paintings instead.
+    """
+    def rows(facts: DataFrame, sign: int) -> DataFrame:
+        bulk_id = F.when(F.col("seq").isNull(), F.col("PaintingID"))
+        return facts.select(*[c for c in FACT_COLUMNS if c != "PaintingID"], "seq", bulk_id.alias("PaintingID"), F.lit(sign).alias("_n"))
+
+    balance = rows(kept, 1).unionByName(rows(rebuilt, -1)).groupBy("seq", *FACT_COLUMNS).agg(F.sum("_n").alias("_n"))
+    side = F.when(F.col("_n") > 0, "ingest_only").otherwise("rebuild_only")
+    return balance.where(F.col("_n") != 0).select(side.alias("side"), "seq", *FACT_COLUMNS, F.abs("_n").alias("rows"))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -244,7 +252,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_keys(t: dict[str, DataFrame]) -> DataFrame:
     """Names stored twice by key (NULL as one key) and link pairs stored twice."""
-    def pair(df: DataFrame, a: str, b: str) -> F.Column:
+    def pair(df: DataFrame, a: str, b: str) -> Column:
         return F.concat_ws(",", F.col(a).cast("string"), F.col(b).cast("string"))
 
     return _union(

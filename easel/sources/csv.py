@@ -6,43 +6,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from easel.functions.text import whole_number
+# Positions within a task occupy the lower bits of Spark's increasing ids.
+ROW_BITS = 33
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    escape: str = '"',
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read delimited files with a declared schema; empty fields stay ''.
+def read_csv(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
+    """Text columns `fields`, bound by position whatever the header says, and `line_no`.
 
-    Spark's reader turns an empty field into NULL; text columns are restored to
-    '' so that blank and missing stay distinct.  `multi_line` allows quoted
-    line breaks but makes each file a single split.
+    `path` is one file or a folder of them, each with a header.  Fields may be
+    quoted and may then hold commas, doubled quotes and line breaks; an empty
+    field reads as ''.  `line_no` rises in the order of the files' names and of
+    the records within a file.  A file is parsed by one task, so large inputs
+    come as many files.
     """
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", escape)
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
+    raw = (
+        spark.read.schema(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+        .options(header=True, multiLine=True, lineSep="\n", quote='"', escape='"')
         .csv(path)
     )
-    return df.select(
-        *[
-            F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in schema.fields
-        ]
-    )
 
+    def one_slash(path: Column) -> Column:  # file:/x and file:///x name the same file
+        return F.regexp_replace(path, "^([^/:]+):/+", "$1:/")
 
-def blank_to_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Type integer text columns: blank or malformed text becomes NULL, 0 stays 0."""
-    return df.withColumns({c: whole_number(c) for c in cols})
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    rows = raw.select(
+        *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in fields],
+        one_slash(F.col("_metadata.file_path")).alias("_file"),
+        row.alias("_row"),
+    )
+    # One short row per file, from the listing that the reader already holds.
+    files = spark.createDataFrame(list(enumerate(sorted(raw.inputFiles()))), "_rank long, _path string")
+    files = files.select("_rank", one_slash(F.col("_path")).alias("_file"))
+    numbered = rows.join(F.broadcast(files), "_file", "left")
+    rank = F.coalesce("_rank", F.raise_error(F.concat(F.lit("not in the file listing: "), "_file")).cast("long"))
+    return numbered.select((F.shiftleft(rank, ROW_BITS) + F.col("_row")).alias("line_no"), *fields)
 
 
 def parse_fields(line: Column | str) -> Column:

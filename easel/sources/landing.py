@@ -42,6 +42,16 @@ def landing_quarantine(classified: DataFrame) -> DataFrame:
     )
 
 
+def store_lines(classified: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the records and, beside them, the quarantined lines under `folder`; both read back."""
+    stored = []
+    for name, rows in [("records", landing_records(classified)), ("quarantine", landing_quarantine(classified))]:
+        path = f"{folder}/{name}"
+        rows.write.parquet(path)
+        stored.append(rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return stored[0], stored[1]
+
+
 def landing_summary(classified: DataFrame) -> DataFrame:
     """Per file: all lines, loaded records, blank lines and rejected lines."""
     def n(kind: str):

@@ -28,6 +28,6 @@ def read_lookup(
 
     Columns are renamed to `key` and `value` whatever the stored header says.
     """
-    raw = read_input(spark, root, name)
+    raw = spark.read.parquet(input_path(root, name))
     first, second = raw.columns[:2]
     return raw.select(F.trim(F.col(first)).alias(key), F.trim(F.col(second)).alias(value))

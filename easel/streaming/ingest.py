@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from easel.functions.names import name_key
 from easel.functions.text import first_year, list_items, whole_number
 from easel.operators.identity import assign_ids, assign_positions, keep_first
-from easel.operators.storage import BULK, Warehouse, broadcast_if_small
+from easel.operators.storage import Warehouse
 from easel.plans.art import _drop_dir, fact_rows
 from easel.session import fingerprint
 from easel.sources.schemas import ARRIVALS
@@ -54,10 +55,10 @@ def null_safe_key(c: Column | str) -> Column:
 def _semi_by(stored: DataFrame, stored_key: Column, wanted: DataFrame, key: str) -> DataFrame:
     """Stored rows whose key occurs in the (small, per-batch) `wanted` keys.
 
-    The batch side is broadcast, so the large stored table is scanned but
-    never shuffled.
+    Spark broadcasts the batch side while it is small, so that the large stored
+    table is scanned but not shuffled.
     """
-    keys = broadcast_if_small(wanted.select(key))  # a semi join needs no distinct build side
+    keys = wanted.select(key)  # a semi join needs no distinct build side
     return stored.withColumn(key, stored_key).join(keys, key, "left_semi")
 
 
@@ -91,7 +92,7 @@ def apply_arrivals(spark: SparkSession, wh: Warehouse, batch: DataFrame, source:
     try:
         # 1. Each seq once: drop copies in the batch and seqs applied by earlier batches.
         arr = batch.dropDuplicates(["seq"])
-        seen = stored("Applied").join(broadcast_if_small(stage("seqs", arr.select("seq"))), "seq", "left_semi")
+        seen = stored("Applied").join(stage("seqs", arr.select("seq")), "seq", "left_semi")
         arr = stage("arrivals", arr.join(seen.select("seq"), "seq", "left_anti").withColumn("_nk", null_safe_key("artistName")))
 
         # 2. Artists: the earliest arrival of every unknown name key creates one.
@@ -189,7 +190,7 @@ def apply_arrivals(spark: SparkSession, wh: Warehouse, batch: DataFrame, source:
         # 7. Fact rows of the new paintings from the state after this batch.
         artist_ids = paintings.where(F.col("artist_artistId").isNotNull()).select(F.col("artist_artistId").alias("artistId"))
         links_of_artists = (
-            stored("ArtistInstitutions").join(broadcast_if_small(stage("artist_ids", artist_ids.distinct())), "artistId", "left_semi")
+            stored("ArtistInstitutions").join(stage("artist_ids", artist_ids.distinct()), "artistId", "left_semi")
             .select("artistId", "institutionId")
             .unionByName(new_artist_links)
         )
@@ -198,8 +199,8 @@ def apply_arrivals(spark: SparkSession, wh: Warehouse, batch: DataFrame, source:
         )
         staged = paintings.join(per_artist, "artist_artistId", "left")
         # Only the stored dimension rows this batch refers to (stored tables are scanned, not shuffled).
-        used_mv = broadcast_if_small(stage("movement_ids", paintings.select("movementId").where(F.col("movementId").isNotNull()).distinct()))
-        used_inst = broadcast_if_small(stage("institution_ids", links_of_artists.select("institutionId").distinct()))
+        used_mv = stage("movement_ids", paintings.select("movementId").where(F.col("movementId").isNotNull()).distinct())
+        used_inst = stage("institution_ids", links_of_artists.select("institutionId").distinct())
         movements = (
             stored("Movements").join(used_mv, "movementId", "left_semi")
             .select("movementId", "movementName", "periodStart", "majorLocation")
@@ -214,7 +215,6 @@ def apply_arrivals(spark: SparkSession, wh: Warehouse, batch: DataFrame, source:
         )
         styles = style_rows.select("styleId", "styleName", "firstDate", "majorLocation")
         facts = fact_rows(staged, new_links, movements, styles, institutions)
-        facts = facts.join(paintings.select(F.col("paintingId").alias("PaintingID"), "seq"), "PaintingID")
 
         # 8. Write this batch's partitions (independent writes, run as concurrent jobs), then commit.
         applied = arr.join(created.select("seq", F.lit(True).alias("created")), "seq", "left").select(
@@ -240,19 +240,28 @@ def start_ingest(
     checkpoint: str | None = None,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    on_commit: Callable[[Warehouse], object] | None = None,
 ) -> StreamingQuery:
     """Stream the arrivals feed (Parquet files under `arrivals_path`) into the warehouse.
 
     Progress is checkpointed per bulk build, so a stop and restart applies
     every file exactly once; each micro-batch is one warehouse batch.
+    `on_commit` is called after every committed batch, for instance to refresh
+    the marts; after a crash it may be called again for the same batch.
     """
     location = checkpoint or os.path.join(wh.root, "_checkpoints", wh.build_id() or "none", "ingest")
     writer_name = f"{WRITER}-{fingerprint(location)}"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_arrivals(spark, wh, batch, int(batch_id), writer_name)
+        if on_commit:
+            on_commit(wh)
+
     feed = spark.readStream.schema(ARRIVALS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(arrivals_path)
     writer = (
         feed.writeStream.queryName(f"ingest_{uuid.uuid4().hex[:8]}")
         .option("checkpointLocation", location)
-        .foreachBatch(lambda df, batch_id: apply_arrivals(spark, wh, df, int(batch_id), writer_name))
+        .foreachBatch(apply)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -151,14 +151,6 @@ def test_append_rows_pads_missing_columns(spark):
     assert (row["styleId"], row["styleName"], row["firstDate"], row["batch"]) == (1, "Made-up Style", None, 0)
 
 
-def test_text_positions_follow_binary_order(spark):
-    names = ["b", "a", "ab", "abcdefghij", "abcdefghik", "Z", "é", "", "zz", "abcdefg"] + [f"made-up {i:04d}" for i in range(300)]
-    df = spark.createDataFrame([(n,) for n in names], "k string")
-    want = {k: i + 1 for i, k in enumerate(sorted(names, key=lambda s: s.encode("utf-8")))}
-    got = assign_positions(df, "k", "pos", buckets=9).collect()
-    assert {r["k"]: r["pos"] for r in got} == want
-
-
 def test_line_breaks_are_not_whitespace(spark):
     # Java's $ also matches before a final line break; the rules must not.
     df = _one_col(spark, ["0\r", "1890\n", "1890.0\r"])

@@ -16,11 +16,11 @@ from oracle import assert_same, duck
 # job name -> (reference SQL, ordered, columns whose values are open ids)
 CASES = {
     "bulk_build_paint_data": (art_sql.PAINT_DATA_SQL, False, ()),
-    "artists_table": (art_sql.ARTISTS_TABLE_SQL, False, ()),
+    "artists_table": (art_sql.ARTISTS_TABLE_SQL, False, ("movementId",)),
     "paintings_table": (art_sql.PAINTINGS_TABLE_SQL, False, ()),
-    "movements_dim": (art_sql.MOVEMENTS_DIM_SQL, False, ()),
-    "styles_dim": (art_sql.STYLES_DIM_SQL, False, ()),
-    "institutions_dim": (art_sql.INSTITUTIONS_DIM_SQL, False, ()),
+    "movements_dim": (art_sql.MOVEMENTS_DIM_SQL, False, ("movementId",)),
+    "styles_dim": (art_sql.STYLES_DIM_SQL, False, ("styleId",)),
+    "institutions_dim": (art_sql.INSTITUTIONS_DIM_SQL, False, ("institutionId",)),
     "painting_styles_bridge": (art_sql.PAINTING_STYLES_BRIDGE_SQL, False, ()),
     "artist_institutions_bridge": (art_sql.ARTIST_INSTITUTIONS_BRIDGE_SQL, False, ()),
     "warehouse_row_counts": (art_sql.WAREHOUSE_ROW_COUNTS_SQL, False, ()),
@@ -35,6 +35,8 @@ CASES = {
     "styles_per_institution_page": (marts_sql.STYLES_PER_INSTITUTION_PAGE_SQL, True, ()),
     "multi_style_paintings": (marts_sql.MULTI_STYLE_PAINTINGS_SQL, False, ()),
     "paint_data_preview": (marts_sql.PAINT_DATA_PREVIEW_SQL, True, ()),
+    "style_profiles": (marts_sql.STYLE_PROFILES_SQL, False, ()),
+    "institution_focus": (marts_sql.INSTITUTION_FOCUS_SQL, False, ()),
     "latest_paintings": (marts_sql.LATEST_PAINTINGS_SQL, False, ()),
     "duplicate_artist_names": (reports_sql.DUPLICATE_ARTIST_NAMES_SQL, False, ()),
     "artist_name_variants": (reports_sql.ARTIST_NAME_VARIANTS_SQL, False, ()),
