@@ -57,6 +57,7 @@ def unmatched_painting_artists(gallery: DataFrame, archive: DataFrame, painter_r
     """Painting artist names that no artist line has (by key), with their line counts.
 
     Lines are counted per name before the join, so a name with many paintings moves as one row.
+    The optimiser would move an anti join below the count, so a marked left join does its work.
     """
     names = gallery.select("artistName").unionByName(archive.select(F.col("authorName").alias("artistName")))
     counted = (
@@ -64,8 +65,9 @@ def unmatched_painting_artists(gallery: DataFrame, archive: DataFrame, painter_r
         .groupBy(name_key("artistName").alias("_key"))
         .agg(F.min("artistName").alias("artistName"), F.count(F.lit(1)).alias("paintings"))
     )
-    known = painter_rows.where(F.col("artistName").isNotNull()).select(name_key("artistName").alias("_key")).distinct()
-    return counted.join(known, "_key", "left_anti").drop("_key")
+    lines = painter_rows.where(F.col("artistName").isNotNull())
+    known = lines.groupBy(name_key("artistName").alias("_key")).agg(F.count(F.lit(1)).alias("_lines"))
+    return counted.join(known, "_key", "left").where(F.col("_lines").isNull()).select("artistName", "paintings")
 
 
 def max_list_lengths(gallery: DataFrame, archive: DataFrame, painter_rows: DataFrame) -> DataFrame:

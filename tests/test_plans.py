@@ -43,17 +43,18 @@ def test_counts_combine_before_the_shuffle(spark, small_dir):
 
 def test_painting_names_are_counted_before_they_meet_the_artists(spark, small_dir):
     text = plan(jobs.unmatched_painting_artists(spark, small_dir))
-    join = text.index("LeftAnti")
-    assert "partial_count" in text[join:] and "partial_count" not in text[:join]
+    join = text.index("LeftOuter")  # the plan lists inputs after the join that reads them
+    assert text[join:].count("partial_count") == 2 and "partial_count" not in text[:join]
 
 
-def test_ingest_lookups_scan_but_never_shuffle_stored_tables(spark, small_dir):
+def test_ingest_lookups_scan_but_never_shuffle_stored_tables(spark, small_dir, tmp_path):
     from easel.functions.names import name_key
     from easel.plans.builds import bulk_warehouse
     from easel.streaming.ingest import _semi_by
 
     wh = bulk_warehouse(spark, small_dir)
-    batch_keys = spark.range(1).select(F.lit("made-up name").alias("_key"))
+    spark.createDataFrame([("made-up name",)], "_key string").write.parquet(str(tmp_path / "keys"))
+    batch_keys = spark.read.parquet(str(tmp_path / "keys"))
     text = plan(_semi_by(wh.read("Artists"), name_key("artistName"), batch_keys, "_key"))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
     assert "Exchange hashpartitioning" not in text
