@@ -12,7 +12,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from easel.functions.names import name_key
 from easel.functions.text import whole_number
 from easel.operators.dimensions import build_bridge
 from easel.operators.identity import assign_ids, keep_first

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from easel.plans import jobs, marts
 from easel.plans.art import kept_artists, read_sources
