@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 BLOCK = 512
 
 
-def in_blocks(places: DataFrame) -> DataFrame:
+def in_blocks(places: DataFrame, size: int = BLOCK) -> DataFrame:
     """places (id, bucket, members, ...) with block, other and unit.
 
-    members is the size of the bucket. Every two blocks of a bucket meet in one
+    members is the size of the bucket, size that of a block. Every two blocks of a bucket meet in one
     unit, and each block meets itself, so a row recurs once per block.
     """
-    dealt = places.withColumn("blocks", F.ceil(F.col("members") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    dealt = places.withColumn("blocks", F.ceil(F.col("members") / size)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
     return dealt.withColumn("unit", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from easel.llm.tables import saved
+from easel.llm.tables import discard, saved
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -28,8 +28,10 @@ def connected(links: DataFrame) -> DataFrame:
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         # An id's links to itself end here; those to its least neighbour were among the others.
         large = saved(large.where("a != b").distinct(), "large")
+        discard(edges, least)
         least = saved(large.groupBy("a").agg(F.min("b").alias("least")), "least")
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b")))
         edges = saved(small.where("a != b").distinct(), "links")
+        discard(large, least)
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from easel.llm.blocks import in_blocks, meet, runs
 from easel.llm.components import connected
 from easel.llm.shingles import mix, shingle_sets
-from easel.llm.tables import grows, read_table, saved
+from easel.llm.tables import discard, grows, read_table, saved
 
 # Two sets are linked from this share of common shingles on, in percent of all.
 LEAST_PERCENT = 75
@@ -22,6 +22,9 @@ PARTS = 48
 SEVERAL = 12
 # Bins of a set's sketch: each keeps a byte of its least shingle.
 BINS = 512
+# Sets of a block of a large bucket, which travel once for every block there, and pairs compared at once.
+BLOCK = 2048
+PAIRS = 500_000
 U = np.uint64
 
 
@@ -122,6 +125,13 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(nodes[r]), pa.array(signs[r, p]), pa.array(p.astype(np.int32))], ["id", "bucket", "part"])
 
 
+def _nearest(ids: np.ndarray, a: np.ndarray, b: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each a the b that it agrees with most often, by the smallest id among equals."""
+    order = np.lexsort((ids[b], -times, a))
+    order = order[np.flatnonzero(np.diff(a[order], prepend=-1))]
+    return a[order], b[order], times[order]
+
+
 def _similar(least_percent: int, nearest: bool):
     """Pairs (a, b) of a bucket that lie in different components and agree on enough parts to be linked.
 
@@ -133,35 +143,37 @@ def _similar(least_percent: int, nearest: bool):
             if unit.num_rows < 2:
                 continue
             ids, size, component, block = (unit.column(c).to_numpy() for c in ("id", "n_shingles", "component", "block"))
+            other = unit.column("other").to_numpy()
             signs = np.frombuffer(b"".join(unit.column("signatures").to_pylist()), np.int64).reshape(-1, PARTS)
             # The level of the bucket is a set's own or the next.
             step, part = np.divmod(unit.column("part").to_numpy(), PARTS)
             sketch = np.frombuffer(b"".join(unit.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
-            a, b = np.nonzero(np.triu(component[:, None] != component[None, :], 1))
-            near = 100 * np.minimum(size[a], size[b]) >= least_percent * np.maximum(size[a], size[b])
-            # Sets of one band also meet on the next level, where they need not be compared again.
-            near &= ((step[a] == 0) | (step[b] == 0)) & meet(block, unit.column("other").to_numpy(), a, b)
-            a, b = a[near], b[near]
-            times, first = np.zeros(len(a), np.int32), np.zeros(len(a), np.int32)
-            for at in range(0, len(a), 50_000):
-                x, y = a[at : at + 50_000], b[at : at + 50_000]
-                same = (signs[x] == signs[y]) & (signs[x] != 0)
-                times[at : at + 50_000], first[at : at + 50_000] = same.sum(axis=1), same.argmax(axis=1)
-            enough = times >= np.where(np.minimum(size[a], size[b]) >= SEVERAL, 3, 1)
-            a, b, times, first = a[enough], b[enough], times[enough], first[enough]
-            enough = np.ones(len(a), bool)
-            for at in range(0, len(a), 20_000):
-                x, y = a[at : at + 20_000], b[at : at + 20_000]
-                enough[at : at + 20_000] = may_be_linked(sketch[x], sketch[y], size[x] + size[y], least_percent)
-            if nearest:
-                a, b, times = np.r_[a[enough], b[enough]], np.r_[b[enough], a[enough]], np.tile(times[enough], 2)
-                order = np.lexsort((ids[b], -times, a))
-                order = order[np.flatnonzero(np.diff(a[order], prepend=-1))]
-                a, b, times = a[order], b[order], times[order]
-            else:
+            rows, found = np.arange(len(ids)), []
+            for top in range(0, len(ids), max(1, PAIRS // len(ids))):
+                own = rows[top : top + max(1, PAIRS // len(ids)), None]
+                a, b = np.nonzero((component[own] != component) & (own < rows))
+                a += top
+                near = 100 * np.minimum(size[a], size[b]) >= least_percent * np.maximum(size[a], size[b])
+                # Sets of one band also meet on the next level, where they need not be compared again.
+                near &= ((step[a] == 0) | (step[b] == 0)) & meet(block, other, a, b)
+                a, b = a[near], b[near]
+                times, first = np.zeros(len(a), np.int32), np.zeros(len(a), np.int32)
+                for at in range(0, len(a), 50_000):
+                    x, y = a[at : at + 50_000], b[at : at + 50_000]
+                    same = (signs[x] == signs[y]) & (signs[x] != 0)
+                    times[at : at + 50_000], first[at : at + 50_000] = same.sum(axis=1), same.argmax(axis=1)
                 # Of all buckets where a pair meets, the first reports it.
-                enough &= first == part[a]
+                enough = (times >= np.where(np.minimum(size[a], size[b]) >= SEVERAL, 3, 1)) & (first == part[a])
+                a, b, times = a[enough], b[enough], times[enough]
+                enough = np.ones(len(a), bool)
+                for at in range(0, len(a), 20_000):
+                    x, y = a[at : at + 20_000], b[at : at + 20_000]
+                    enough[at : at + 20_000] = may_be_linked(sketch[x], sketch[y], size[x] + size[y], least_percent)
                 a, b, times = a[enough], b[enough], times[enough]
+                found.append(_nearest(ids, np.r_[a, b], np.r_[b, a], np.tile(times, 2)) if nearest else (a, b, times))
+            a, b, times = (np.concatenate(x) for x in zip(*found, strict=True))
+            if nearest:
+                a, b, times = _nearest(ids, a, b, times)
             yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(times)], ["a", "b", "times"])
 
     return compare
@@ -179,10 +191,13 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, least_perc
     """Those of pairs (a, b) whose shingle sets overlap enough, by counting the shingles."""
     needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct().join(nodes.select("id", "doc_id", "version"), "id")
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(grows(needed), ["doc_id", "version"])
-    sets = saved(texts.select("id", "text").mapInArrow(_hashed, "id long, shingles array<long>"), "shingle-sets").dropDuplicates(["id"])
+    stored = saved(texts.select("id", "text").mapInArrow(_hashed, "id long, shingles array<long>"), "shingle-sets")
+    sets = stored.dropDuplicates(["id"])
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     counted = both.select("a", "b", (F.size("x") + F.size("y")).alias("sum"), F.size(F.array_intersect("x", "y")).alias("common"))
-    return counted.where(100 * F.col("common") >= least_percent * (F.col("sum") - F.col("common"))).select("a", "b")
+    linked = saved(counted.where(100 * F.col("common") >= least_percent * (F.col("sum") - F.col("common"))).select("a", "b"), "linked-pairs")
+    discard(stored)
+    return linked
 
 
 def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
@@ -200,6 +215,9 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
     # Documents with equal sets are one node, named by a hash of the set.
     one = F.min(F.struct("doc_id", "version", "n_shingles", "signatures", "sketch")).alias("x")
     nodes = saved(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("id").agg(one).select("id", "x.*"), "nodes")
+    # Rows without an id or without words have no class.
+    known = saved(signed.select("doc_id", "n_shingles", F.when(F.expr("n_shingles > 0 AND doc_id IS NOT NULL"), F.col("id")).alias("id")), "documents")
+    discard(signed)
     places = nodes.select("id", "signatures").mapInArrow(_spread, "id long, bucket long, part int")
     buckets = saved(places.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("members")).where("members > 1"), "buckets")
     members = saved(places.join(buckets, "bucket"), "members")
@@ -209,7 +227,7 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
     best = met.groupBy("id").agg(F.max(F.struct("times", "pivot")).alias("x")).join(nodes.select("id", "n_shingles"), "id")
     surely_several = F.col("n_shingles") >= 2 * SEVERAL
     stars = best.where(~surely_several | (F.col("x.times") >= 3)).select(F.col("id").alias("a"), F.col("x.pivot").alias("b"))
-    links = saved(linked_pairs(saved(stars, "stars"), docs, nodes, least_percent), "star-links")
+    links = linked_pairs(saved(stars, "stars"), docs, nodes, least_percent)
 
     own = F.coalesce("component", "id").alias("component")
 
@@ -218,18 +236,20 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
         placed = saved(members.join(connected(links), "id", "left").select("id", "bucket", "part", own), "placed")
         mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
         mixed = saved(mixed.where("low < high").select("bucket", "members"), "mixed-buckets")
-        dealt = in_blocks(placed.join(mixed, "bucket")).select("id", "part", "component", "block", "other", "unit")
+        dealt = in_blocks(placed.join(mixed, "bucket"), BLOCK).select("id", "part", "component", "block", "other", "unit")
         # Only the signatures on the bucket's level travel.
         level = F.expr(f"substring(signatures, 1 + {8 * PARTS} * (part div {PARTS}), {8 * PARTS})").alias("signatures")
         units = dealt.join(nodes.select("id", "n_shingles", "signatures", "sketch"), "id").select(*dealt.columns, "n_shingles", "sketch", level)
         units = units.repartition("unit").sortWithinPartitions("unit")
-        return saved(units.mapInArrow(_similar(least_percent, nearest), "a long, b long, times int"), "pairs-across")
+        pairs = saved(units.mapInArrow(_similar(least_percent, nearest), "a long, b long, times int"), "pairs-across")
+        discard(placed, mixed)
+        return pairs
 
     # That joins many. Next each set is compared with the most similar one of another component, which
     # joins large groups around their origin, and at last with all that are left: few, as groups are joined.
     closest = across(links, nearest=True).groupBy("a").agg(F.max(F.struct("times", "b")).alias("x"))
     closest = saved(closest.select(F.least("a", "x.b").alias("a"), F.greatest("a", "x.b").alias("b")).distinct(), "closest")
-    links = saved(links.unionByName(linked_pairs(closest, docs, nodes, least_percent)), "closest-links")
+    links = links.unionByName(linked_pairs(closest, docs, nodes, least_percent))
     rest = across(links, nearest=False).select("a", "b")
     links = links.unionByName(linked_pairs(rest, docs, nodes, least_percent))
 
@@ -238,8 +258,6 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
     classes = saved(classes, "classes")
     first = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = saved(classes.join(first, "component").select("id", "component_id"), "document-classes")
-    # Rows without an id or without words have no class.
-    known = signed.withColumn("id", F.when(F.expr("n_shingles > 0 AND doc_id IS NOT NULL"), F.col("id")))
     return known.join(classes, "id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
