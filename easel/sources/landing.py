@@ -8,7 +8,7 @@ quarantine with its field count and raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from easel.sources.csv import parse_fields
@@ -65,15 +65,17 @@ def landing_summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def file_lines(files: DataFrame, base: str) -> DataFrame:
-    """Split whole files (path, value) into (file_name, line_no, line).
+def file_lines(lines: DataFrame, base: str) -> DataFrame:
+    """Number lines by file: (path, start, at, line) becomes (file_name, line_no, line).
 
-    `file_name` is the path relative to `base`; a final line break ends the
-    last line rather than starting an empty one.
+    `start` is where the part of the file that a task has read begins, and `at`
+    counts on from line to line within a part.  `file_name` is the path
+    relative to `base`.
     """
+    parts = lines.groupBy("path", "start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
     prefix = base.rstrip("/") + "/"
     name = F.when(F.col("path").startswith(prefix), F.substring("path", len(prefix) + 1, 1 << 30)).otherwise(F.col("path"))
-    body = F.regexp_replace("value", "\n\\z", "")
-    return files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
-    )
+    line_no = F.col("before") + F.col("at") - F.col("first") + 1
+    return lines.join(parts, ["path", "start"]).select(name.alias("file_name"), line_no.alias("line_no"), "line")

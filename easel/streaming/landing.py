@@ -1,8 +1,8 @@
 """Stream artist CSV files from a landing folder into records and a quarantine.
 
-Each micro-batch takes whole new files (checkpointed, so every file is read
-once across stops and restarts), splits them into numbered lines and parses
-them with the same rules as the batch load.  Records and rejected lines are
+Each micro-batch takes new files (checkpointed, so every file is read once
+across stops and restarts), stores their lines, numbers them and parses them
+with the same rules as the batch load.  Lines, records and rejected lines are
 written side by side, partitioned by batch; a replayed batch replaces its
 own partitions, so nothing is loaded twice.
 """
@@ -29,9 +29,13 @@ def _write(df: DataFrame, path: str, b: int) -> None:
     )
 
 
-def load_files(spark: SparkSession, files: DataFrame, out_root: str, base: str, b: int) -> None:
-    """Parse one batch of whole files (path, value) into `records` and `quarantine` under `out_root`."""
-    classified = classify_lines(file_lines(files, base))
+def load_lines(spark: SparkSession, lines: DataFrame, out_root: str, base: str, b: int) -> None:
+    """Parse one batch of lines (path, start, line) into `records` and `quarantine` under `out_root`."""
+    # Ids count on within a task, but differ from run to run: they are stored before they are used.
+    stored = os.path.join(out_root, "lines")
+    _write(lines.withColumn("at", F.monotonically_increasing_id()), stored, b)
+    lines = spark.read.parquet(stored).where(F.col("batch") == b).drop("batch")
+    classified = classify_lines(file_lines(lines, base))
     _write(landing_records(classified), os.path.join(out_root, "records"), b)
     _write(landing_quarantine(classified), os.path.join(out_root, "quarantine"), b)
 
@@ -46,22 +50,21 @@ def start_landing_stream(
 ) -> StreamingQuery:
     """Watch `folder` (recursively) for new files and load each one once.
 
-    A file is read whole, so one landing file must fit in a task; files are
-    many and independent, which is what spreads the work.
+    Large files are read in parts by several tasks.
     """
-    files = (
+    lines = (
         spark.readStream.format("text")
-        .option("wholetext", True)
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(folder)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
+        .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("line"))
     )
     base = folder if "://" in folder or folder.startswith("file:") else "file:" + os.path.abspath(folder)
     writer = (
-        files.writeStream.queryName(f"landing_{uuid.uuid4().hex[:8]}")
+        lines.writeStream.queryName(f"landing_{uuid.uuid4().hex[:8]}")
         .option("checkpointLocation", checkpoint or os.path.join(out_root, "_checkpoint"))
-        .foreachBatch(lambda df, batch_id: load_files(spark, df, out_root, base, int(batch_id)))
+        .foreachBatch(lambda df, batch_id: load_lines(spark, df, out_root, base, int(batch_id)))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -61,3 +61,20 @@ def test_stream_equals_batch_load_across_restart(spark):
     rejected = sorted((r["file_name"], r["line_no"], r["fields"]) for r in quarantined_lines(spark, out).collect())
     assert rejected == [("drop-2.csv", 3, 3), ("drop-3.csv", 2, 32)]
     assert landing_quarantine(classified).count() == 2
+
+
+def test_lines_of_a_file_read_in_parts_keep_their_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="easel-landing-")
+    out = tempfile.mkdtemp(prefix="easel-landing-out-")
+    names = [f"Person {i}" for i in range(2000)]
+    with open(os.path.join(folder, "long.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join([HEADER, *map(record, names)]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        _run(spark, folder, out, tempfile.mkdtemp(prefix="easel-landing-ckpt-"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert spark.read.parquet(os.path.join(out, "lines")).select("start").distinct().count() > 1
+    got = loaded_records(spark, out).select("line_no", "artistName").collect()
+    assert sorted(map(tuple, got)) == [(i + 2, name) for i, name in enumerate(names)]
