@@ -102,14 +102,33 @@ def few_rejected(rejected: Column, good: Column, most: float, doubt: float) -> C
     return F.when(rejected >= good * most, False).when(rejected == 0, F.exp(none) <= doubt).otherwise(chance <= doubt)
 
 
+def large_languages(good: dict[str, int], most_rejected: float, doubt: float) -> list[str]:
+    """The languages with enough good labels for cutoffs of their own, the largest first.
+
+    good: good labels by language. All other languages, also those without a
+    label, form one more stratum. Where that has too few labels itself, the
+    smallest of the large languages joins it. Only numbers of labels decide, so
+    the tests that follow stay exact.
+    """
+    order = sorted(good, key=lambda lang: (-good[lang], lang))
+    for own in range(len(order) - 1, 0, -1):
+        # With fewer labels not even a cutoff that rejects none of them is safe.
+        least = math.log(doubt / (len(RULES) * (own + 1))) / math.log1p(-most_rejected)
+        if min(good[order[own - 1]], sum(good[lang] for lang in order[own:])) >= least:
+            return order[:own]
+    return []
+
+
 def cutoffs(measured: DataFrame, labels: DataFrame, most_rejected: float = 0.01, doubt: float = 0.05) -> DataFrame:
-    """(lang, rule, cutoff): the strictest safe cutoff of each rule in each language.
+    """(lang, rule, cutoff): the strictest safe cutoff of each rule for each language in measured.
 
     labels holds doc_id and quality (1: good); rows with a null in either are not
-    used. The doubt is shared out over all rules and languages. Within a rule the
-    cutoffs are tested from the loosest on, and the first that fails ends the
-    rule, so they need no further correction. A rule without a safe cutoff, as in
-    a language with few labels, has no row.
+    used. The strata are each of the `large_languages` alone, and all other
+    languages together: these share cutoffs, which spare the good documents of
+    the stratum as a whole. The doubt is shared out over all rules and strata.
+    Within a rule the cutoffs are tested from the loosest on, and the first that
+    fails ends the rule, so they need no further correction. A rule without a
+    safe cutoff, as where all languages together have few labels, has no row.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     shares = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.expr(share).alias("share")) for rule, share in RULES.items()]))
@@ -120,17 +139,24 @@ def cutoffs(measured: DataFrame, labels: DataFrame, most_rejected: float = 0.01,
         .groupBy("lang", "r.rule", F.least(F.ceil(F.col("r.share") * STEPS), F.lit(STEPS)).alias("step"))
         .count()
     )
-    steps = saved(counts, "rule-steps")
-    tests = len(RULES) * max(1, steps.select("lang").distinct().count())
-    grid = steps.select("lang", "rule").distinct().select("lang", "rule", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(STEPS).cast("long"))).alias("step"))
-    own = Window.partitionBy("lang", "rule")
+    by_language = saved(counts, "rule-steps")
+    sizes = by_language.where(F.col("rule") == next(iter(RULES))).groupBy("lang").agg(F.sum("count").alias("good"))
+    large = large_languages({r.lang: r.good for r in sizes.collect()}, most_rejected, doubt)
+    # Large languages count from 1; 0 stands for all others.
+    stratum = F.array_position(F.array(*[F.lit(lang) for lang in large]).cast("array<string>"), F.col("lang")).alias("stratum")
+    steps = by_language.groupBy(stratum, "rule", "step").agg(F.sum("count").alias("count"))
+    tests = len(RULES) * (len(large) + 1)
+    grid = steps.select("stratum", "rule").distinct().select("stratum", "rule", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(STEPS).cast("long"))).alias("step"))
+    own = Window.partitionBy("stratum", "rule")
     tested = (
-        grid.join(steps, ["lang", "rule", "step"], "left")
+        grid.join(steps, ["stratum", "rule", "step"], "left")
         .withColumn("good", F.sum("count").over(own))
         .withColumn("rejected", F.coalesce(F.sum("count").over(own.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     )
     safe = few_rejected(F.col("rejected"), F.col("good"), most_rejected, doubt / tests)
-    return tested.withColumn("safe", safe).where("safe").groupBy("lang", "rule").agg((F.min("step") / STEPS).alias("cutoff"))
+    limits = tested.withColumn("safe", safe).where("safe").groupBy("stratum", "rule").agg((F.min("step") / STEPS).alias("cutoff"))
+    languages = measured.select(F.coalesce("lang", F.lit("")).alias("lang")).distinct()
+    return languages.select("lang", stratum).join(limits, "stratum").select("lang", "rule", "cutoff")
 
 
 def judge(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.01, doubt: float = 0.05) -> DataFrame:
@@ -140,7 +166,8 @@ def judge(docs: DataFrame, labels: DataFrame, most_rejected: float = 0.01, doubt
     windows. kept: neither that nor beyond a safe cutoff of any rule.
     """
     measured = saved(measure(docs), "quality")
-    limits = cutoffs(measured, labels, most_rejected, doubt)
+    # Stored, so that Spark knows how small they are and does not deal the documents by language.
+    limits = saved(cutoffs(measured, labels, most_rejected, doubt), "cutoffs")
     by_language = limits.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")).withColumnRenamed("lang", "of")
     over = [F.when(F.expr(share) > F.try_element_at("cutoffs", F.lit(rule)), F.lit(rule)) for rule, share in RULES.items()]
     return (
