@@ -16,6 +16,10 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*"[^"]*"|
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements whose content is no page text.
 SILENT = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "select", "object", "canvas"}
+# Those whose content is plain characters: only their own end tag ends them.
+RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("style", "noscript", "textarea", "title", "iframe")}
+# What matters within a script: its end tag, and comments, which may hold whole scripts.
+SCRIPT_MARKS = re.compile(r"<!--(?!-?>)|-->|<(/?)script(?=[\s/>])", re.I)
 # Elements without content or end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements within a line of text; they neither end a block nor count in a path.
@@ -37,20 +41,47 @@ PROSE_MARKS = re.compile(r"[.,;:!?…。，]")
 LEAST_SHARE = 0.2
 
 
+def _raw_end(html: str, name: str, at: int) -> int:
+    """Where the end tag of a raw element stands whose content begins at `at`; the page's end if there is none."""
+    if name != "script":
+        end = RAW_ENDS[name].search(html, at)
+        return end.start() if end else len(html)
+    comment = inner = False
+    for mark in SCRIPT_MARKS.finditer(html, at):
+        if mark[0] == "<!--":
+            comment = True
+        elif mark[0] == "-->":
+            comment = inner = False
+        elif not mark[1]:
+            inner = comment
+        elif inner:
+            inner = False
+        else:
+            return mark.start()
+    return len(html)
+
+
 def blocks_of(html: str) -> list[tuple[tuple[str, ...], str]]:
     """The page's text blocks in order, each with the path of block elements around it."""
     stack: list[str] = []
     blocks: list[tuple[tuple[str, ...], str]] = []
     text: list[str] = []
     silent = ""
+    at = 0
 
     def close() -> None:
         if words := unescape("".join(text)).split():
             blocks.append((tuple(stack), " ".join(words)))
         text.clear()
 
-    for token in TOKEN.finditer(html):
+    while token := TOKEN.match(html, at):
+        at = token.end()
         name = (token[2] or "").lower()
+        # Within a drawing these are elements like others.
+        if (name == "script" or name in RAW_ENDS) and silent != "svg":
+            if not token[1] and not token[3].endswith("/"):
+                at = _raw_end(html, name, at)
+            continue
         if silent:
             if token[1] and name == silent:
                 silent = ""
@@ -70,9 +101,9 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str]]:
             if name in VOID:
                 continue
             if token[1]:
-                at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].split(".")[0] == name), None)
-                if at is not None:
-                    del stack[at:]
+                opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].split(".")[0] == name), None)
+                if opened is not None:
+                    del stack[opened:]
                 continue
             if stack and stack[-1].split(".")[0] == "p":
                 stack.pop()
