@@ -36,6 +36,8 @@ ASIDE_WORDS = re.compile(
     r"widget|pagination|pager|login|signup|search|complementary|contentinfo|toolbar)(?:$|[\s_-]|\d)",
     re.I,
 )
+# Elements that hold the article: their names tell what else the page or article has, as in class="has-sidebar".
+HOLDERS = {"html", "body", "main", "article"}
 PROSE_MARKS = re.compile(r"[.,;:!?…。，]")
 # A path counts as prose from this share of the best path's score on.
 LEAST_SHARE = 0.2
@@ -122,13 +124,18 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str]]:
 
 
 def around_article(path: tuple[str, ...]) -> bool:
-    """Whether a path leads through an element that surrounds articles rather than holds them."""
-    inside = False
+    """Whether a path leads through an element that surrounds articles rather than holds them.
+
+    An article within another one may be a comment or a related article, so its names count.
+    """
+    inside = within_article = False
     for element in path:
         name, _, marks = element.partition(".")
-        if name in ASIDE or name == "header" and not inside or ASIDE_WORDS.search(marks):
+        holds = name in HOLDERS and not (name == "article" and within_article)
+        if name in ASIDE or name == "header" and not inside or not holds and ASIDE_WORDS.search(marks):
             return True
         inside = inside or name in ("article", "main")
+        within_article = within_article or name == "article"
     return False
 
 
