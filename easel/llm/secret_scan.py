@@ -11,15 +11,29 @@ from pyspark.sql import functions as F
 from easel.llm.expressions import let
 from easel.llm.tables import grows, read_table, saved
 
-# What may be a credential: a run of at least 16 of these characters with a digit among them.
-VALUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+# Names that people give to credentials.
+SECRET_NAMES = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|bearer|credential|private[_-]?key)"
+# Such a name with what leads from it to a value on the same line. Names may go on, as in password_2, but not as another word: author.
+ASSIGNS = SECRET_NAMES + r"""(?![a-z])[A-Za-z_-]*+[0-9]{0,3}+[A-Za-z_-]*+\\?["'`]?[ \t]*+(?:=>|:=|={1,3}+|:)[ \t]*+"""
+# The whole value: up to the closing quote, or else to the next blank, quote or parameter of a link, without punctuation that ends it.
+ASSIGNED = ASSIGNS + r"""(?:"(?:[^"\\\r\n]|\\.)++(?=")|'(?:[^'\\\r\n]|\\.)++(?=')|\\?["'`]?[^\s"'`=](?:(?!&\w{1,40}=)[^\s"'`])*(?<![.,;:)\]}>\\]))"""
+# The password of a link: user:password@host.
+IN_LINK = r":(?<=://[^\s/:@]{0,100}:)[^\s/]+(?=@)"
+# Any run of at least 16 of these characters with a digit among them, unless it is the name of a value.
+RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])(?![\w-]*?" + ASSIGNED + r")[A-Za-z0-9+/_-]{16,}={0,2}"
+# What may be a credential, and the part of it that comes before the value.
+VALUE = f"{ASSIGNED}|{IN_LINK}|{RUN}"
+LEAD = f"^(?:{ASSIGNS}" + r"""\\?["'`]?(?=[^=])|:)"""
+# Values that stand for nothing else in a text, so that they go wherever they recur.
+DISTINCTIVE = r"^(?=.*[0-9])(?=.*[^0-9\s]).{8,}$"
 # Characters of text on either side that a finding keeps: the neighbouring words.
 AROUND = 40
-# Names that people give to credentials, and provider prefixes that nothing else has.
-SECRET_NAMES = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|bearer|credential|private[_-]?key)"
+# Prefixes that providers give to their keys and nothing else has.
 PROVIDER_KEYS = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}|^xox[abprs]-|^sk_live_|^glpat-|^AIza"
 # Identifiers that are no secrets: numbers only, UUIDs, links and paths, dates.
 HARMLESS = r"^[0-9+/_-]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[A-Za-z0-9_-]*/[A-Za-z0-9_/-]*/|^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# What stands where a value would: placeholders, variables and calls.
+NO_VALUE = r"(?i)^(?:<[^>]*>|(?-i:\$[A-Z_]+)|[$%]?\{.*\}|\[[^\]]*\]|%s|\*+|x+|none|null|nil|true|false|undefined|[a-z_.]+[(\[].*)$"
 FEATURES = ["length", "digits", "uppers", "distinct", "changes", "pairs", "known", "named", "assigned", "quoted", "sample_path", "words_near"]
 # Letter pairs of common words, as the frequent pairs of European languages.
 COMMON_PAIRS = "th he in er an re on at en nd ti es or te of ed is it al ar st nt to ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur un ei ie ge la el os"
@@ -35,14 +49,26 @@ def _share(count: Column, of: Column) -> Column:
 def findings(docs: DataFrame) -> DataFrame:
     """One row per possible credential: (doc_id, version, path, value, before, after) with its features.
 
-    version tells apart rows that share a doc_id; path is the document's source;
-    before and after are the text next to the value.
+    Possible credentials are whole values assigned to a name such as password,
+    passwords in links, and long runs of letters and digits. version tells apart
+    rows that share a doc_id; path is the document's source; before and after are
+    the text next to the value, and lead is the end of before that assigns it.
     """
     held = docs.where(F.col("text").rlike(VALUE))
 
     def in_place(values: Column) -> Column:
-        between = lambda rest: F.transform(values, lambda v, i: F.struct(v.alias("value"), F.right(rest[i], F.lit(AROUND)).alias("before"), F.left(rest[i + 1], F.lit(AROUND)).alias("after")))
-        return let(F.split("text", VALUE, -1), between)
+        def finding(rest: Column, v: Column, i: Column) -> Column:
+            return let(
+                F.regexp_extract(v, LEAD, 0),
+                lambda lead: F.struct(
+                    v.substr(F.char_length(lead) + 1, F.char_length(v)).alias("value"),
+                    F.right(F.concat(rest[i], lead), F.lit(AROUND)).alias("before"),
+                    F.left(rest[i + 1], F.lit(AROUND)).alias("after"),
+                    lead.alias("lead"),
+                ),
+            )
+
+        return let(F.split("text", VALUE, -1), lambda rest: F.transform(values, lambda v, i: finding(rest, v, i)))
 
     found = let(F.regexp_extract_all("text", F.lit(VALUE), F.lit(0)), in_place)
     rows = held.select("doc_id", F.xxhash64("text").alias("version"), F.coalesce("source", F.lit("")).alias("path"), F.explode(found).alias("x"))
@@ -59,6 +85,7 @@ def findings(docs: DataFrame) -> DataFrame:
         "path",
         "before",
         "after",
+        "lead",
         size.cast("double").alias("length"),
         _share(count("[0-9]"), size).alias("digits"),
         _share(count("[A-Z]"), size).alias("uppers"),
@@ -66,7 +93,7 @@ def findings(docs: DataFrame) -> DataFrame:
         _share(count("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])"), size).alias("changes"),
         in_words.alias("pairs"),
         _share(F.char_length(F.array_join(F.regexp_extract_all(value, F.lit("[a-z]{4,}|[A-Z][a-z]{3,}"), F.lit(0)), "")), size).alias("known"),
-        F.col("before").rlike(SECRET_NAMES).cast("double").alias("named"),
+        (F.col("before").rlike(SECRET_NAMES) | (F.col("lead") == ":")).cast("double").alias("named"),
         F.col("before").rlike("[=:]\\s*[\"']?$").cast("double").alias("assigned"),
         F.col("before").rlike("[\"']$").cast("double").alias("quoted"),
         F.col("path").rlike("(?i)(test|example|sample|fixture|docs?)").cast("double").alias("sample_path"),
@@ -77,12 +104,21 @@ def findings(docs: DataFrame) -> DataFrame:
 def plain_labels(found: DataFrame) -> DataFrame:
     """Label the findings that speak for themselves: secret 1 or 0; others are left out.
 
-    A provider's own prefix, or a value assigned to a name such as password, is a
-    secret. Plain numbers, UUIDs, dates and paths without such a name are none.
+    A provider's own prefix, the password of a link, or a value assigned to a name
+    such as password is a secret if it is quoted or has letters and digits. Plain
+    numbers, UUIDs, dates and paths without such a name are none, nor are
+    placeholders and plain words after a name, as in "password: required".
     """
-    value, before = F.col("value"), F.col("before")
-    named = before.rlike(SECRET_NAMES + "\\w*\\s*[=:]+\\s*[\"']?$")
-    secret = F.when(value.rlike(PROVIDER_KEYS) | named & ~value.rlike("^[0-9]{1,19}$"), 1).when(value.rlike(HARMLESS) & ~before.rlike(SECRET_NAMES), 0)
+    value, before, lead = F.col("value"), F.col("before"), F.col("lead")
+    quoted = lead.rlike("[\"'`]$") & ~value.rlike("\\s")
+    stated = (lead == ":") | (lead != "") & (quoted | value.rlike("[0-9]") & value.rlike("[^0-9]"))
+    word = (lead != "") & (lead != ":") & ~quoted & value.rlike("^[A-Za-z]?[a-z]*$")
+    secret = (
+        F.when(value.rlike(PROVIDER_KEYS), 1)
+        .when(word | (lead != "") & value.rlike(NO_VALUE), 0)
+        .when(stated & ~value.rlike("^[0-9]{1,19}$"), 1)
+        .when(value.rlike(HARMLESS) & ~before.rlike(SECRET_NAMES) & (lead == ""), 0)
+    )
     return found.withColumn("secret", secret).where("secret IS NOT NULL")
 
 
@@ -119,23 +155,29 @@ def classify(found: DataFrame, model: RandomForestClassificationModel | None, le
 def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """docs with secrets in text replaced by [SECRET], and n_findings and n_secrets.
 
+    A secret that could be an ordinary word or number goes only where it is
+    assigned or part of a link, any other one wherever the text repeats it.
+
     labelled: findings with a column secret to learn from; by default those of
     docs that speak for themselves. A null text has no findings and stays null.
     """
     found = saved(findings(docs), "findings")
     judged = classify(found, train(plain_labels(found) if labelled is None else labelled))
+    everywhere = (F.col("lead") == "") | F.col("value").rlike(DISTINCTIVE)
+    around = lambda side: F.when(everywhere, "").otherwise(side)
+    secret = F.struct(F.char_length("value").alias("size"), "value", around(F.col("lead")).alias("lead"), around(F.left("after", F.lit(1))).alias("next"))
     by_document = judged.groupBy("doc_id", "version").agg(
         F.count("*").alias("_findings"),
         # Longest first: one value may be part of another.
-        F.sort_array(F.collect_set(F.when(F.col("is_secret"), F.struct(F.char_length("value").alias("size"), "value"))), asc=False).alias("_secrets"),
+        F.sort_array(F.collect_set(F.when(F.col("is_secret"), secret)), asc=False).alias("_secrets"),
     )
     by_document = saved(by_document.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "_findings", "_secrets"), "secrets")
     joined = docs.join(grows(by_document), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(REDACTED)))
+    clean = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, F.concat(s["lead"], s["value"], s["next"]), F.concat(s["lead"], F.lit(REDACTED), s["next"])))
     return (
         joined.withColumn("text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text")))
         .withColumn("n_findings", F.coalesce("_findings", F.lit(0)))
-        .withColumn("n_secrets", F.when(F.col("_secrets").isNull(), 0).otherwise(F.size("_secrets")))
+        .withColumn("n_secrets", F.when(F.col("_secrets").isNull(), 0).otherwise(F.size(F.array_distinct(F.col("_secrets.value")))))
         .drop("_id", "_version", "_findings", "_secrets")
     )
 
