@@ -5,15 +5,20 @@ each attempt of any later writer a number that no other attempt has.  A batch
 becomes visible only after its row is appended to the `_commits` table, so
 readers never see a half-written batch, and what a crashed attempt left behind
 stays unseen.  The row names the writer and its source batch, so a replay of a
-committed source batch is known as one.  The commit row also records the highest ids, so new ids continue
-after the stored maximum without scanning the tables.
+committed source batch is known as one.  It also records the highest ids, so new
+ids continue after the stored maximum without scanning the tables, and how many
+rows each table gained: together the rows are the log of the warehouse.
+
+Rows are never changed in place.  A commit can replace earlier batches of some
+tables by the rows it brings: readers see the tables before or after it, never a
+mixture.  A branch is a warehouse that starts from the committed rows of another
+without copying them.
 """
 
 from __future__ import annotations
 
 import os
 import time
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -60,12 +65,21 @@ SCHEMAS: dict[str, str] = {
     # Integer fields of the artist file whose text is no whole number, kept beside the loaded table.
     "RejectedYears": "line_no BIGINT, field STRING, value STRING",
     # Feed rows already applied, so a replayed delivery in a later batch is ignored.
-    "Applied": "seq BIGINT, kind STRING, artistName STRING, created BOOLEAN",
+    "Applied": "seq BIGINT, kind STRING, artistName STRING, created BOOLEAN, arrived_at TIMESTAMP",
+    # What refreshes of the dimensions and completions of the artists changed.
+    "DimensionChanges": "kind STRING, name STRING, first_year INT, last_year INT, location STRING, fact_rows BIGINT",
+    "ArtistCompletions": (
+        "artistName STRING, created BOOLEAN, nationality STRING, movement STRING, paintingSchool STRING, "
+        "firstYear INT, lastYear INT, paintings BIGINT"
+    ),
+    # Stored marts: the counts that each batch adds, and its paintings with their lists.
+    "MartCounts": "mart STRING, name STRING, style STRING, amount BIGINT",
+    "GroupedPaintings": (
+        "PaintingID BIGINT, Artist STRING, Gender STRING, BirthYear INT, Nationality STRING, "
+        "Citizenship STRING, Movement STRING, EarliestYearOfMovement INT, MovementOrigin STRING, "
+        "Institutions STRING, InstitutionLocations STRING, Styles STRING, StyleOrigins STRING, TagsOfPainting STRING"
+    ),
 }
-TABLES = [
-    "Artists", "Paintings", "Movements", "Styles", "Institutions",
-    "PaintingStyles", "ArtistInstitutions", "PaintData",
-]
 # Highest ids recorded with each commit: (table, id column, commit column).
 ID_COLUMNS = [
     ("Artists", "artistId", "max_artist"),
@@ -74,17 +88,29 @@ ID_COLUMNS = [
     ("Styles", "styleId", "max_style"),
     ("Institutions", "institutionId", "max_institution"),
 ]
+# One row per batch.  `source` numbers the writer's own batches; `root` is where the batch lies, if
+# not here; `replaces` names the batches of each table that it takes the place of; `added` counts
+# its rows.  The other columns describe the arrivals that a batch applied.
 COMMITS = T.StructType(
     [
         T.StructField("batch", T.LongType(), False),
-        T.StructField("build", T.StringType(), True),
-        T.StructField("writer", T.StringType(), True),
-        T.StructField("source", T.LongType(), True),
+        T.StructField("build", T.StringType()),
+        T.StructField("writer", T.StringType()),
+        T.StructField("source", T.LongType()),
+        T.StructField("root", T.StringType()),
+        T.StructField("replaces", T.MapType(T.StringType(), T.ArrayType(T.LongType()))),
+        T.StructField("added", T.MapType(T.StringType(), T.LongType())),
+        *[T.StructField(c, T.LongType()) for c in ("first_seq", "last_seq", "deliveries", "applied")],
+        T.StructField("until", T.TimestampType()),
+        *[T.StructField(mark, T.LongType()) for _, _, mark in ID_COLUMNS],
     ]
-    + [T.StructField(c, T.LongType(), True) for _, _, c in ID_COLUMNS]
 )
 
 
+class ConcurrentCommit(Exception):
+    """Another writer committed since this one read the warehouse; nothing was made visible."""
+
+
 def _schema(table: str) -> T.StructType:
     return T.StructType.fromDDL(SCHEMAS[table] + ", batch BIGINT")
 
@@ -95,6 +121,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._written: set[str] = set()
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
@@ -107,25 +134,31 @@ class Warehouse:
         batch of an earlier build survives.
         """
         self.spark.createDataFrame([], COMMITS).write.mode("overwrite").parquet(self.path("_commits"))
-        self.spark.createDataFrame([], _schema("Applied")).write.mode("overwrite").partitionBy("batch").parquet(
-            self.path("Applied")
-        )
+        self.write("Applied", self.spark.createDataFrame([], _schema("Applied")), BULK)
 
-    def write(self, table: str, df: DataFrame, batch: int) -> None:
+    def branch(self, root: str) -> "Warehouse":
+        """A new namespace at `root` that starts with this one's committed rows, which stay where they are."""
+        other = Warehouse(self.spark, root)
+        self.commit_rows().withColumn("root", F.coalesce("root", F.lit(self.root))).coalesce(1).write.parquet(other.path("_commits"))
+        return other
+
+    def write(self, table: str, df: DataFrame, batch: int | None = None) -> None:
         """Replace partition `batch` of `table` with `df`, conformed to the stored schema.
 
         The bulk batch replaces the whole table; any other batch replaces only
         its own partition, so a replayed batch rewrites exactly its rows.
+        Without `batch`, a column of that name deals the rows to their batches.
         """
         schema = _schema(table)
-        have = set(df.columns)
+        have = set(df.columns) - ({"batch"} if batch is not None else set())
+        number = F.col("batch") if batch is None else F.lit(batch)
         out = df.select(
             *[
                 (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
                 for f in schema.fields
                 if f.name != "batch"
             ],
-            F.lit(batch).cast("long").alias("batch"),
+            number.cast("long").alias("batch"),
         )
         mode = "static" if batch == BULK else "dynamic"
         (
@@ -134,6 +167,7 @@ class Warehouse:
             .partitionBy("batch")
             .parquet(self.path(table))
         )
+        self._written.add(table)
 
     def append_rows(self, table: str, rows: list[dict], batch: int) -> None:
         """Write literal rows (a partial column list; the rest NULL) as partition `batch`."""
@@ -144,85 +178,99 @@ class Warehouse:
 
     def next_batch(self) -> int:
         """A number for one write attempt: above all committed ones, and never given out again."""
-        return max(max(self.committed()) + 1, time.time_ns() // 1000)
+        return max(max(self.committed(), default=BULK) + 1, time.time_ns() // 1000)
 
     def has_committed(self, writer: str, source: int) -> bool:
         """Whether a writer's source batch is visible already."""
-        commits = self.spark.read.schema(COMMITS).parquet(self.path("_commits"))
-        return bool(commits.where((F.col("writer") == writer) & (F.col("source") == source)).limit(1).count())
+        return any(c.writer == writer and c.source == source for c in self.commits())
+
+    def commit(self, batch: int, build: str | None = None, writer: str | None = None, source: int | None = None, **more) -> None:
+        """Make `batch` visible; `more` are further columns of its commit row (see `commit_all`)."""
+        self.commit_all([{"batch": batch, "writer": writer, "source": source, **more}], build=build)
 
-    def commit(self, batch: int, build: str | None = None, writer: str | None = None, source: int | None = None) -> None:
-        """Make `batch` visible, recording the highest ids stored so far.
+    def commit_all(self, rows: list[dict], build: str | None = None, seen: int | None = None) -> None:
+        """Make several batches visible at once, recording the rows they add and the highest ids.
 
         The bulk commit names the build; later commits repeat it, so a stream
-        can keep its progress per build.
+        can keep its progress per build.  `seen` is the number of commits that
+        the writer has taken into account: with more, its ids may be taken.
         """
-        prior = self.high_marks(before=batch)
-        row = {"batch": batch, "build": build or self.build_id(), "writer": writer, "source": source}
-        maxima = []
-        for table, id_col, mark in ID_COLUMNS:
-            try:
-                stored = self.spark.read.schema(_schema(table)).parquet(self.path(table))
-            except AnalysisException:  # a namespace that holds only some of the tables
-                continue
-            maxima.append(stored.where(F.col("batch") == batch).agg(F.max(id_col).alias("v")).select(F.lit(mark).alias("mark"), "v"))
-        got = {}
-        if maxima:
-            union = maxima[0]
-            for m in maxima[1:]:
-                union = union.unionByName(m)
-            got = {r["mark"]: r["v"] for r in union.collect()}  # one row per id column
-        for _, _, mark in ID_COLUMNS:
-            row[mark] = max(prior.get(mark, 0), got.get(mark) or 0)
-        self.spark.createDataFrame([row], COMMITS).write.mode("append").parquet(self.path("_commits"))
+        numbers = [row["batch"] for row in rows]
+        sizes = None
+        id_of = {table: id_col for table, id_col, _ in ID_COLUMNS}
+        for table in sorted(self._written):
+            part = self._files(self.root, table).where(F.col("batch").isin(numbers))
+            top = F.max(id_of[table]) if table in id_of else F.lit(None).cast("long")
+            part = part.groupBy("batch").agg(F.count(F.lit(1)).alias("n"), top.alias("top")).withColumn("table", F.lit(table))
+            sizes = part if sizes is None else sizes.unionByName(part)
+        found = sizes.collect() if sizes is not None else []  # one row per table and batch
+        earlier = self.commits()
+        if seen is not None and len(earlier) != seen:
+            raise ConcurrentCommit(f"{len(earlier) - seen} commits since the warehouse was read")
+        marks = {}
+        for table, _, mark in ID_COLUMNS:
+            tops = [c[mark] or 0 for c in earlier] + [r["top"] or 0 for r in found if r["table"] == table]
+            marks[mark] = max(tops, default=0)
+        build = build or next((c.build for c in earlier if c.batch == BULK), None)
+        full = [
+            {**{c: None for c in COMMITS.names}, **marks, "build": build, **row,
+             "added": {t: next((r["n"] for r in found if r["table"] == t and r["batch"] == row["batch"]), 0) for t in self._written}}
+            for row in rows
+        ]
+        # One file, which appears whole or not at all.
+        self.spark.createDataFrame([tuple(r[c] for c in COMMITS.names) for r in full], COMMITS).coalesce(1).write.mode("append").parquet(self.path("_commits"))
+        self._written = set()
 
     # ---- reading -------------------------------------------------------
+    def commit_rows(self) -> DataFrame:
+        """The log of the warehouse: one row per visible batch."""
+        return self.spark.read.schema(COMMITS).parquet(self.path("_commits"))
+
+    def commits(self) -> list[T.Row]:
+        """The commit rows in order."""
+        return sorted(self.commit_rows().collect(), key=lambda c: c.batch)
+
     def committed(self) -> list[int]:
-        """Committed batch numbers (a handful of rows, one per batch)."""
-        rows = self.spark.read.schema(COMMITS).parquet(self.path("_commits")).select("batch").distinct().collect()
-        return sorted(r[0] for r in rows)
-
-    def high_marks(self, before: int | None = None) -> dict[str, int]:
-        """Highest ids over the committed batches (below `before` when given)."""
-        marks = self.spark.read.schema(COMMITS).parquet(self.path("_commits"))
-        if before is not None:
-            marks = marks.where(F.col("batch") < before)
-        row = marks.agg(*[F.max(c).alias(c) for _, _, c in ID_COLUMNS]).first()
-        return {c: (row[c] or 0) for _, _, c in ID_COLUMNS}
+        """Committed batch numbers."""
+        return [c.batch for c in self.commits()]
+
+    def high_marks(self) -> dict[str, int]:
+        """Highest ids over the committed batches."""
+        commits = self.commits()
+        return {mark: max((c[mark] or 0 for c in commits), default=0) for _, _, mark in ID_COLUMNS}
 
     def build_id(self) -> str | None:
         """The id of the bulk build this namespace holds."""
-        rows = (
-            self.spark.read.schema(COMMITS).parquet(self.path("_commits"))
-            .where(F.col("batch") == BULK).select("build").limit(1).collect()
-        )
-        return rows[0][0] if rows else None
+        return next((c.build for c in self.commits() if c.batch == BULK), None)
 
-    def copy_to(self, root: str, batches: list[int] | None = None) -> "Warehouse":
-        """A new namespace at `root` holding this one's committed tables (or `batches`) as its bulk batch."""
-        other = Warehouse(self.spark, root)
-        other.reset()
-        for table in TABLES:
-            other.write(table, self.read(table, batches=batches).drop("batch"), BULK)
-        other.commit(BULK, build=uuid.uuid4().hex)
-        return other
+    def _files(self, root: str, table: str) -> DataFrame:
+        return self.spark.read.schema(_schema(table)).parquet(os.path.join(root, table))
 
-    def read(self, table: str, before: int | None = None, batches: list[int] | None = None) -> DataFrame:
-        """Committed rows of `table`; `before` keeps batches below that number.
+    def read(self, table: str, batches: list[int] | None = None, commits: list[T.Row] | None = None) -> DataFrame:
+        """Committed rows of `table` as of `commits` (by default, all until now), or exactly the given batches.
 
         The batch filter prunes partitions, so uncommitted or later batches are
         never listed or read.
         """
-        visible = self.committed() if batches is None else batches
-        if before is not None:
-            visible = [b for b in visible if b < before]
-        df = self.spark.read.schema(_schema(table)).parquet(self.path(table))
-        return df.where(F.col("batch").isin(visible or [None]))
+        if commits is None:
+            commits = self.commits()
+        if batches is None:
+            replaced = {b for c in commits for b in (c.replaces or {}).get(table, [])}
+            batches = [c.batch for c in commits if c.batch not in replaced and (c.added or {}).get(table)]
+        roots = {c.batch: c.root for c in commits}
+        parts: dict[str, list[int]] = {}
+        for b in batches:
+            parts.setdefault(roots.get(b) or self.root, []).append(b)
+        df = None
+        for root, numbers in parts.items():
+            part = self._files(root, table).where(F.col("batch").isin(numbers))
+            df = part if df is None else df.unionByName(part)
+        return self.spark.createDataFrame([], _schema(table)) if df is None else df
 
     def exists(self) -> bool:
         try:
             return BULK in self.committed()
-        except Exception:  # no namespace written yet
+        except AnalysisException:  # no namespace written yet
             return False
 
 

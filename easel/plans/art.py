@@ -200,15 +200,15 @@ def resolve_artists(paintings: DataFrame, artist_side: DataFrame) -> DataFrame:
     return keyed.join(side, "_key", "left").drop("_key")
 
 
-def fact_rows(staged: DataFrame, links: DataFrame, movements, styles, institutions) -> DataFrame:
-    """The wide fact rows: painting x artist institution x linked style.
+def fact_rows(staged: DataFrame, links: DataFrame, movements, styles, institutions, carry: list[str] = ()) -> DataFrame:
+    """The wide fact rows: painting x artist institution x linked style, with columns of the painting to `carry`.
 
     A painting without artist, institutions or styles keeps one row with NULLs,
     so each painting yields max(1, i) x max(1, s) rows.
     """
     base = staged.select(
         "paintingId", "dateYear", "tags", "a_name", "a_gender", "a_birthYear", "a_nationality",
-        "a_citizenship", "movementId", "institutionIds", "seq",
+        "a_citizenship", "movementId", "institutionIds", "seq", *carry,
     )
     with_styles = base.join(links.select("paintingId", "styleId"), "paintingId", "left")
     rows = with_styles.withColumn("institutionId", F.explode_outer("institutionIds"))
@@ -234,7 +234,7 @@ def fact_rows(staged: DataFrame, links: DataFrame, movements, styles, institutio
         F.col("firstDate").alias("EarliestYearOfStyle"),
         F.col("styleOrigin").alias("StyleOrigin"),
         F.col("tags").alias("TagsOfPainting"),
-        "seq",
+        "seq", *carry,
     )
 
 

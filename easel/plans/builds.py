@@ -9,18 +9,22 @@ only, jobs about the maintained warehouse read every committed batch.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
 from easel.operators.storage import Warehouse
 from easel.plans.art import build_warehouse, read_sources, with_arrivals
-from easel.plans.marts import refresh_marts
+from easel.plans.marts import refresh_marts, store_marts
 from easel.session import fingerprint, work_dir
+from easel.sources.landing import classify_lines, landing_records
 from easel.sources.tables import input_path, read_input
 
 _BULK: dict[tuple[int, str], Warehouse] = {}
 _INGESTED: dict[tuple[int, str], Warehouse] = {}
 _REBUILT: dict[tuple[int, str], Warehouse] = {}
+# By root, which names the build.
+_DAILY: dict[str, Warehouse] = {}
 
 
 def _key(spark: SparkSession, sf_dir: str) -> tuple[int, str]:
@@ -35,6 +39,7 @@ def bulk_warehouse(spark: SparkSession, sf_dir: str, rebuild: bool = False) -> W
         build_warehouse(spark, read_sources(spark, sf_dir), wh)
         _BULK[key] = wh
         _INGESTED.pop(key, None)
+        _REBUILT.pop(key, None)
     return _BULK[key]
 
 
@@ -59,6 +64,25 @@ def ingested_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     return _INGESTED[key]
 
 
+def daily_warehouse(spark: SparkSession, sf_dir: str, with_landing_files: bool = False) -> Warehouse:
+    """A branch of the bulk-built warehouse with stored marts, run day by day (once per build).
+
+    The arrivals feed writes to it, and with_landing_files also the landing artist files.
+    """
+    from easel.streaming.daily import queue_arrivals, run_days
+
+    bulk = bulk_warehouse(spark, sf_dir)
+    root = work_dir(spark, "daily-with-landing" if with_landing_files else "daily", bulk.build_id())
+    if root not in _DAILY:
+        wh = bulk.branch(f"{root}-{uuid.uuid4().hex}")
+        if not with_landing_files:
+            store_marts(wh)
+        records = landing_records(classify_lines(read_input(spark, sf_dir, "landing_lines"))) if with_landing_files else None
+        run_days(spark, wh, queue_arrivals(spark, arrivals_source(sf_dir), wh), records)
+        _DAILY[root] = wh
+    return _DAILY[root]
+
+
 def rebuilt_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     """A warehouse of its own, built from the files and the arrivals together (once per session)."""
     key = _key(spark, sf_dir)

@@ -19,11 +19,12 @@ from easel.operators.relational import latest
 from easel.operators.storage import BULK, Warehouse
 from easel.plans import marts, profiles, reports
 from easel.plans.art import ARTIST_COLUMNS, FACT_COLUMNS, PAINTING_COLUMNS, build_warehouse, read_csv_sources, read_sources
-from easel.plans.builds import bulk_warehouse, ingested_warehouse, rebuilt_warehouse
+from easel.plans.builds import bulk_warehouse, daily_warehouse, ingested_warehouse, rebuilt_warehouse
 from easel.session import fingerprint, work_dir
 from easel.sources import landing
 from easel.sources.schemas import ARTIST_INT_FIELDS
 from easel.sources.tables import read_input
+from easel.streaming import daily
 from easel.streaming.ingest import null_safe_key
 
 MOVEMENT_COLUMNS = ["movementId", "movementName", "periodStart", "periodEnd", "majorLocation"]
@@ -428,6 +429,29 @@ def streaming_paintings_per_artist(spark, sf_dir):
     return marts.refresh_marts(ingested_warehouse(spark, sf_dir))[marts.VIEWS["paintings_per_artist"]]
 
 
+# ---- daily runs ----------------------------------------------------------------------
+
+
+def ingest_batch_log(spark, sf_dir):
+    """The feed applied in one batch per day; what each batch applied and added."""
+    return daily.batch_log(daily_warehouse(spark, sf_dir))
+
+
+def mart_refresh_times(spark, sf_dir):
+    """How current each stored mart is after the daily batches, and how many rows it shows."""
+    return daily.mart_state(daily_warehouse(spark, sf_dir))
+
+
+def stored_marts(spark, sf_dir):
+    """What each daily batch changed in the stored count marts."""
+    return daily.daily_mart_changes(daily_warehouse(spark, sf_dir))
+
+
+def daily_warehouse_run(spark, sf_dir):
+    """Landing artist files and the feed applied day by day; the artists they created."""
+    return daily.created_artists(daily_warehouse(spark, sf_dir, with_landing_files=True))
+
+
 def _tables(wh: Warehouse) -> dict[str, DataFrame]:
     return {t: wh.read(t) for t in ["Artists", "Paintings", "Movements", "Styles", "Institutions", "PaintingStyles", "ArtistInstitutions"]}
 

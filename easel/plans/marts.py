@@ -8,7 +8,7 @@ sort once at the output, names by key then binary value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from easel.functions.aggregates import concat_distinct_names
@@ -32,9 +32,9 @@ PAINTING_LEVEL = [
 ]
 
 
-def grouped_paintings(facts: DataFrame) -> DataFrame:
+def grouped_paintings(facts: DataFrame, carry: list[str] = ()) -> DataFrame:
     """One row per painting with its institutions, locations, styles and origins as sorted text."""
-    return facts.groupBy("PaintingID").agg(
+    return facts.groupBy("PaintingID", *carry).agg(
         *[F.any_value(c).alias(c) for c in PAINTING_LEVEL],
         concat_distinct_names("Institution").alias("Institutions"),
         concat_distinct_names("InstitutionLocation").alias("InstitutionLocations"),
@@ -102,6 +102,81 @@ MART_BUILDERS = {
 }
 
 
+# ---- stored marts -------------------------------------------------------------
+#
+# Each batch stores what it adds to the marts: the counts of its own fact rows and its
+# paintings with their lists.  A painting's fact rows all belong to one batch, so the counts of
+# all batches sum to a full recount, whatever the sequence of batches.
+
+# The count marts with the columns that name a row and the column that counts.
+COUNT_MARTS = {
+    "styles_per_institution": (["Institution", "Style"], "Count"),
+    "styles_per_movement": (["Movement", "Style"], "Amount"),
+    "movements_per_style": (["Movement", "Style"], "Amount"),
+    "movement_style_pairs": (["Movement", "Style"], "Amount"),
+    "paintings_per_artist": (["Artist"], "Amount"),
+    "paintings_per_movement": (["Movement"], "Amount"),
+}
+
+
+def keeps_marts(commits: list) -> bool:
+    """Whether the warehouse with these commits has stored marts, which every batch then adds to."""
+    return any((c.added or {}).get("MartCounts") is not None for c in commits)
+
+
+def write_marts(wh: Warehouse, batches: list[int], facts: DataFrame | None = None) -> None:
+    """Store what the fact rows of `batches` (or `facts`, with a batch column) add to the marts, in the same batches."""
+    facts = wh.read("PaintData", batches=batches) if facts is None else facts
+
+    def counts(rows: DataFrame, names: list[str], marts: list[str]) -> DataFrame:
+        """Rows per batch and names, once for each of the marts that show them."""
+        style = F.col(names[1]) if len(names) > 1 else F.lit(None).cast("string")
+        counted = count_by(rows, ["batch", *names], "amount")
+        return counted.select("batch", F.explode(F.array(*[F.lit(m) for m in marts])).alias("mart"), F.col(names[0]).alias("name"), style.alias("style"), "amount")
+
+    def once(name: str) -> DataFrame:
+        return facts.where(F.col(name).isNotNull()).select("batch", "PaintingID", name).distinct()
+
+    pairs = facts.where(require(["Movement", "Style"]) & differ("Movement", "Style"))
+    parts = [
+        counts(facts.where(require(["Institution", "Style"])), ["Institution", "Style"], ["styles_per_institution"]),
+        counts(pairs, ["Movement", "Style"], ["styles_per_movement", "movements_per_style", "movement_style_pairs"]),
+        counts(once("Artist"), ["Artist"], ["paintings_per_artist"]),
+        counts(once("Movement"), ["Movement"], ["paintings_per_movement"]),
+    ]
+    wh.write("MartCounts", parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3]))
+    wh.write("GroupedPaintings", grouped_paintings(facts, ["batch"]))
+
+
+def store_marts(wh: Warehouse) -> None:
+    """Begin to keep stored marts, with all fact rows committed by now."""
+    commits = wh.commits()
+    if not keeps_marts(commits):
+        b = wh.next_batch()
+        write_marts(wh, [b], wh.read("PaintData", commits=commits).withColumn("batch", F.lit(b)))
+        wh.commit_all([{"batch": b, "writer": "marts", "source": b}], seen=len(commits))
+
+
+def stored_mart(wh: Warehouse, name: str) -> DataFrame:
+    """A mart as stored: the rows and columns that its function of the same name gives over all fact rows."""
+    if name == "grouped_paintings":
+        return wh.read("GroupedPaintings").drop("batch")
+    columns, count = COUNT_MARTS[name]
+    rows = wh.read("MartCounts").where(F.col("mart") == name).groupBy("name", "style").agg(F.sum("amount").alias(count))
+    order = {"movement_style_pairs": ["Style", "Movement", count], "movements_per_style": ["Movement", "Style", count]}
+    return rows.withColumnsRenamed(dict(zip(["name", "style"], columns))).select(*order.get(name, [*columns, count]))
+
+
+def mart_changes(wh: Warehouse) -> DataFrame:
+    """(batch, mart, name, style, amount_before, amount_after): what each batch changed in the count marts.
+
+    batch is the warehouse's own number; a row stands for one name of one mart.
+    """
+    before = Window.partitionBy("mart", "name", "style").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    rows = wh.read("MartCounts").withColumn("amount_before", F.coalesce(F.sum("amount").over(before), F.lit(0)))
+    return rows.select("batch", "mart", "name", "style", "amount_before", (F.col("amount_before") + F.col("amount")).alias("amount_after"))
+
+
 def define_marts(facts: DataFrame) -> dict[str, DataFrame]:
     """Define (or refresh) all seven marts as named views over `facts`."""
     return {VIEWS[name]: define_view(build(facts), VIEWS[name]) for name, build in MART_BUILDERS.items()}
@@ -136,8 +211,6 @@ def multi_style_paintings(grouped: DataFrame) -> DataFrame:
 
 def paint_data_preview(facts: DataFrame, n: int = 20) -> DataFrame:
     """The first `n` fact rows by painting, institution and style, numbered from 1."""
-    from pyspark.sql import Window
-
     keyed = facts.withColumns({"_ki": name_key("Institution"), "_ks": name_key("Style")})
     order = [
         F.col("PaintingID").asc(), F.col("_ki").asc_nulls_first(), F.col("Institution").asc_nulls_first(),

@@ -18,10 +18,16 @@ cut into batches:
 * fact rows are appended for the new paintings only; created names carry
   NULL years and origins, and existing artists gain no links.
 
-Each attempt reads the committed state, writes under a batch number of its
-own and then commits.  A batch that crashed is applied anew under another
-number; replaying a committed one changes nothing.  Other writers, such as the
-landing merge, may commit between two batches of the stream.
+Landing artist files are a second writer: a record whose name key nobody has
+creates an artist with all its fields, linked like one of the feed.
+
+Several batches can be applied in one pass: rows carry the number of their
+batch, the rules take them in batch order, and every batch gets partitions and a
+commit row of its own, so the result is that of one pass per batch.  Each attempt
+reads the committed state, writes under batch numbers of its own and then
+commits.  A batch that crashed is applied anew under another number; replaying a
+committed one changes nothing.  Writers take turns: one that finds another's
+commit in between starts over.
 """
 
 from __future__ import annotations
@@ -38,10 +44,11 @@ from pyspark.sql.streaming import StreamingQuery
 from easel.functions.names import name_key
 from easel.functions.text import first_year, list_items, whole_number
 from easel.operators.identity import assign_ids, assign_positions, keep_first
-from easel.operators.storage import Warehouse
+from easel.operators.storage import ConcurrentCommit, Warehouse
 from easel.plans.art import _drop_dir, fact_rows
+from easel.plans.marts import keeps_marts, write_marts
 from easel.session import fingerprint
-from easel.sources.schemas import ARRIVALS
+from easel.sources.schemas import ARRIVALS, ARTIST_INT_FIELDS
 
 # Names the feed in the commits; a stream adds its checkpoint, as batch numbers start anew with each.
 WRITER = "arrivals"
@@ -62,177 +69,168 @@ def _semi_by(stored: DataFrame, stored_key: Column, wanted: DataFrame, key: str)
     return stored.withColumn(key, stored_key).join(keys, key, "left_semi")
 
 
-def _new_names(
-    items: DataFrame, key: str, order: list[str], stored: DataFrame, stored_name: str
+# Columns of an artist that an arrival or a landing record can fill.
+ARTIST_SIDE = ["artistId", "artistName", "gender", "birthYear", "nationality", "citizenship", "movementId"]
+
+
+def _artists_of_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The artist that each arrival would create."""
+    painting_made = F.col("kind") == "painting"
+    from_artist = lambda c: F.when(~painting_made, c)
+    year = F.when(painting_made, first_year("dateYear"))
+    named = arrivals.where((F.col("kind") == "artist") | (painting_made & F.col("artistName").isNotNull()))
+    return named.select(
+        "batch", "seq", painting_made.alias("from_painting"), "artistName", "nationality", "movement", "paintingSchool",
+        from_artist(F.col("citizenship")).alias("citizenship"), from_artist(F.col("gender")).alias("gender"),
+        from_artist(whole_number("birthYear")).alias("birthYear"),
+        year.alias("firstYear"), year.alias("lastYear"), F.when(painting_made, F.col("style")).alias("styles"),
+    )
+
+
+def _artists_of_records(records: DataFrame) -> DataFrame:
+    """The artist that each landing record would create."""
+    typed = records.withColumns({c: whole_number(c) for c in ARTIST_INT_FIELDS})
+    return typed.withColumnsRenamed({"file_name": "source_file", "line_no": "source_line"})
+
+
+def _add_names(
+    wh: Warehouse, table: str, items: DataFrame, order: list[str], name: str, id_col: str, start: int, stored: DataFrame
 ) -> DataFrame:
-    """First occurrence (by `order`) of each item key that no stored row has."""
-    firsts = keep_first(items, F.col(key), order)
-    known = _semi_by(stored, name_key(stored_name), firsts, key).select(key)
-    return firsts.join(known, key, "left_anti")
+    """Write a dimension row for each item (_key, item, batch, seq) whose key nobody has; (_key, id) of all items' keys."""
+    firsts = keep_first(items, F.col("_key"), order)
+    known = _semi_by(stored, name_key(name), firsts, "_key").select("_key", id_col)
+    new = firsts.join(known, "_key", "left_anti").select("_key", F.col("item").alias(name), "batch", "seq")
+    wh.write(table, assign_ids(new, "_key", id_col, start=start))
+    return known
 
 
-def apply_arrivals(spark: SparkSession, wh: Warehouse, batch: DataFrame, source: int, writer: str = WRITER) -> None:
-    """Apply micro-batch `source` of a writer's feed and commit it, unless it is committed already."""
-    if wh.has_committed(writer, source):
-        return
+def apply_batches(
+    spark: SparkSession, wh: Warehouse, commits: list[dict], arrivals: DataFrame, records: DataFrame | None = None
+) -> None:
+    """Apply arrivals and landing records and commit their batches.
+
+    Both carry `batch`, numbered from 0 in the order in which the batches count;
+    commits holds a commit row for each of them.
+    """
+    while True:
+        try:
+            return _apply_batches(spark, wh, commits, arrivals, records)
+        except ConcurrentCommit:
+            continue
+
+
+def _apply_batches(spark: SparkSession, wh: Warehouse, commits: list[dict], arrivals: DataFrame, records: DataFrame | None) -> None:
+    seen = wh.commits()
     b = wh.next_batch()
+    batches = [b + i for i in range(len(commits))]
+    marks = wh.high_marks()
     stage_root = os.path.join(wh.root, "_stage", f"ingest-{b}-{uuid.uuid4().hex}")
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         path = os.path.join(stage_root, name)
         df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    marks = wh.high_marks(before=b)
-    visible = [v for v in wh.committed() if v < b]
+        return spark.read.schema(df.schema).parquet(path)
 
     def stored(table: str) -> DataFrame:
-        return wh.read(table, batches=visible)
+        return wh.read(table, commits=seen).drop("batch")
+
+    def written(table: str) -> DataFrame:
+        return wh.read(table, batches=batches)
 
     try:
-        # 1. Each seq once: drop copies in the batch and seqs applied by earlier batches.
-        arr = batch.dropDuplicates(["seq"])
-        seen = stored("Applied").join(stage("seqs", arr.select("seq")), "seq", "left_semi")
-        arr = stage("arrivals", arr.join(seen.select("seq"), "seq", "left_anti").withColumn("_nk", null_safe_key("artistName")))
-
-        # 2. Artists: the earliest arrival of every unknown name key creates one.
-        candidates = arr.where((F.col("kind") == "artist") | ((F.col("kind") == "painting") & F.col("artistName").isNotNull()))
-        firsts = keep_first(candidates, F.col("_nk"), ["seq"])
+        # 1. Each seq once: drop copies in the batches and seqs applied earlier.  Copies share their
+        # arrival time, so of the applied rows only those of the same times are read.
+        numbered = arrivals.withColumn("batch", F.col("batch") + b)
+        log = {r["batch"]: r for r in numbered.groupBy("batch").agg(
+            F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("deliveries"),
+            F.min("arrived_at").alias("since"), F.max("arrived_at").alias("until"),
+        ).collect()}  # one row per batch
+        times = [r["since"] for r in log.values() if r["since"]], [r["until"] for r in log.values() if r["until"]]
+        arr = keep_first(numbered, F.col("seq"), ["batch"])
+        if all(times):
+            same_time = stored("Applied").where(F.col("arrived_at").isNull() | F.col("arrived_at").between(min(times[0]), max(times[1])))
+            arr = arr.join(same_time.select("seq"), "seq", "left_anti")
+        arr = stage("arrivals", arr)
+
+        # 2. Artists: the earliest row of every unknown name key creates one.
+        candidates = _artists_of_arrivals(arr)
+        if records is not None:
+            landed = _artists_of_records(records.withColumn("batch", F.col("batch") + b))
+            candidates = candidates.unionByName(landed, allowMissingColumns=True)
+        order = ["batch", "seq", *[c for c in ("source_file", "source_line") if c in candidates.columns]]
+        firsts = keep_first(candidates.withColumn("_nk", null_safe_key("artistName")), F.col("_nk"), order)
         known = _semi_by(stored("Artists"), null_safe_key("artistName"), firsts, "_nk").select("_nk")
-        painting_made = F.col("kind") == "painting"
-        created = firsts.join(known, "_nk", "left_anti").select(
-            "seq",
-            painting_made.alias("from_painting"),
-            "artistName", "nationality",
-            F.when(~painting_made, F.col("citizenship")).alias("citizenship"),
-            F.when(~painting_made, F.col("gender")).alias("gender"),
-            "movement",
-            F.when(~painting_made, whole_number("birthYear")).alias("birthYear"),
-            F.when(painting_made, first_year("dateYear")).alias("firstYear"),
-            F.when(painting_made, first_year("dateYear")).alias("lastYear"),
-            "paintingSchool",
-            F.when(painting_made, F.col("style")).alias("styles"),
-        )
+        created = firsts.join(known, "_nk", "left_anti").drop("_nk")
         created = stage("artists", assign_positions(created, "seq", "artistId", start=marks["max_artist"]))
 
         # 3. Movements of created artists, matched untrimmed by key.
-        mv = created.where(F.col("movement").isNotNull()).withColumn("_key", name_key("movement"))
-        new_mv = _new_names(mv, "_key", ["seq"], stored("Movements"), "movementName")
-        new_mv = stage(
-            "movements",
-            assign_ids(new_mv.select("_key", F.col("movement").alias("movementName"), "seq"), "_key", "movementId", start=marks["max_movement"]),
-        )
-        mv_ids = (
-            _semi_by(stored("Movements"), name_key("movementName"), mv, "_key").select("_key", "movementId")
-            .unionByName(new_mv.select("_key", "movementId"))
-        )
-        created = stage("artists_linked", created.withColumn("_key", name_key("movement")).join(mv_ids, "_key", "left").drop("_key"))
+        named = created.where(F.col("movement").isNotNull()).withColumns({"_key": name_key("movement"), "item": F.col("movement")})
+        known = _add_names(wh, "Movements", named, order, "movementName", "movementId", marks["max_movement"], stored("Movements"))
+        ids = known.unionByName(written("Movements").select(name_key("movementName").alias("_key"), "movementId"))
+        wh.write("Artists", created.withColumn("_key", name_key("movement")).join(ids, "_key", "left"))
 
         # 4. Institutions from the created artists' trimmed school items (blank items too).
         schools = created.select(
-            "artistId", "seq", F.posexplode(list_items("paintingSchool", trim=True)).alias("pos", "item")
+            "artistId", *order, F.posexplode(list_items("paintingSchool", trim=True)).alias("pos", "item")
         ).withColumn("_key", name_key("item"))
-        new_inst = _new_names(schools, "_key", ["seq", "pos"], stored("Institutions"), "institutionName")
-        new_inst = stage(
-            "institutions",
-            assign_ids(new_inst.select("_key", F.col("item").alias("institutionName"), "seq"), "_key", "institutionId", start=marks["max_institution"]),
-        )
-        inst_ids = (
-            _semi_by(stored("Institutions"), name_key("institutionName"), schools, "_key").select("_key", "institutionId")
-            .unionByName(new_inst.select("_key", "institutionId"))
-        )
-        new_artist_links = stage(
-            "artist_links", schools.select("artistId", "_key").distinct().join(inst_ids, "_key").select("artistId", "institutionId")
-        )
+        known = _add_names(wh, "Institutions", schools, [*order, "pos"], "institutionName", "institutionId", marks["max_institution"], stored("Institutions"))
+        ids = known.unionByName(written("Institutions").select(name_key("institutionName").alias("_key"), "institutionId"))
+        wh.write("ArtistInstitutions", schools.select("artistId", "batch", "_key").distinct().join(ids, "_key"))
 
-        # 5. Paintings, each with its stored or created artist (plain key: NULL names stay unlinked).
+        # 5. Paintings, each with its stored or created artist (plain key: NULL names stay unlinked),
+        # that artist's attributes and institutions.
         pa = arr.where(F.col("kind") == "painting").withColumn("_key", name_key("artistName"))
         pa = assign_positions(pa, "seq", "paintingId", start=marks["max_painting"])
-        artist_rows = (
-            _semi_by(stored("Artists"), name_key("artistName"), pa, "_key")
-            .select("_key", "artistId", "artistName", "gender", "birthYear", "nationality", "citizenship", "movementId")
-            .unionByName(
-                created.withColumn("_key", name_key("artistName")).select(
-                    "_key", "artistId", "artistName", "gender", "birthYear", "nationality", "citizenship", "movementId"
-                )
-            )
+        artists = _semi_by(stored("Artists").select(*ARTIST_SIDE), name_key("artistName"), pa, "_key").unionByName(
+            written("Artists").select(*ARTIST_SIDE, name_key("artistName").alias("_key"))
         )
-        artist_side = artist_rows.select(
-            "_key",
-            F.col("artistId").alias("artist_artistId"),
-            F.col("artistName").alias("a_name"),
-            F.col("gender").alias("a_gender"),
-            F.col("birthYear").alias("a_birthYear"),
-            F.col("nationality").alias("a_nationality"),
-            F.col("citizenship").alias("a_citizenship"),
-            "movementId",
+        links = stored("ArtistInstitutions").join(artists.select("artistId"), "artistId", "left_semi")
+        links = links.unionByName(written("ArtistInstitutions").drop("batch"))
+        side = artists.join(links.groupBy("artistId").agg(F.collect_list("institutionId").alias("institutionIds")), "artistId", "left").select(
+            "_key", "movementId", "institutionIds", F.col("artistId").alias("artist_artistId"),
+            *[F.col(c).alias("a_name" if c == "artistName" else f"a_{c}") for c in ARTIST_SIDE[1:-1]],
         )
-        paintings = stage("paintings", pa.join(artist_side, "_key", "left").drop("_key"))
+        paintings = stage("paintings", pa.join(side, "_key", "left").drop("_key"))
 
         # 6. Styles from the paintings' trimmed style items (blank and 'Unknown' too).
         items = paintings.select(
-            "paintingId", "seq", F.posexplode(list_items("style", trim=True)).alias("pos", "item")
+            "paintingId", "batch", "seq", F.posexplode(list_items("style", trim=True)).alias("pos", "item")
         ).withColumn("_key", name_key("item"))
-        new_styles = _new_names(items, "_key", ["seq", "pos"], stored("Styles"), "styleName")
-        new_styles = stage(
-            "styles",
-            assign_ids(new_styles.select("_key", F.col("item").alias("styleName"), "seq"), "_key", "styleId", start=marks["max_style"]),
-        )
-        style_rows = (
-            _semi_by(stored("Styles"), name_key("styleName"), items, "_key")
-            .select("_key", "styleId", "styleName", "firstDate", "majorLocation")
-            .unionByName(new_styles.select("_key", "styleId", "styleName", F.lit(None).cast("int").alias("firstDate"), F.lit(None).cast("string").alias("majorLocation")))
-        )
-        new_links = stage(
-            "painting_links", items.select("paintingId", "_key").distinct().join(style_rows.select("_key", "styleId"), "_key").select("paintingId", "styleId")
-        )
+        known = _add_names(wh, "Styles", items, ["batch", "seq", "pos"], "styleName", "styleId", marks["max_style"], stored("Styles"))
+        ids = known.unionByName(written("Styles").select(name_key("styleName").alias("_key"), "styleId"))
+        wh.write("PaintingStyles", items.select("paintingId", "batch", "_key").distinct().join(ids, "_key"))
 
-        # 7. Fact rows of the new paintings from the state after this batch.
-        artist_ids = paintings.where(F.col("artist_artistId").isNotNull()).select(F.col("artist_artistId").alias("artistId"))
-        links_of_artists = (
-            stored("ArtistInstitutions").join(stage("artist_ids", artist_ids.distinct()), "artistId", "left_semi")
-            .select("artistId", "institutionId")
-            .unionByName(new_artist_links)
-        )
-        per_artist = links_of_artists.groupBy(F.col("artistId").alias("artist_artistId")).agg(
-            F.collect_list("institutionId").alias("institutionIds")
-        )
-        staged = paintings.join(per_artist, "artist_artistId", "left")
-        # Only the stored dimension rows this batch refers to (stored tables are scanned, not shuffled).
-        used_mv = stage("movement_ids", paintings.select("movementId").where(F.col("movementId").isNotNull()).distinct())
-        used_inst = stage("institution_ids", links_of_artists.select("institutionId").distinct())
-        movements = (
-            stored("Movements").join(used_mv, "movementId", "left_semi")
-            .select("movementId", "movementName", "periodStart", "majorLocation")
-            .unionByName(
-                new_mv.select("movementId", "movementName", F.lit(None).cast("int").alias("periodStart"), F.lit(None).cast("string").alias("majorLocation"))
-            )
-        )
-        institutions = (
-            stored("Institutions").join(used_inst, "institutionId", "left_semi")
-            .select("institutionId", "institutionName", "institutionLocation")
-            .unionByName(new_inst.select("institutionId", "institutionName", F.lit(None).cast("string").alias("institutionLocation")))
-        )
-        styles = style_rows.select("styleId", "styleName", "firstDate", "majorLocation")
-        facts = fact_rows(staged, new_links, movements, styles, institutions)
+        # 7. Fact rows of the new paintings from the state after their batch (independent writes run as
+        # concurrent jobs), then commit.
+        def all_of(table: str) -> DataFrame:
+            return stored(table).unionByName(written(table).drop("batch"))
 
-        # 8. Write this batch's partitions (independent writes, run as concurrent jobs), then commit.
-        applied = arr.join(created.select("seq", F.lit(True).alias("created")), "seq", "left").select(
-            "seq", "kind", "artistName", F.coalesce("created", F.lit(False)).alias("created")
+        facts = fact_rows(
+            paintings, written("PaintingStyles"), all_of("Movements"), all_of("Styles"), all_of("Institutions"), carry=["batch"]
         )
-        outputs = [
-            ("Artists", created), ("Movements", new_mv), ("Institutions", new_inst),
-            ("ArtistInstitutions", new_artist_links), ("Paintings", paintings), ("Styles", new_styles),
-            ("PaintingStyles", new_links), ("PaintData", facts), ("Applied", applied),
-        ]
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            for done in [pool.submit(wh.write, table, df, b) for table, df in outputs]:
+        creators = created.where(F.col("seq").isNotNull()).select("seq", F.lit(True).alias("created"))
+        applied = arr.join(creators, "seq", "left").withColumn("created", F.coalesce("created", F.lit(False)))
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            for done in [pool.submit(wh.write, table, df) for table, df in [("Paintings", paintings), ("PaintData", facts), ("Applied", applied)]]:
                 done.result()
-        wh.commit(b, writer=writer, source=source)
+        if keeps_marts(seen):
+            write_marts(wh, batches)
+        new = {r["batch"]: r["n"] for r in written("Applied").groupBy("batch").agg(F.count(F.lit(1)).alias("n")).collect()}
+        rows = []
+        for number, row in zip(batches, commits, strict=True):
+            counts = {c: log[number][c] for c in ("first_seq", "last_seq", "deliveries", "until")} if number in log else {}
+            rows.append({"batch": number, **counts, "applied": new.get(number, 0), **row})
+        wh.commit_all(rows, seen=len(seen))
     finally:
         _drop_dir(spark, stage_root)
 
 
+def apply_arrivals(spark: SparkSession, wh: Warehouse, batch: DataFrame, source: int, writer: str = WRITER) -> None:
+    """Apply micro-batch `source` of a writer's feed and commit it, unless it is committed already."""
+    if not wh.has_committed(writer, source):
+        apply_batches(spark, wh, [{"writer": writer, "source": source}], batch.withColumn("batch", F.lit(0)))
+
+
 def start_ingest(
     spark: SparkSession,
     arrivals_path: str,

@@ -29,19 +29,19 @@ def arrival(seq, kind, **fields):
     return row
 
 
+# A painting by an unknown artist comes twice, its artist's own row later and under another spelling;
+# style and school lists repeat items or leave them blank; a painting has no artist name.
 FEED = [
-    arrival(1, "artist", artistName="Mira Holt", movement="Tidal School", birthYear="1871",
-            paintingSchool="Harbour Academy, Cove Studio"),
-    arrival(2, "painting", artistName="Mira Holt", dateYear="1904", style="Glasswork", tags="[harbour, dusk]"),
-    arrival(3, "painting", artistName="Oda Fenwick", dateYear="1913", style="Foldism, Late Lumen, Glasswork",
-            tags="[orchard]", nationality="Norwegian", movement="Lantern Group",
-            paintingSchool="Hill Street Workshop"),
+    arrival(1, "painting", artistName="Émil Varga", style="Etching,Etching, Relief", dateYear="ca. 1922", movement="Quiet Line"),
+    arrival(1, "painting", artistName="Émil Varga", style="Etching,Etching, Relief", dateYear="ca. 1922", movement="Quiet Line"),
+    arrival(2, "artist", artistName="emil varga", gender="male", movement="Other Line", paintingSchool="Other School"),
+    arrival(3, "artist", artistName="Ines Pohl", movement="seed movement", paintingSchool="COVE STUDIO,, Cove Studio", birthYear="1899.0"),
 ]
 MORE = [
-    arrival(4, "artist", artistName="oda fenwick", movement="Ignored", paintingSchool="Ignored School"),
-    arrival(5, "painting", artistName="Late Painter", style="Late Lumen,, NEW style", dateYear="c. 1777"),
-    arrival(6, "artist", artistName="Late Painter", gender="female", birthYear="1750"),
-    arrival(7, "painting", artistName=None, style="Glasswork"),
+    arrival(4, "painting", artistName="INES POHL", style="relief", dateYear="1931-33"),
+    arrival(5, "painting", artistName=None, style="Unknown, foldism"),
+    arrival(6, "artist", artistName=None, movement="Quiet line"),
+    arrival(7, "painting", artistName="Ines  Pohl", style=None),
 ]
 
 
@@ -63,29 +63,41 @@ def fed_rows(wh, table):
     return wh.read(table).where(F.col("batch") > BULK)
 
 
-def test_golden_scenario(spark, inputs):
+def feed(spark, rows):
+    return spark.createDataFrame([tuple(a.get(f.name) for f in ARRIVALS.fields) for a in rows], ARRIVALS)
+
+
+def test_feed_creates_links_and_fact_rows(spark, inputs):
     wh = fresh(spark, inputs)
-    apply_arrivals(spark, wh, spark.createDataFrame([tuple(a.get(f.name) for f in ARRIVALS.fields) for a in FEED], ARRIVALS), 0)
-    counts = {t: fed_rows(wh, t).count() for t in
-              ["Artists", "Movements", "Institutions", "ArtistInstitutions", "Paintings", "Styles", "PaintingStyles", "PaintData"]}
-    assert counts == {"Artists": 2, "Movements": 2, "Institutions": 2, "ArtistInstitutions": 3, "Paintings": 2,
-                      "Styles": 1, "PaintingStyles": 4, "PaintData": 5}
-    a2 = fed_rows(wh, "Artists").where(F.col("artistName") == "Oda Fenwick").first()
-    assert (a2["firstYear"], a2["lastYear"], a2["from_painting"]) == (1913, 1913, True)
-    facts = {
-        (r["Year"], r["Artist"], r["BirthYear"], r["Nationality"], r["Movement"], r["Institution"],
-         r["InstitutionLocation"], r["Style"], r["StyleOrigin"])
-        for r in fed_rows(wh, "PaintData").collect()
-    }
-    assert facts == {
-        ("1904", "Mira Holt", 1871, None, "Tidal School", "Harbour Academy", None, "Glasswork", None),
-        ("1904", "Mira Holt", 1871, None, "Tidal School", "Cove Studio", "Iceland", "Glasswork", None),
-        ("1913", "Oda Fenwick", None, "Norwegian", "Lantern Group", "Hill Street Workshop", None, "Foldism", "Malta"),
-        ("1913", "Oda Fenwick", None, "Norwegian", "Lantern Group", "Hill Street Workshop", None, "Late Lumen", "Malta"),
-        ("1913", "Oda Fenwick", None, "Norwegian", "Lantern Group", "Hill Street Workshop", None, "Glasswork", None),
+    apply_arrivals(spark, wh, feed(spark, FEED + MORE), 0)
+    # Two spaces make another name; the nameless artist row is an artist of its own.
+    artists = {(r["artistName"], r["seq"], r["from_painting"], r["birthYear"], r["firstYear"], r["gender"]) for r in fed_rows(wh, "Artists").collect()}
+    assert artists == {
+        ("Émil Varga", 1, True, None, 1922, None), ("Ines Pohl", 3, False, 1899, None, None),
+        (None, 6, False, None, None, None), ("Ines  Pohl", 7, True, None, None, None),
     }
-    # New ids continue after the stored maximum.
+    names = {t: sorted(r[0] for r in fed_rows(wh, t).select(c).collect()) for t, c in
+             [("Movements", "movementName"), ("Styles", "styleName"), ("Institutions", "institutionName")]}
+    assert names == {"Movements": ["Quiet Line"], "Styles": ["Etching", "Relief", "Unknown"], "Institutions": [""]}
+    facts = sorted(
+        (r["seq"], r["Artist"] or "", r["Movement"] or "", r["Institution"], r["InstitutionLocation"], r["Style"], r["StyleOrigin"])
+        for r in fed_rows(wh, "PaintData").collect()
+    )
+    assert sorted(facts, key=str) == sorted([
+        (1, "Émil Varga", "Quiet Line", None, None, "Etching", None),
+        (1, "Émil Varga", "Quiet Line", None, None, "Relief", None),
+        (4, "Ines Pohl", "Seed Movement", "Cove Studio", "Iceland", "Relief", None),
+        (4, "Ines Pohl", "Seed Movement", "", None, "Relief", None),
+        (5, "", "", None, None, "Unknown", None),
+        (5, "", "", None, None, "Foldism", "Malta"),
+        (7, "Ines  Pohl", "", None, None, None, None),
+    ], key=str)
+    # New ids continue after the stored maximum; the log tells what the batch added.
     assert fed_rows(wh, "Paintings").agg(F.min("paintingId")).first()[0] == 2
+    log = wh.commits()[-1]
+    assert (log.first_seq, log.last_seq, log.deliveries, log.applied) == (1, 7, 8, 7)
+    assert log.added == {"Artists": 4, "Movements": 1, "Institutions": 1, "ArtistInstitutions": 2, "Paintings": 4, "Styles": 3,
+                         "PaintingStyles": 5, "PaintData": 7, "Applied": 7}
 
 
 def _facts_without_ids(wh):
@@ -97,8 +109,7 @@ def _write_feed_files(spark, parts) -> str:
     folder = tempfile.mkdtemp(prefix="easel-feed-")
     for i, rows in enumerate(parts):
         path = os.path.join(folder, f"part-{i}")
-        df = spark.createDataFrame([tuple(a.get(f.name) for f in ARRIVALS.fields) for a in rows], ARRIVALS)
-        df.coalesce(1).write.parquet(path)
+        feed(spark, rows).coalesce(1).write.parquet(path)
         stamp = time.time() - 1000 + i * 10
         for root, _, files in os.walk(path):
             for name in files:
@@ -112,7 +123,7 @@ def test_batches_replays_and_restart_change_only_ids(spark, inputs):
     apply_arrivals(spark, one, all_rows, 0)
 
     # The same feed cut into files, with a replayed delivery in a later file.
-    parts = [FEED[:1], FEED[1:] + MORE[:1], [FEED[1]] + MORE[1:2], MORE[2:]]
+    parts = [FEED[:1], FEED[1:3], FEED[3:] + [FEED[0]] + MORE[:1], MORE[1:]]
     folder = _write_feed_files(spark, parts)
     streamed = fresh(spark, inputs)
     checkpoint = tempfile.mkdtemp(prefix="easel-ckpt-")
@@ -130,8 +141,7 @@ def test_batches_replays_and_restart_change_only_ids(spark, inputs):
 
 def test_landing_merge_between_two_batches_keeps_every_row(spark, inputs):
     wh = fresh(spark, inputs)
-    feed = lambda rows: spark.createDataFrame([tuple(a.get(f.name) for f in ARRIVALS.fields) for a in rows], ARRIVALS)
-    apply_arrivals(spark, wh, feed(FEED), 0)
+    apply_arrivals(spark, wh, feed(spark, FEED), 0)
     # What a crashed attempt wrote never shows.
     wh.write("Artists", wh.read("Artists").drop("batch").limit(1), wh.next_batch())
     columns = ", ".join(f"{c} STRING" for c in ARTIST_FIELDS)
@@ -139,24 +149,8 @@ def test_landing_merge_between_two_batches_keeps_every_row(spark, inputs):
     record = spark.createDataFrame([("a.csv", 2, *{**blank, "artistName": "Landed Painter"}.values())], f"file_name STRING, line_no BIGINT, {columns}")
     assert merge_new_artists(wh, record).count() == 1
     assert merge_new_artists(wh, record).count() == 0
-    apply_arrivals(spark, wh, feed(MORE), 1)
+    apply_arrivals(spark, wh, feed(spark, MORE), 1)
     names = [r["artistName"] for r in wh.read("Artists").collect()]
-    assert sorted(names, key=str) == sorted(["Seed Painter", "Mira Holt", "Oda Fenwick", "Landed Painter", "Late Painter"])
+    assert sorted(names, key=str) == sorted(["Seed Painter", "Émil Varga", "Ines Pohl", "Landed Painter", None, "Ines  Pohl"], key=str)
     ids = [r["artistId"] for r in wh.read("Artists").collect()]
     assert len(set(ids)) == len(ids)
-
-
-def test_late_artist_and_blank_items(spark, inputs):
-    wh = fresh(spark, inputs)
-    apply_arrivals(spark, wh, spark.read.parquet(os.path.join(inputs, "arrivals.parquet")), 0)
-    artists = {r["artistName"]: r for r in fed_rows(wh, "Artists").collect()}
-    # The painting arrival created the artist; the later artist row changed nothing.
-    assert artists["Late Painter"]["from_painting"] is True and artists["Late Painter"]["gender"] is None
-    assert "oda fenwick" not in artists
-    new_styles = {r["styleName"] for r in fed_rows(wh, "Styles").collect()}
-    assert new_styles == {"Glasswork", "", "NEW style"}
-    applied = {r["seq"]: r["created"] for r in fed_rows(wh, "Applied").collect()}
-    assert applied[4] is False and applied[6] is False
-    # A painting without artist name is stored unlinked.
-    p7 = fed_rows(wh, "Paintings").where(F.col("seq") == 7).first()
-    assert p7["artist_artistId"] is None
