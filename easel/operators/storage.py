@@ -246,6 +246,11 @@ class Warehouse:
     def _files(self, root: str, table: str) -> DataFrame:
         return self.spark.read.schema(_schema(table)).parquet(os.path.join(root, table))
 
+    def batches_of(self, table: str, commits: list[T.Row]) -> list[int]:
+        """The batches whose rows `table` holds as of `commits`."""
+        replaced = {b for c in commits for b in (c.replaces or {}).get(table, [])}
+        return [c.batch for c in commits if c.batch not in replaced and (c.added or {}).get(table)]
+
     def read(self, table: str, batches: list[int] | None = None, commits: list[T.Row] | None = None) -> DataFrame:
         """Committed rows of `table` as of `commits` (by default, all until now), or exactly the given batches.
 
@@ -255,8 +260,7 @@ class Warehouse:
         if commits is None:
             commits = self.commits()
         if batches is None:
-            replaced = {b for c in commits for b in (c.replaces or {}).get(table, [])}
-            batches = [c.batch for c in commits if c.batch not in replaced and (c.added or {}).get(table)]
+            batches = self.batches_of(table, commits)
         roots = {c.batch: c.root for c in commits}
         parts: dict[str, list[int]] = {}
         for b in batches:

@@ -17,9 +17,11 @@ from easel.operators.dimensions import build_bridge
 from easel.operators.identity import assign_ids, keep_first
 from easel.operators.relational import latest
 from easel.operators.storage import BULK, Warehouse
-from easel.plans import marts, profiles, reports
+from easel.plans import influence, marts, profiles, reports
 from easel.plans.art import ARTIST_COLUMNS, FACT_COLUMNS, PAINTING_COLUMNS, build_warehouse, read_csv_sources, read_sources
 from easel.plans.builds import bulk_warehouse, daily_warehouse, ingested_warehouse, rebuilt_warehouse
+from easel.plans.backfill import backfill_artists
+from easel.plans.refresh import refresh_dimensions
 from easel.session import fingerprint, work_dir
 from easel.sources import landing
 from easel.sources.schemas import ARTIST_INT_FIELDS
@@ -452,6 +454,28 @@ def daily_warehouse_run(spark, sf_dir):
     return daily.created_artists(daily_warehouse(spark, sf_dir, with_landing_files=True))
 
 
+def _branch(spark, sf_dir, wh: Warehouse, name: str) -> Warehouse:
+    """A warehouse of its own that starts from the rows of `wh`."""
+    return wh.branch(work_dir(spark, name, fingerprint(os.path.abspath(sf_dir)), uuid.uuid4().hex))
+
+
+def refresh_after_ingest(spark, sf_dir):
+    """Years and origins recomputed after the whole feed; the names whose values changed."""
+    wh = _branch(spark, sf_dir, ingested_warehouse(spark, sf_dir), "refresh")
+    return refresh_dimensions(wh, read_sources(spark, sf_dir)).drop("batch")
+
+
+def artist_backfill(spark, sf_dir):
+    """The artist table completed from the paintings; the artists created or filled."""
+    bulk = bulk_warehouse(spark, sf_dir)
+    return backfill_artists(_branch(spark, sf_dir, bulk, "backfill")).drop("batch")
+
+
+def influence_rank(spark, sf_dir):
+    """Artists ranked by their direct and indirect influence."""
+    return influence.influence_rank(_table(spark, sf_dir, "Artists"))
+
+
 def _tables(wh: Warehouse) -> dict[str, DataFrame]:
     return {t: wh.read(t) for t in ["Artists", "Paintings", "Movements", "Styles", "Institutions", "PaintingStyles", "ArtistInstitutions"]}
 

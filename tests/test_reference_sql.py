@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from easel.plans import art_sql, jobs, marts_sql, reports_sql
+from easel.plans import art_sql, jobs, marts_sql, refresh_sql, reports_sql
 from easel.sources import landing_sql
-from easel.streaming import ingest_sql
+from easel.streaming import daily_sql, ingest_sql
 from oracle import assert_same, duck
 
 # job name -> (reference SQL, ordered, columns whose values are open ids)
@@ -70,6 +70,10 @@ CASES = {
     "ingest_artist_institution_links": (ingest_sql.INGEST_ARTIST_INSTITUTION_LINKS_SQL, False, ()),
     "ingest_new_paintings": (ingest_sql.INGEST_NEW_PAINTINGS_SQL, False, ()),
     "ingest_ignored_artist_arrivals": (ingest_sql.INGEST_IGNORED_ARTIST_ARRIVALS_SQL, False, ()),
+    "ingest_batch_log": (daily_sql.INGEST_BATCH_LOG_SQL, False, ()),
+    "stored_marts": (daily_sql.STORED_MART_CHANGES_SQL, False, ()),
+    "refresh_after_ingest": (refresh_sql.DIMENSION_REFRESH_SQL, False, ()),
+    "artist_backfill": (refresh_sql.ARTIST_BACKFILL_SQL, False, ()),
     "ingest_arrivals_stream": (ingest_sql.INGEST_ARRIVALS_STREAM_SQL, False, ()),
 }
 
