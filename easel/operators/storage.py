@@ -196,14 +196,15 @@ class Warehouse:
         the writer has taken into account: with more, its ids may be taken.
         """
         numbers = [row["batch"] for row in rows]
-        sizes = None
         id_of = {table: id_col for table, id_col, _ in ID_COLUMNS}
+        rows_of = None
         for table in sorted(self._written):
             part = self._files(self.root, table).where(F.col("batch").isin(numbers))
-            top = F.max(id_of[table]) if table in id_of else F.lit(None).cast("long")
-            part = part.groupBy("batch").agg(F.count(F.lit(1)).alias("n"), top.alias("top")).withColumn("table", F.lit(table))
-            sizes = part if sizes is None else sizes.unionByName(part)
-        found = sizes.collect() if sizes is not None else []  # one row per table and batch
+            part = part.select(F.lit(table).alias("table"), "batch", (F.col(id_of[table]) if table in id_of else F.lit(None)).cast("long").alias("id"))
+            rows_of = part if rows_of is None else rows_of.unionAll(part)
+        found = []  # one row per table and batch
+        if rows_of is not None:
+            found = rows_of.groupBy("table", "batch").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top")).collect()
         earlier = self.commits()
         if seen is not None and len(earlier) != seen:
             raise ConcurrentCommit(f"{len(earlier) - seen} commits since the warehouse was read")
@@ -212,11 +213,11 @@ class Warehouse:
             tops = [c[mark] or 0 for c in earlier] + [r["top"] or 0 for r in found if r["table"] == table]
             marks[mark] = max(tops, default=0)
         build = build or next((c.build for c in earlier if c.batch == BULK), None)
-        full = [
-            {**{c: None for c in COMMITS.names}, **marks, "build": build, **row,
-             "added": {t: next((r["n"] for r in found if r["table"] == t and r["batch"] == row["batch"]), 0) for t in self._written}}
-            for row in rows
-        ]
+        full = []
+        for row in rows:
+            sizes = {r["table"]: r["n"] for r in found if r["batch"] == row["batch"]}
+            added = {table: sizes.get(table, 0) for table in self._written}
+            full.append({**dict.fromkeys(COMMITS.names), **marks, "build": build, "applied": added.get("Applied"), **row, "added": added})
         # One file, which appears whole or not at all.
         self.spark.createDataFrame([tuple(r[c] for c in COMMITS.names) for r in full], COMMITS).coalesce(1).write.mode("append").parquet(self.path("_commits"))
         self._written = set()

@@ -1,9 +1,8 @@
 """Warehouses built from an input folder, shared by the jobs of one session.
 
 The warehouse is built once per session and input folder, under the
-session's shared checkpoint directory.  The arrivals stream appends its
-batches to that same warehouse; jobs about the bulk build read its batch
-only, jobs about the maintained warehouse read every committed batch.
+session's shared checkpoint directory.  Jobs that keep a warehouse current
+do so in branches of it, which start from its rows without copying them.
 """
 
 from __future__ import annotations
@@ -58,7 +57,7 @@ def ingested_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
 
     key = _key(spark, sf_dir)
     if key not in _INGESTED:
-        wh = bulk_warehouse(spark, sf_dir)
+        wh = bulk_warehouse(spark, sf_dir).branch(work_dir(spark, "ingested", fingerprint(key[1]), uuid.uuid4().hex))
         ingest_all(spark, arrivals_source(sf_dir), wh, on_commit=refresh_marts)
         _INGESTED[key] = wh
     return _INGESTED[key]

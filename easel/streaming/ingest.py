@@ -93,6 +93,12 @@ def _artists_of_records(records: DataFrame) -> DataFrame:
     return typed.withColumnsRenamed({"file_name": "source_file", "line_no": "source_line"})
 
 
+def at_once(*steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs; their results."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
+
+
 def _add_names(
     wh: Warehouse, table: str, items: DataFrame, order: list[str], name: str, id_col: str, start: int, stored: DataFrame
 ) -> DataFrame:
@@ -160,27 +166,42 @@ def _apply_batches(spark: SparkSession, wh: Warehouse, commits: list[dict], arri
         order = ["batch", "seq", *[c for c in ("source_file", "source_line") if c in candidates.columns]]
         firsts = keep_first(candidates.withColumn("_nk", null_safe_key("artistName")), F.col("_nk"), order)
         known = _semi_by(stored("Artists"), null_safe_key("artistName"), firsts, "_nk").select("_nk")
-        created = firsts.join(known, "_nk", "left_anti").drop("_nk")
-        created = stage("artists", assign_positions(created, "seq", "artistId", start=marks["max_artist"]))
+        created = firsts.join(known, "_nk", "left_anti")
+        created = stage("artists", assign_ids(created, "_nk", "artistId", start=marks["max_artist"]).drop("_nk"))
 
         # 3. Movements of created artists, matched untrimmed by key.
-        named = created.where(F.col("movement").isNotNull()).withColumns({"_key": name_key("movement"), "item": F.col("movement")})
-        known = _add_names(wh, "Movements", named, order, "movementName", "movementId", marks["max_movement"], stored("Movements"))
-        ids = known.unionByName(written("Movements").select(name_key("movementName").alias("_key"), "movementId"))
-        wh.write("Artists", created.withColumn("_key", name_key("movement")).join(ids, "_key", "left"))
+        def movements() -> None:
+            named = created.where(F.col("movement").isNotNull()).withColumns({"_key": name_key("movement"), "item": F.col("movement")})
+            known = _add_names(wh, "Movements", named, order, "movementName", "movementId", marks["max_movement"], stored("Movements"))
+            ids = known.unionByName(written("Movements").select(name_key("movementName").alias("_key"), "movementId"))
+            wh.write("Artists", created.withColumn("_key", name_key("movement")).join(ids, "_key", "left"))
 
         # 4. Institutions from the created artists' trimmed school items (blank items too).
-        schools = created.select(
-            "artistId", *order, F.posexplode(list_items("paintingSchool", trim=True)).alias("pos", "item")
-        ).withColumn("_key", name_key("item"))
-        known = _add_names(wh, "Institutions", schools, [*order, "pos"], "institutionName", "institutionId", marks["max_institution"], stored("Institutions"))
-        ids = known.unionByName(written("Institutions").select(name_key("institutionName").alias("_key"), "institutionId"))
-        wh.write("ArtistInstitutions", schools.select("artistId", "batch", "_key").distinct().join(ids, "_key"))
-
-        # 5. Paintings, each with its stored or created artist (plain key: NULL names stay unlinked),
-        # that artist's attributes and institutions.
-        pa = arr.where(F.col("kind") == "painting").withColumn("_key", name_key("artistName"))
-        pa = assign_positions(pa, "seq", "paintingId", start=marks["max_painting"])
+        def institutions() -> None:
+            schools = created.select(
+                "artistId", *order, F.posexplode(list_items("paintingSchool", trim=True)).alias("pos", "item")
+            ).withColumn("_key", name_key("item"))
+            known = _add_names(wh, "Institutions", schools, [*order, "pos"], "institutionName", "institutionId", marks["max_institution"], stored("Institutions"))
+            ids = known.unionByName(written("Institutions").select(name_key("institutionName").alias("_key"), "institutionId"))
+            wh.write("ArtistInstitutions", schools.select("artistId", "batch", "_key").distinct().join(ids, "_key"))
+
+        # 5. Paintings in seq order, and styles from their trimmed style items (blank and 'Unknown' too).
+        def styles() -> DataFrame:
+            numbered = assign_positions(arr.where(F.col("kind") == "painting"), "seq", "paintingId", start=marks["max_painting"])
+            paintings = stage("numbered", numbered)
+            items = paintings.select(
+                "paintingId", "batch", "seq", F.posexplode(list_items("style", trim=True)).alias("pos", "item")
+            ).withColumn("_key", name_key("item"))
+            known = _add_names(wh, "Styles", items, ["batch", "seq", "pos"], "styleName", "styleId", marks["max_style"], stored("Styles"))
+            ids = known.unionByName(written("Styles").select(name_key("styleName").alias("_key"), "styleId"))
+            wh.write("PaintingStyles", items.select("paintingId", "batch", "_key").distinct().join(ids, "_key"))
+            return paintings
+
+        _, _, pa = at_once(movements, institutions, styles)
+
+        # 6. Each painting's stored or created artist (plain key: NULL names stay unlinked), with that
+        # artist's attributes and institutions.
+        pa = pa.withColumn("_key", name_key("artistName"))
         artists = _semi_by(stored("Artists").select(*ARTIST_SIDE), name_key("artistName"), pa, "_key").unionByName(
             written("Artists").select(*ARTIST_SIDE, name_key("artistName").alias("_key"))
         )
@@ -192,16 +213,7 @@ def _apply_batches(spark: SparkSession, wh: Warehouse, commits: list[dict], arri
         )
         paintings = stage("paintings", pa.join(side, "_key", "left").drop("_key"))
 
-        # 6. Styles from the paintings' trimmed style items (blank and 'Unknown' too).
-        items = paintings.select(
-            "paintingId", "batch", "seq", F.posexplode(list_items("style", trim=True)).alias("pos", "item")
-        ).withColumn("_key", name_key("item"))
-        known = _add_names(wh, "Styles", items, ["batch", "seq", "pos"], "styleName", "styleId", marks["max_style"], stored("Styles"))
-        ids = known.unionByName(written("Styles").select(name_key("styleName").alias("_key"), "styleId"))
-        wh.write("PaintingStyles", items.select("paintingId", "batch", "_key").distinct().join(ids, "_key"))
-
-        # 7. Fact rows of the new paintings from the state after their batch (independent writes run as
-        # concurrent jobs), then commit.
+        # 7. Fact rows of the new paintings from the state after their batch, then commit.
         def all_of(table: str) -> DataFrame:
             return stored(table).unionByName(written(table).drop("batch"))
 
@@ -210,16 +222,13 @@ def _apply_batches(spark: SparkSession, wh: Warehouse, commits: list[dict], arri
         )
         creators = created.where(F.col("seq").isNotNull()).select("seq", F.lit(True).alias("created"))
         applied = arr.join(creators, "seq", "left").withColumn("created", F.coalesce("created", F.lit(False)))
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            for done in [pool.submit(wh.write, table, df) for table, df in [("Paintings", paintings), ("PaintData", facts), ("Applied", applied)]]:
-                done.result()
+        at_once(lambda: wh.write("Paintings", paintings), lambda: wh.write("PaintData", facts), lambda: wh.write("Applied", applied))
         if keeps_marts(seen):
             write_marts(wh, batches)
-        new = {r["batch"]: r["n"] for r in written("Applied").groupBy("batch").agg(F.count(F.lit(1)).alias("n")).collect()}
         rows = []
         for number, row in zip(batches, commits, strict=True):
             counts = {c: log[number][c] for c in ("first_seq", "last_seq", "deliveries", "until")} if number in log else {}
-            rows.append({"batch": number, **counts, "applied": new.get(number, 0), **row})
+            rows.append({"batch": number, **counts, **row})
         wh.commit_all(rows, seen=len(seen))
     finally:
         _drop_dir(spark, stage_root)
