@@ -21,9 +21,9 @@ RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("style",
 # What matters within a script: its end tag, and comments, which may hold whole scripts.
 SCRIPT_MARKS = re.compile(r"<!--(?!-?>)|-->|<(/?)script(?=[\s/>])", re.I)
 # Elements without content or end tag.
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+VOID = {"area", "base", "br", "col", "embed", "hr", "input", "link", "meta", "source", "track"}
 # Elements within a line of text; they neither end a block nor count in a path.
-INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var".split())
+INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 # What a start tag ends when it is still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Where such an implied end does not reach beyond.
@@ -41,6 +41,8 @@ HOLDERS = {"html", "body", "main", "article"}
 PROSE_MARKS = re.compile(r"[.,;:!?…。，]")
 # A path counts as prose from this share of the best path's score on.
 LEAST_SHARE = 0.2
+# Characters on one path from which on its text can overrule the names of elements.
+LEAST_PROSE = 100
 
 
 def _raw_end(html: str, name: str, at: int) -> int:
@@ -123,33 +125,36 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str]]:
     return blocks
 
 
-def around_article(path: tuple[str, ...]) -> bool:
+def _for_surroundings(marks: str) -> bool:
+    """Whether names say nothing but that an element surrounds an article: related-work also has another word."""
+    return any(all(ASIDE_WORDS.fullmatch(word) for word in re.split(r"[_-]", name)) for name in marks.split())
+
+
+def around_article(path: tuple[str, ...], prose: tuple[str, ...] = ()) -> bool:
     """Whether a path leads through an element that surrounds articles rather than holds them.
 
     An article within another one may be a comment or a related article, so its names count.
+    The elements around `prose` hold most of the page's prose: only plain names count there.
     """
     inside = within_article = False
-    for element in path:
+    for i, element in enumerate(path):
         name, _, marks = element.partition(".")
         holds = name in HOLDERS and not (name == "article" and within_article)
-        if name in ASIDE or name == "header" and not inside or not holds and ASIDE_WORDS.search(marks):
+        if name in ASIDE or name == "header" and not inside:
+            return True
+        if not holds and ASIDE_WORDS.search(marks) and (path[: i + 1] != prose[: i + 1] or _for_surroundings(marks)):
             return True
         inside = inside or name in ("article", "main")
         within_article = within_article or name == "article"
     return False
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page, its blocks joined by one blank; '' if there is none.
+def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+    """How much like prose the text of each tag path is.
 
-    Text length and punctuation add up per tag path. Both ratios are smoothed
-    over the paths that follow each other on the page and multiplied; the paths
-    above a share of the best score are prose, and with them all that shares
-    their container, so that headings and short paragraphs stay.
+    Text length and punctuation add up per path. Both ratios are smoothed over
+    the paths that follow each other on the page and multiplied.
     """
-    blocks = [(path, text) for path, text in blocks_of(html or "") if not around_article(path)]
-    if not blocks:
-        return ""
     length: dict[tuple[str, ...], float] = defaultdict(float)
     marks: dict[tuple[str, ...], float] = defaultdict(float)
     count: dict[tuple[str, ...], int] = defaultdict(int)
@@ -160,15 +165,37 @@ def main_text(html: str | None) -> str:
     order = list(length)
 
     def smooth(values: list[float]) -> list[float]:
-        padded = [values[0], *values, values[-1]]
+        padded = [*values[:1], *values, *values[-1:]]
         return [(padded[i] + 2 * padded[i + 1] + padded[i + 2]) / 4 for i in range(len(values))]
 
     lengths = smooth([length[p] / count[p] ** 0.5 for p in order])
     prose = smooth([1 + marks[p] for p in order])
-    score = {p: a * b for p, a, b in zip(order, lengths, prose, strict=True)}
+    return {p: a * b for p, a, b in zip(order, lengths, prose, strict=True)}
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page, its blocks joined by one blank; '' if there is none.
+
+    The paths above a share of the best score are prose, and with them all that
+    shares their container, so that headings and short paragraphs stay. Names of
+    elements only help: where they would leave out nearly all prose, as in
+    class="social-sciences", the paths decide.
+    """
+    every = blocks_of(html or "")
+    blocks = [(path, text) for path, text in every if not around_article(path)]
+    score = path_scores(blocks)
+    if len(blocks) < len(every):
+        scores = path_scores(every)
+        best = max(scores, key=scores.get)
+        enough = sum(len(text) for path, text in every if path == best) >= LEAST_PROSE
+        if enough and max(score.values(), default=0) < LEAST_SHARE * scores[best]:
+            blocks = [(path, text) for path, text in every if not around_article(path, best)]
+            score = path_scores(blocks)
+    if not blocks:
+        return ""
     least = LEAST_SHARE * max(score.values())
     # An article or main element is the container of all within; else it is the block's parent.
-    containers = {_container(p) for p in order if score[p] >= least}
+    containers = {_container(p) for p in score if score[p] >= least}
     return " ".join(text for path, text in blocks if any(path[: len(c)] == c for c in containers))
 
 
