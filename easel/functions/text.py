@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from easel.functions.names import name_key
+
 # A whole number, optionally written with a trailing ".0" (as spreadsheets export it).
 # \z, not $: in Java patterns $ also matches before a final line break.
 WHOLE_NUMBER = r"^[0-9]+(\.0)?\z"
@@ -51,8 +53,8 @@ def list_length(c: Column | str) -> Column:
 
 
 def list_position(item: Column | str, c: Column | str) -> Column:
-    """1-based position of an item in a list, 0 when absent; items are not trimmed."""
-    return F.find_in_set(_col(item), _col(c))
+    """1-based position of an item in a list by name key, 0 when absent; items are not trimmed."""
+    return F.find_in_set(name_key(item), name_key(c))
 
 
 def list_tail(c: Column | str) -> Column:

@@ -136,6 +136,8 @@ def test_list_helpers(spark):
         (None, None, None, None, None),
         ("solo", "solo", 1, 0, ""),
     ]
+    # Positions compare by name key.
+    assert _one_col(spark, ["Ana,ÉMILE"]).select(list_position(F.lit("emile"), "v")).first()[0] == 2
 
 
 def test_append_rows_pads_missing_columns(spark):
