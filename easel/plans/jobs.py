@@ -16,7 +16,7 @@ from easel.functions.text import whole_number
 from easel.operators.dimensions import build_bridge
 from easel.operators.identity import assign_ids, keep_first
 from easel.operators.relational import latest
-from easel.operators.storage import BULK, Warehouse
+from easel.operators.storage import BULK, Warehouse, define_view
 from easel.plans import influence, marts, profiles, reports
 from easel.plans.art import ARTIST_COLUMNS, FACT_COLUMNS, PAINTING_COLUMNS, build_warehouse, read_csv_sources, read_sources
 from easel.plans.builds import bulk_warehouse, daily_warehouse, ingested_warehouse, rebuilt_warehouse
@@ -129,11 +129,12 @@ def warehouse_row_counts(spark, sf_dir):
 # ---- marts -----------------------------------------------------------------------
 
 
+def _mart_view(facts: DataFrame, name: str) -> DataFrame:
+    return define_view(marts.MART_BUILDERS[name](facts), marts.VIEWS[name])
+
+
 def _view(spark, sf_dir, name: str) -> DataFrame:
-    facts = _facts(spark, sf_dir)
-    built = marts.MART_BUILDERS[name](facts)
-    built.createOrReplaceTempView(marts.VIEWS[name])
-    return spark.table(marts.VIEWS[name])
+    return _mart_view(_facts(spark, sf_dir), name)
 
 
 def grouped_paintings(spark, sf_dir):
@@ -423,12 +424,12 @@ def ingest_ignored_artist_arrivals(spark, sf_dir):
 
 def streaming_styles_per_institution(spark, sf_dir):
     """The styles-per-institution mart over bulk and streamed fact rows (committed batches only)."""
-    return marts.refresh_marts(ingested_warehouse(spark, sf_dir))[marts.VIEWS["styles_per_institution"]]
+    return _mart_view(ingested_warehouse(spark, sf_dir).read("PaintData").select(*FACT_COLUMNS), "styles_per_institution")
 
 
 def streaming_paintings_per_artist(spark, sf_dir):
     """The paintings-per-artist mart over bulk and streamed fact rows (committed batches only)."""
-    return marts.refresh_marts(ingested_warehouse(spark, sf_dir))[marts.VIEWS["paintings_per_artist"]]
+    return _mart_view(ingested_warehouse(spark, sf_dir).read("PaintData").select(*FACT_COLUMNS), "paintings_per_artist")
 
 
 # ---- daily runs ----------------------------------------------------------------------
