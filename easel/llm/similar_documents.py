@@ -24,6 +24,8 @@ SEVERAL = 12
 BINS = 512
 # Sets of a block of a large bucket, which travel once for every block there, and pairs compared at once.
 BLOCK = 2048
+# Shingles of a usual set; larger sets fill a block sooner.
+USUAL = 512
 PAIRS = 500_000
 U = np.uint64
 
@@ -132,53 +134,108 @@ def _nearest(ids: np.ndarray, a: np.ndarray, b: np.ndarray, times: np.ndarray) -
     return a[order], b[order], times[order]
 
 
-def _similar(least_percent: int, nearest: bool):
-    """Pairs (a, b) of a bucket that lie in different components and agree on enough parts to be linked.
+def _candidates(unit: pa.Table, component: np.ndarray, least_percent: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows a > b of a unit in different components that agree on enough parts to be linked, and on how many.
 
-    nearest: instead of all such pairs, the one for each set that agrees on most.
+    component may change between the turns: pairs that it has joined by then are left out.
     """
+    size, block, other = (unit.column(c).to_numpy() for c in ("n_shingles", "block", "other"))
+    signs = np.frombuffer(b"".join(unit.column("signatures").to_pylist()), np.int64).reshape(-1, PARTS)
+    # The level of the bucket is a set's own or the next.
+    step, part = np.divmod(unit.column("part").to_numpy(), PARTS)
+    sketch = np.frombuffer(b"".join(unit.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+    rows, turn = np.arange(len(size)), max(1, PAIRS // len(size))
+    for top in range(0, len(size), turn):
+        own = rows[top : top + turn, None]
+        a, b = np.nonzero((component[own] != component) & (own > rows))
+        a += top
+        near = 100 * np.minimum(size[a], size[b]) >= least_percent * np.maximum(size[a], size[b])
+        # Sets of one band also meet on the next level, where they need not be compared again.
+        near &= ((step[a] == 0) | (step[b] == 0)) & meet(block, other, a, b)
+        a, b = a[near], b[near]
+        times, first = np.zeros(len(a), np.int32), np.zeros(len(a), np.int32)
+        for at in range(0, len(a), 50_000):
+            x, y = a[at : at + 50_000], b[at : at + 50_000]
+            same = (signs[x] == signs[y]) & (signs[x] != 0)
+            times[at : at + 50_000], first[at : at + 50_000] = same.sum(axis=1), same.argmax(axis=1)
+        # Of all buckets where a pair meets, the first reports it.
+        enough = (times >= np.where(np.minimum(size[a], size[b]) >= SEVERAL, 3, 1)) & (first == part[a])
+        a, b, times = a[enough], b[enough], times[enough]
+        enough = np.ones(len(a), bool)
+        for at in range(0, len(a), 20_000):
+            x, y = a[at : at + 20_000], b[at : at + 20_000]
+            enough[at : at + 20_000] = may_be_linked(sketch[x], sketch[y], size[x] + size[y], least_percent)
+        yield a[enough], b[enough], times[enough]
+
+
+def _closest(least_percent: int):
+    """For each set of a unit the one of another component that it agrees with most often, if enough to be linked."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in runs(batches, "unit"):
             if unit.num_rows < 2:
                 continue
-            ids, size, component, block = (unit.column(c).to_numpy() for c in ("id", "n_shingles", "component", "block"))
-            other = unit.column("other").to_numpy()
-            signs = np.frombuffer(b"".join(unit.column("signatures").to_pylist()), np.int64).reshape(-1, PARTS)
-            # The level of the bucket is a set's own or the next.
-            step, part = np.divmod(unit.column("part").to_numpy(), PARTS)
-            sketch = np.frombuffer(b"".join(unit.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
-            rows, found = np.arange(len(ids)), []
-            for top in range(0, len(ids), max(1, PAIRS // len(ids))):
-                own = rows[top : top + max(1, PAIRS // len(ids)), None]
-                a, b = np.nonzero((component[own] != component) & (own < rows))
-                a += top
-                near = 100 * np.minimum(size[a], size[b]) >= least_percent * np.maximum(size[a], size[b])
-                # Sets of one band also meet on the next level, where they need not be compared again.
-                near &= ((step[a] == 0) | (step[b] == 0)) & meet(block, other, a, b)
-                a, b = a[near], b[near]
-                times, first = np.zeros(len(a), np.int32), np.zeros(len(a), np.int32)
-                for at in range(0, len(a), 50_000):
-                    x, y = a[at : at + 50_000], b[at : at + 50_000]
-                    same = (signs[x] == signs[y]) & (signs[x] != 0)
-                    times[at : at + 50_000], first[at : at + 50_000] = same.sum(axis=1), same.argmax(axis=1)
-                # Of all buckets where a pair meets, the first reports it.
-                enough = (times >= np.where(np.minimum(size[a], size[b]) >= SEVERAL, 3, 1)) & (first == part[a])
-                a, b, times = a[enough], b[enough], times[enough]
-                enough = np.ones(len(a), bool)
-                for at in range(0, len(a), 20_000):
-                    x, y = a[at : at + 20_000], b[at : at + 20_000]
-                    enough[at : at + 20_000] = may_be_linked(sketch[x], sketch[y], size[x] + size[y], least_percent)
-                a, b, times = a[enough], b[enough], times[enough]
-                found.append(_nearest(ids, np.r_[a, b], np.r_[b, a], np.tile(times, 2)) if nearest else (a, b, times))
-            a, b, times = (np.concatenate(x) for x in zip(*found, strict=True))
-            if nearest:
-                a, b, times = _nearest(ids, a, b, times)
+            ids = unit.column("id").to_numpy()
+            found = [_nearest(ids, np.r_[a, b], np.r_[b, a], np.tile(times, 2)) for a, b, times in _candidates(unit, unit.column("component").to_numpy(), least_percent)]
+            a, b, times = _nearest(ids, *(np.concatenate(x) for x in zip(*found, strict=True)))
             yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(times)], ["a", "b", "times"])
 
     return compare
 
 
+def joining_links(sets: list[np.ndarray], component: np.ndarray, pairs: Iterator[tuple[np.ndarray, ...]], least_percent: int) -> list[tuple[int, int]]:
+    """The links among pairs (a, b, times), by their shingles, that join two components; others are implied.
+
+    pairs come by turns in the order of a; component, one number per set, is updated on the way.
+    There are fewer links than sets, however many pairs are compared.
+    """
+    flat, column = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum([len(s) for s in sets])
+    columns = [column[end - len(s) : end] for s, end in zip(sets, ends, strict=True)]
+    held = np.zeros(len(flat), np.int64)
+    links = []
+
+    def compare(a: int, others: np.ndarray) -> None:
+        sizes = np.array([len(sets[b]) for b in others])
+        common = np.add.reduceat(held[np.concatenate([columns[b] for b in others])], np.cumsum(sizes) - sizes)
+        for b in others[100 * common >= least_percent * (len(sets[a]) + sizes - common)].tolist():
+            if component[a] != component[b]:
+                links.append((a, b))
+                component[component == component[b]] = component[a]
+
+    for a, b, times in pairs:
+        order = np.lexsort((-times, a))
+        a, b = a[order], b[order]
+        starts = np.flatnonzero(np.diff(a, prepend=-1))
+        for own, others in zip(a[starts].tolist(), np.split(b, starts[1:]), strict=False):
+            held[columns[own]] = 1
+            # First the likeliest partner in each component: where it is linked, the others there need no look.
+            likeliest = np.unique(component[others], return_index=True)[1]
+            for some in (others[likeliest], np.delete(others, likeliest)):
+                some = some[component[some] != component[own]]
+                for at in range(0, len(some), BLOCK // 8):
+                    compare(own, some[at : at + BLOCK // 8])
+            held[columns[own]] = 0
+    return links
+
+
+def _joining(least_percent: int):
+    """Links (a, b) that join the components of a unit, checked by the shingles that its rows carry."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in runs(batches, "unit"):
+            if unit.num_rows < 2:
+                continue
+            ids, component = unit.column("id").to_numpy(), unit.column("component").to_numpy().copy()
+            shingles = unit.column("shingles").combine_chunks().flatten().to_numpy().view(np.uint64)
+            sets = np.split(shingles, np.cumsum(unit.column("n_shingles").to_numpy())[:-1])
+            links = joining_links(sets, component, _candidates(unit, component, least_percent), least_percent)
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+    return compare
+
+
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 250):
@@ -187,21 +244,22 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
-def linked_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, least_percent: int) -> DataFrame:
-    """Those of pairs (a, b) whose shingle sets overlap enough, by counting the shingles."""
+def shingles_of(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(id, shingles) for every id in pairs (a, b), once each; stored, so that joins can split popular ids."""
     needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct().join(nodes.select("id", "doc_id", "version"), "id")
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(grows(needed), ["doc_id", "version"])
-    stored = saved(texts.select("id", "text").mapInArrow(_hashed, "id long, shingles array<long>"), "shingle-sets")
-    sets = stored.dropDuplicates(["id"])
+    return saved(texts.dropDuplicates(["id"]).select("id", "text").mapInArrow(_hashed, "id long, shingles array<long>"), "shingle-sets")
+
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """Those of pairs (a, b) whose shingle sets overlap enough, by counting the shingles."""
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     counted = both.select("a", "b", (F.size("x") + F.size("y")).alias("sum"), F.size(F.array_intersect("x", "y")).alias("common"))
-    linked = saved(counted.where(100 * F.col("common") >= least_percent * (F.col("sum") - F.col("common"))).select("a", "b"), "linked-pairs")
-    discard(stored)
-    return linked
+    return saved(counted.where(100 * F.col("common") >= least_percent * (F.col("sum") - F.col("common"))).select("a", "b"), "linked-pairs")
 
 
 def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for each row of docs.
+    """(doc_id, version, n_shingles, component_id) for each row of docs; version is a hash of its text.
 
     component_id is the smallest doc_id reached through links, where two
     documents are linked if they share least_percent of their distinct
@@ -216,7 +274,7 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
     one = F.min(F.struct("doc_id", "version", "n_shingles", "signatures", "sketch")).alias("x")
     nodes = saved(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("id").agg(one).select("id", "x.*"), "nodes")
     # Rows without an id or without words have no class.
-    known = saved(signed.select("doc_id", "n_shingles", F.when(F.expr("n_shingles > 0 AND doc_id IS NOT NULL"), F.col("id")).alias("id")), "documents")
+    known = saved(signed.select("doc_id", "version", "n_shingles", F.when(F.expr("n_shingles > 0 AND doc_id IS NOT NULL"), F.col("id")).alias("id")), "documents")
     discard(signed)
     places = nodes.select("id", "signatures").mapInArrow(_spread, "id long, bucket long, part int")
     buckets = saved(places.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("members")).where("members > 1"), "buckets")
@@ -227,46 +285,60 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
     best = met.groupBy("id").agg(F.max(F.struct("times", "pivot")).alias("x")).join(nodes.select("id", "n_shingles"), "id")
     surely_several = F.col("n_shingles") >= 2 * SEVERAL
     stars = best.where(~surely_several | (F.col("x.times") >= 3)).select(F.col("id").alias("a"), F.col("x.pivot").alias("b"))
-    links = linked_pairs(saved(stars, "stars"), docs, nodes, least_percent)
+    stars = saved(stars, "stars")
+    sets = shingles_of(stars, docs, nodes)
+    links = linked_pairs(stars, sets, least_percent)
+    discard(sets)
 
     own = F.coalesce("component", "id").alias("component")
 
-    def across(links: DataFrame, nearest: bool) -> DataFrame:
-        """Pairs of similar sets that the links so far leave in different components."""
-        placed = saved(members.join(connected(links), "id", "left").select("id", "bucket", "part", own), "placed")
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    def across(members: DataFrame, links: DataFrame) -> DataFrame:
+        """The units of those buckets whose sets the links so far leave in different components."""
+        placed = saved(members.join(connected(links), "id", "left").join(nodes.select("id", "n_shingles"), "id").select("id", "bucket", "part", "n_shingles", own), "placed")
+        # Large sets count as several, so that a unit of them takes no more memory.
+        weight = F.sum(F.ceil(F.col("n_shingles") / USUAL)).alias("members")
+        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), weight)
         mixed = saved(mixed.where("low < high").select("bucket", "members"), "mixed-buckets")
-        dealt = in_blocks(placed.join(mixed, "bucket"), BLOCK).select("id", "part", "component", "block", "other", "unit")
+        dealt = in_blocks(placed.join(mixed, "bucket"), BLOCK).select("id", "part", "n_shingles", "component", "block", "other", "unit")
         # Only the signatures on the bucket's level travel.
         level = F.expr(f"substring(signatures, 1 + {8 * PARTS} * (part div {PARTS}), {8 * PARTS})").alias("signatures")
-        units = dealt.join(nodes.select("id", "n_shingles", "signatures", "sketch"), "id").select(*dealt.columns, "n_shingles", "sketch", level)
-        units = units.repartition("unit").sortWithinPartitions("unit")
-        pairs = saved(units.mapInArrow(_similar(least_percent, nearest), "a long, b long, times int"), "pairs-across")
-        discard(placed, mixed)
-        return pairs
+        return dealt.join(nodes.select("id", "signatures", "sketch"), "id").select(*dealt.columns, "sketch", level)
+
+    def compared(units: DataFrame, compare, schema: str) -> DataFrame:
+        return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, schema)
 
     # That joins many. Next each set is compared with the most similar one of another component, which
-    # joins large groups around their origin, and at last with all that are left: few, as groups are joined.
-    closest = across(links, nearest=True).groupBy("a").agg(F.max(F.struct("times", "b")).alias("x"))
-    closest = saved(closest.select(F.least("a", "x.b").alias("a"), F.greatest("a", "x.b").alias("b")).distinct(), "closest")
-    links = links.unionByName(linked_pairs(closest, docs, nodes, least_percent))
-    rest = across(links, nearest=False).select("a", "b")
-    links = links.unionByName(linked_pairs(rest, docs, nodes, least_percent))
+    # joins large groups around their origin.
+    closest = saved(compared(across(members, links), _closest(least_percent), "a long, b long, times int"), "closest")
+    closest = closest.groupBy("a").agg(F.max(F.struct("times", "b")).alias("x"))
+    closest = saved(closest.select(F.least("a", "x.b").alias("a"), F.greatest("a", "x.b").alias("b")).distinct(), "closest-pairs")
+    sets = shingles_of(closest, docs, nodes)
+    links = links.unionByName(linked_pairs(closest, sets, least_percent))
+    # Every set that may have a link left was among those. They are few, so that their shingles can travel
+    # with them: the pairs left are checked where they meet, and leave a row only where they join components.
+    units = across(members.join(sets.select("id"), "id", "left_semi"), links).join(sets, "id")
+    links = links.unionByName(saved(compared(units, _joining(least_percent), "a long, b long"), "joining-links"))
+    discard(sets)
 
     components = connected(links)
     classes = nodes.select("id", "doc_id").join(components, "id", "left").select("id", "doc_id", own)
     classes = saved(classes, "classes")
     first = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = saved(classes.join(first, "component").select("id", "component_id"), "document-classes")
-    return known.join(classes, "id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return known.join(classes, "id", "left").select("doc_id", "version", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
-    """The rows of docs without those that are linked, over others too, to a smaller doc_id."""
-    copies = link_documents(docs, least_percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(grows(saved(copies, "copies")), "doc_id", "left_anti")
+    """The rows of docs without those that are linked, over others too, to a smaller doc_id.
+
+    Of rows that share a doc_id only those go whose own text is linked. Rows
+    without doc_id or without words stay.
+    """
+    copies = link_documents(docs, least_percent).where("doc_id != component_id").select("doc_id", "version").distinct()
+    copies = saved(copies, "copies")
+    return docs.join(grows(copies), (docs["doc_id"] == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["version"]), "left_anti")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle counts and components of similar documents, over all documents."""
-    return link_documents(read_table(spark, folder, "documents"))
+    return link_documents(read_table(spark, folder, "documents")).drop("version")

@@ -11,7 +11,7 @@ import pytest
 from easel.llm.components import connected
 from easel.llm.line_runs import delete_repeated_lines
 from easel.llm.repeated_bytes import cut_repeated_passages
-from easel.llm.similar_documents import link_documents
+from easel.llm.similar_documents import joining_links, link_documents, one_of_each
 from easel.llm.vector_links import link_vectors
 
 SCHEMA = "doc_id long, text string, id long, component string"
@@ -42,15 +42,54 @@ def groups(ids, pairs):
     return root
 
 
-def test_similar_documents(docs):
+def components_by_brute_force(texts):
+    """(set size, component) for each text."""
     sets = {}
-    for i, text in enumerate(made_up_texts()):
+    for i, text in enumerate(texts):
         words = (text or "").lower().split()
         sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     linked = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    expected = groups(sets, linked)
+    component = groups(sets, linked)
+    return {i: (len(s), component[i]) for i, s in sets.items()}
+
+
+def test_similar_documents(docs):
     rows = link_documents(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), expected[i]) for i, s in sets.items()}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == components_by_brute_force(made_up_texts())
+
+
+def test_large_group_of_copies_close_to_the_threshold(spark):
+    # Made up for the test: most copies share about three quarters of their shingles with the first text.
+    draw = random.Random(8)
+    first = [f"w{draw.randrange(10**6)}" for _ in range(150)]
+    texts = [" ".join(first)]
+    for k in range(300):
+        copy = list(first)
+        for at in draw.sample(range(150), 3 + k % 5):
+            copy[at] = f"w{draw.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    draw.shuffle(texts)
+    expected = components_by_brute_force(texts)
+    assert 10 < len({c for _, c in expected.values()}) < 290
+    rows = link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
+
+
+def test_links_that_join_components():
+    sets = [np.array(s, np.uint64) for s in ([1, 2, 3, 4], [1, 2, 3, 4, 5], [1, 2, 3, 4, 6], [7, 8, 9], [1, 7, 8, 9])]
+    a, b = np.array([(a, b) for a in range(5) for b in range(a)]).T
+    component = np.arange(5)
+    links = joining_links(sets, component, [(a, b, np.ones(len(a)))], 75)
+    assert sorted(links) == [(1, 0), (2, 0), (4, 3)]
+    assert component[0] == component[1] == component[2] != component[3] == component[4]
+
+
+def test_one_of_each_group_stays(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text, 0), (2, text.upper(), 0), (2, "a text of its own with this id", 0), (3, None, 0), (4, "", 0), (None, text, 0), (1, text, 0)]
+    # Columns of other meaning may have the names of those used inside.
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string, version int")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted((r for r in rows if r != (2, text.upper(), 0)), key=repr)
 
 
 def test_repeated_passages(docs):
