@@ -24,7 +24,7 @@ SEVERAL = 12
 BINS = 512
 # Sets of a block of a large bucket, which travel once for every block there, and pairs compared at once.
 BLOCK = 2048
-# Shingles of a usual set; larger sets fill a block sooner.
+# Shingles of a usual set; larger ones fill a block sooner.
 USUAL = 512
 PAIRS = 500_000
 U = np.uint64
@@ -119,12 +119,13 @@ def _signed(least_percent: int):
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each signature of a set."""
     for batch in batches:
-        nodes = batch.column(0).to_numpy()
+        nodes, sizes = batch.column(0).to_numpy(), batch.column(2).to_numpy()
         signs = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64).reshape(-1, 2 * PARTS)
         row, part = np.nonzero(signs)
         for at in range(0, len(row), 100_000):
             r, p = row[at : at + 100_000], part[at : at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[r]), pa.array(signs[r, p]), pa.array(p.astype(np.int32))], ["id", "bucket", "part"])
+            columns = [pa.array(nodes[r]), pa.array(signs[r, p]), pa.array(p.astype(np.int32)), pa.array(sizes[r])]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "bucket", "part", "n_shingles"])
 
 
 def _nearest(ids: np.ndarray, a: np.ndarray, b: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -169,7 +170,10 @@ def _candidates(unit: pa.Table, component: np.ndarray, least_percent: int) -> It
 
 
 def _closest(least_percent: int):
-    """For each set of a unit the one of another component that it agrees with most often, if enough to be linked."""
+    """For each set of a unit the one of another component that it agrees with most often, if enough to be linked.
+
+    A set without such a partner leaves no row.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in runs(batches, "unit"):
@@ -178,7 +182,9 @@ def _closest(least_percent: int):
             ids = unit.column("id").to_numpy()
             found = [_nearest(ids, np.r_[a, b], np.r_[b, a], np.tile(times, 2)) for a, b, times in _candidates(unit, unit.column("component").to_numpy(), least_percent)]
             a, b, times = _nearest(ids, *(np.concatenate(x) for x in zip(*found, strict=True)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(times)], ["a", "b", "times"])
+            place = unit.select(["unit", "block", "other", "part"]).take(pa.array(a)).combine_chunks()
+            columns = [*(pa.array(c.to_numpy()) for c in place.columns), pa.array(ids[a]), pa.array(ids[b]), pa.array(times)]
+            yield pa.RecordBatch.from_arrays(columns, [*place.column_names, "id", "closest", "times"])
 
     return compare
 
@@ -276,7 +282,7 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
     # Rows without an id or without words have no class.
     known = saved(signed.select("doc_id", "version", "n_shingles", F.when(F.expr("n_shingles > 0 AND doc_id IS NOT NULL"), F.col("id")).alias("id")), "documents")
     discard(signed)
-    places = nodes.select("id", "signatures").mapInArrow(_spread, "id long, bucket long, part int")
+    places = nodes.select("id", "signatures", "n_shingles").mapInArrow(_spread, "id long, bucket long, part int, n_shingles long")
     buckets = saved(places.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("members")).where("members > 1"), "buckets")
     members = saved(places.join(buckets, "bucket"), "members")
 
@@ -292,33 +298,35 @@ def link_documents(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataF
 
     own = F.coalesce("component", "id").alias("component")
 
-    def across(members: DataFrame, links: DataFrame) -> DataFrame:
-        """The units of those buckets whose sets the links so far leave in different components."""
-        placed = saved(members.join(connected(links), "id", "left").join(nodes.select("id", "n_shingles"), "id").select("id", "bucket", "part", "n_shingles", own), "placed")
-        # Large sets count as several, so that a unit of them takes no more memory.
-        weight = F.sum(F.ceil(F.col("n_shingles") / USUAL)).alias("members")
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), weight)
-        mixed = saved(mixed.where("low < high").select("bucket", "members"), "mixed-buckets")
-        dealt = in_blocks(placed.join(mixed, "bucket"), BLOCK).select("id", "part", "n_shingles", "component", "block", "other", "unit")
-        # Only the signatures on the bucket's level travel.
-        level = F.expr(f"substring(signatures, 1 + {8 * PARTS} * (part div {PARTS}), {8 * PARTS})").alias("signatures")
-        return dealt.join(nodes.select("id", "signatures", "sketch"), "id").select(*dealt.columns, "sketch", level)
-
-    def compared(units: DataFrame, compare, schema: str) -> DataFrame:
+    signed_level = F.expr(f"substring(signatures, 1 + {8 * PARTS} * (part div {PARTS}), {8 * PARTS})").alias("signatures")
+
+    def compared(places: DataFrame, compare, schema: str) -> DataFrame:
+        """The rows that compare puts out for each unit, whose sets come with the signatures on its bucket's level."""
+        units = places.join(nodes.select("id", "n_shingles", "signatures", "sketch"), "id").select(*places.columns, "n_shingles", "sketch", signed_level)
         return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, schema)
 
-    # That joins many. Next each set is compared with the most similar one of another component, which
-    # joins large groups around their origin.
-    closest = saved(compared(across(members, links), _closest(least_percent), "a long, b long, times int"), "closest")
-    closest = closest.groupBy("a").agg(F.max(F.struct("times", "b")).alias("x"))
-    closest = saved(closest.select(F.least("a", "x.b").alias("a"), F.greatest("a", "x.b").alias("b")).distinct(), "closest-pairs")
-    sets = shingles_of(closest, docs, nodes)
-    links = links.unionByName(linked_pairs(closest, sets, least_percent))
-    # Every set that may have a link left was among those. They are few, so that their shingles can travel
-    # with them: the pairs left are checked where they meet, and leave a row only where they join components.
-    units = across(members.join(sets.select("id"), "id", "left_semi"), links).join(sets, "id")
-    links = links.unionByName(saved(compared(units, _joining(least_percent), "a long, b long"), "joining-links"))
-    discard(sets)
+    # That joins many. Next each set is compared with all of other components in its buckets. Links to the
+    # most similar ones join large groups around their origin.
+    placed = saved(members.join(connected(links), "id", "left").select("id", "bucket", "part", "n_shingles", own), "placed")
+    # Large sets count as several, so that no unit holds too many of their shingles.
+    weight = F.sum(F.ceil(F.col("n_shingles") / USUAL)).alias("members")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), weight)
+    mixed = saved(mixed.where("low < high").select("bucket", "members"), "mixed-buckets")
+    dealt = in_blocks(placed.join(mixed, "bucket"), BLOCK).select("id", "part", "component", "block", "other", "unit")
+    closest = saved(compared(dealt, _closest(least_percent), "unit long, block long, other long, part int, id long, closest long, times int"), "closest")
+    discard(placed, mixed)
+    pairs = closest.groupBy("id").agg(F.max(F.struct("times", "closest")).alias("x"))
+    pairs = saved(pairs.select(F.least("id", "x.closest").alias("a"), F.greatest("id", "x.closest").alias("b")).distinct(), "closest-pairs")
+    sets = shingles_of(pairs, docs, nodes)
+    links = links.unionByName(linked_pairs(pairs, sets, least_percent))
+
+    # Any pair left has met in a unit where both its sets have a row. Such rows are few, so that shingles can
+    # travel with them: the pairs are checked where they meet, and leave a row only where they join components.
+    left = saved(closest.drop("closest", "times").join(connected(links), "id", "left").withColumn("component", own), "sets-left")
+    mixed = left.groupBy("unit").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("unit")
+    left = left.join(mixed, "unit").join(sets, "id")
+    links = links.unionByName(saved(compared(left, _joining(least_percent), "a long, b long"), "joining-links"))
+    discard(sets, closest)
 
     components = connected(links)
     classes = nodes.select("id", "doc_id").join(components, "id", "left").select("id", "doc_id", own)
