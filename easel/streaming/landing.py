@@ -33,8 +33,12 @@ def load_lines(spark: SparkSession, lines: DataFrame, out_root: str, base: str,
     """Parse one batch of lines (path, start, line) into `records` and `quarantine` under `out_root`."""
     # Ids count on within a task, but differ from run to run: they are stored before they are used.
     stored = os.path.join(out_root, "lines")
-    _write(lines.withColumn("at", F.monotonically_increasing_id()), stored, b)
-    lines = spark.read.parquet(stored).where(F.col("batch") == b).drop("batch")
+    numbered = lines.withColumn("at", F.monotonically_increasing_id())
+    _write(numbered, stored, b)
+    # Only this batch's folder is listed, however many came before; without lines there is none.
+    if numbered.isEmpty():
+        return
+    lines = spark.read.schema(numbered.schema).parquet(os.path.join(stored, f"batch={b}"))
     classified = classify_lines(file_lines(lines, base))
     _write(landing_records(classified), os.path.join(out_root, "records"), b)
     _write(landing_quarantine(classified), os.path.join(out_root, "quarantine"), b)
@@ -45,18 +49,20 @@ def start_landing_stream(
     folder: str,
     out_root: str,
     checkpoint: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Watch `folder` (recursively) for new files and load each one once.
 
-    Large files are read in parts by several tasks.
+    Large files are read in parts by several tasks.  Without `max_files_per_trigger`,
+    all files that wait are one batch, which suits many small ones.
     """
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
     lines = (
         spark.readStream.format("text")
         .option("lineSep", "\n")
         .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**limit)
         .load(folder)
         .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("line"))
     )

@@ -34,8 +34,8 @@ def _write(folder: str, names: list[str]) -> None:
             fh.write("\n".join(FILES[name]) + "\n")
 
 
-def _run(spark, folder, out, ckpt):
-    q = start_landing_stream(spark, folder, out, checkpoint=ckpt, max_files_per_trigger=1)
+def _run(spark, folder, out, ckpt, files=1):
+    q = start_landing_stream(spark, folder, out, checkpoint=ckpt, max_files_per_trigger=files)
     q.awaitTermination()
     assert q.exception() is None
 
@@ -78,3 +78,14 @@ def test_lines_of_a_file_read_in_parts_keep_their_numbers(spark):
     assert spark.read.parquet(os.path.join(out, "lines")).select("start").distinct().count() > 1
     got = loaded_records(spark, out).select("line_no", "artistName").collect()
     assert sorted(map(tuple, got)) == [(i + 2, name) for i, name in enumerate(names)]
+
+
+def test_files_that_wait_can_be_one_batch(spark):
+    folder, out, one = (tempfile.mkdtemp(prefix=f"easel-landing-{part}-") for part in ("in", "out", "one"))
+    _write(folder, list(FILES))
+    _run(spark, folder, out, f"{out}/ckpt")
+    _run(spark, folder, one, f"{one}/ckpt", files=None)
+    batches = [spark.read.parquet(f"{root}/lines").select("batch").distinct().count() for root in (out, one)]
+    assert batches == [3, 1]
+    for rows in (loaded_records, quarantined_lines):
+        assert sorted(map(str, rows(spark, one).collect())) == sorted(map(str, rows(spark, out).collect()))
