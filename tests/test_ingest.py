@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from builders import write_inputs
 from easel.operators.storage import BULK, Warehouse
 from easel.plans.art import FACT_COLUMNS, build_warehouse, read_sources
+from easel.plans.builds import ingested_warehouse
 from easel.plans.jobs import merge_new_artists
 from easel.sources.schemas import ARRIVALS, ARTIST_FIELDS
 from easel.streaming.ingest import apply_arrivals, ingest_all
@@ -139,6 +140,14 @@ def test_batches_replays_and_restart_change_only_ids(spark, inputs):
     assert _facts_without_ids(streamed) == before
 
 
+def test_a_feed_of_many_files_is_caught_up_with_in_one_batch(spark):
+    folder = write_inputs(spark, [{"artistName": "Seed Painter"}], arrivals=FEED)
+    feed(spark, MORE).coalesce(1).write.mode("append").parquet(f"{folder}/arrivals.parquet")
+    wh = ingested_warehouse(spark, folder)
+    assert len([b for b in wh.committed() if b > BULK]) == 1
+    assert sorted(r["seq"] for r in fed_rows(wh, "Applied").collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_landing_merge_between_two_batches_keeps_every_row(spark, inputs):
     wh = fresh(spark, inputs)
     apply_arrivals(spark, wh, feed(spark, FEED), 0)
