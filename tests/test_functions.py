@@ -107,6 +107,21 @@ def test_positions_do_not_depend_on_partitioning(spark):
         assert {r["line_no"]: r["pos"] for r in got} == want
 
 
+@pytest.mark.parametrize(
+    "numbers,in_place",
+    [
+        (range(2, 9002), True), ([k for k in range(-5000, 20000) if k % 7], True), ([None, 1, 2], False), ([1, 2, 2, 3], False),
+    ],
+)
+def test_close_numbers_get_positions_without_moving_rows(spark, numbers, in_place):
+    df = spark.createDataFrame([(k, "text") for k in numbers], "line_no long, v string").repartition(5)
+    got = assign_positions(df, "line_no", "pos", start=10)
+    order = sorted(numbers, key=lambda k: (k is not None, k or 0))
+    assert [(r["line_no"], r["pos"]) for r in got.orderBy("pos").collect()] == [(k, i + 11) for i, k in enumerate(order)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert ("row_number" not in plan) == in_place
+
+
 def test_ids_are_unique_and_continue(spark):
     df = spark.createDataFrame([(f"name {i}",) for i in range(500)] + [(None,)], "k string")
     ids = [r["id"] for r in assign_ids(df, "k", "id", start=100, buckets=5).collect()]
