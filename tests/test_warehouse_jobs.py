@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from builders import write_inputs
 from easel.functions.names import name_key
 from easel.plans import jobs, marts, profiles, reports
-from easel.plans.art import FACT_COLUMNS, build_warehouse, read_sources
+from easel.operators.dimensions import build_bridge
+from easel.plans.art import FACT_COLUMNS, FACT_INPUTS, build_warehouse, paintings_by_style, read_sources
 from easel.operators.storage import Warehouse
 from easel.sources.schemas import ARCHIVE_FIELDS, ARTIST_FIELDS, GALLERY_FIELDS
 from easel.streaming.ingest import ingest_all
@@ -40,6 +41,16 @@ def test_dimension_ids_are_unique_and_artists_carry_them(spark, small_dir):
     assert linked.count() > 0 and linked.where(name_key("movement") != name_key("movementName")).count() == 0
 
 
+def test_paintings_meet_their_styles_in_place(spark):
+    styles = spark.createDataFrame([(1, "Foldism"), (2, "Late Lumen")], "styleId long, styleName string")
+    lists = {1: "FOLDISM,Late Lumen,foldism", 2: ",Foldism", 3: "Unknown", 4: None, 5: "", 6: "Late Lumen"}
+    staged = spark.createDataFrame(list(lists.items()), "paintingId long, style string")
+    staged = staged.withColumns({c: F.lit(None).cast("string") for c in FACT_INPUTS[1:]})
+    links = build_bridge(staged, "paintingId", "style", styles, "styleName", "styleId", trim=False)
+    rows = paintings_by_style(staged, links, styles).select("paintingId", "styleId").collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, 1), (1, 2), (2, 1), (3, None), (4, None), (5, None), (6, 2)]
+
+
 def test_latest_artists_are_those_with_the_largest_ids(spark):
     folder = write_inputs(spark, [{"artistName": f"Painter {i}"} for i in range(7)])
     assert [r["artistName"] for r in jobs.latest_artists(spark, folder).orderBy("artistId").collect()] == [f"Painter {i}" for i in range(2, 7)]
