@@ -57,3 +57,26 @@ def test_ingest_lookups_scan_but_never_shuffle_stored_tables(spark, small_dir, t
     text = plan(_semi_by(wh.read("Artists"), name_key("artistName"), batch_keys, "_key"))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
     assert "Exchange hashpartitioning" not in text
+
+
+def test_dimension_names_are_not_sorted_by_item(spark):
+    from easel.operators.dimensions import build_dimension
+
+    items = spark.createDataFrame([("Zen",), ("zen",), ("Été",), ("ete",), (" zen",), ("Zen",)], "item string")
+    dim = build_dimension(items, "item", "styleName", "styleId")
+    assert "SortAggregate" not in plan(dim)
+    rows = dim.collect()
+    assert sorted(r["styleName"] for r in rows) == [" zen", "Zen", "ete"]
+    assert sorted(r["styleId"] for r in rows) == [1, 2, 3]
+
+
+def test_list_items_are_matched_in_generated_code(spark):
+    from easel.operators.dimensions import build_bridge
+
+    lists = spark.createDataFrame([(1, "ΟΔΟΣ,École, x"), (2, "ecole,ÉCOLE,οδοσ"), (3, None), (4, "")], "id long, style string")
+    names = spark.createDataFrame([(10, "οδος"), (11, "ecole"), (12, "X"), (13, "")], "styleId long, styleName string")
+    exact = build_bridge(lists, "id", "style", names, "styleName", "styleId", trim=False)
+    assert "transform(" not in plan(exact)
+    assert sorted(map(tuple, exact.collect())) == [(1, 10), (1, 11), (2, 11), (4, 13)]
+    trimmed = build_bridge(lists, "id", "style", names, "styleName", "styleId", trim=True)
+    assert sorted(map(tuple, trimmed.collect())) == [(1, 10), (1, 11), (1, 12), (2, 11), (4, 13)]
