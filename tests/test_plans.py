@@ -80,3 +80,20 @@ def test_list_items_are_matched_in_generated_code(spark):
     assert sorted(map(tuple, exact.collect())) == [(1, 10), (1, 11), (2, 11), (4, 13)]
     trimmed = build_bridge(lists, "id", "style", names, "styleName", "styleId", trim=True)
     assert sorted(map(tuple, trimmed.collect())) == [(1, 10), (1, 11), (1, 12), (2, 11), (4, 13)]
+
+
+def test_institutions_multiply_the_fact_rows_last(spark, small_dir):
+    from easel.plans.art import fact_rows
+    from easel.plans.builds import bulk_warehouse
+
+    wh = bulk_warehouse(spark, small_dir)
+    staged = spark.createDataFrame(
+        [(1, "1900", "t", "A", None, None, None, None, None, [], None, None)],
+        "paintingId long, dateYear string, tags string, a_name string, a_gender string, a_birthYear int, a_nationality string, "
+        "a_citizenship string, movementId long, institutionIds array<long>, seq long, styleId long",
+    )
+    facts = fact_rows(staged, None, wh.read("Movements"), wh.read("Styles"), wh.read("Institutions"))
+    text = plan(facts)
+    # The plan lists a step before its inputs.
+    assert text.index("institutionId") < text.index("Generate explode") < text.index("styleId#")
+    assert facts.count() == 1
