@@ -254,8 +254,10 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_keys(t: dict[str, DataFrame]) -> DataFrame:
     """Names stored twice by key (NULL as one key) and link pairs stored twice."""
-    def pair(df: DataFrame, a: str, b: str) -> Column:
-        return F.concat_ws(",", F.col(a).cast("string"), F.col(b).cast("string"))
+    def pairs(table: str, a: str, b: str) -> DataFrame:
+        # Nearly all pairs differ, so they are counted as numbers and only repeated ones become text.
+        counted = t[table].groupBy(a, b).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+        return counted.select(F.lit(table).alias("table_name"), F.concat_ws(",", a, b).alias("value"), "rows")
 
     return _union(
         [
@@ -263,8 +265,8 @@ def duplicate_keys(t: dict[str, DataFrame]) -> DataFrame:
             duplicates(t["Movements"], name_key("movementName"), F.col("movementName"), "Movements"),
             duplicates(t["Styles"], name_key("styleName"), F.col("styleName"), "Styles"),
             duplicates(t["Institutions"], name_key("institutionName"), F.col("institutionName"), "Institutions"),
-            duplicates(t["PaintingStyles"], pair(t["PaintingStyles"], "paintingId", "styleId"), pair(t["PaintingStyles"], "paintingId", "styleId"), "PaintingStyles"),
-            duplicates(t["ArtistInstitutions"], pair(t["ArtistInstitutions"], "artistId", "institutionId"), pair(t["ArtistInstitutions"], "artistId", "institutionId"), "ArtistInstitutions"),
+            pairs("PaintingStyles", "paintingId", "styleId"),
+            pairs("ArtistInstitutions", "artistId", "institutionId"),
         ]
     )
 

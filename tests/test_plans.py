@@ -97,3 +97,20 @@ def test_institutions_multiply_the_fact_rows_last(spark, small_dir):
     # The plan lists a step before its inputs.
     assert text.index("institutionId") < text.index("Generate explode") < text.index("styleId#")
     assert facts.count() == 1
+
+
+def test_repeated_links_are_counted_as_numbers(spark):
+    from easel.plans.reports import duplicate_keys
+
+    def named(id_col: str, name: str):
+        return spark.createDataFrame([(1, "a"), (2, "b")], f"{id_col} long, {name} string")
+
+    tables = {
+        "Artists": named("artistId", "artistName"), "Movements": named("movementId", "movementName"),
+        "Styles": named("styleId", "styleName"), "Institutions": named("institutionId", "institutionName"),
+        "PaintingStyles": spark.createDataFrame([(1, 12), (1, 12), (11, 2)], "paintingId long, styleId long"),
+        "ArtistInstitutions": spark.createDataFrame([(1, 1), (1, 2)], "artistId long, institutionId long"),
+    }
+    found = duplicate_keys(tables)
+    assert plan(found).count("concat_ws") == 2 and "hashpartitioning(concat_ws" not in plan(found)
+    assert [tuple(r) for r in found.collect()] == [("PaintingStyles", "1,12", 2)]
