@@ -230,17 +230,38 @@ def fact_fanout_per_painting(paintings: DataFrame, artist_links: DataFrame, link
     return stacked.groupBy("paintingId").agg(*[F.sum(c).alias(c) for c in ("institutions", "styles", "fact_rows")])
 
 
+def _of_changed_paintings(rows: DataFrame) -> DataFrame:
+    """Rows whose PaintingID has other fact rows on one side (`_n` = 1) than on the other (`_n` = -1).
+
+    Two checksums of 40 bits a row tell the rows of a painting apart.  The paintings
+    that differ are broadcast as bits, 64 neighbouring ids in a number.
+    """
+    # Hashes pass over NULLs, so their places are hashed too.
+    values = [*[F.col(c) for c in FACT_COLUMNS], *[F.col(c).isNull() for c in FACT_COLUMNS]]
+    sums = [F.sum(F.shiftright(F.xxhash64(F.lit(seed), *values), 24) * F.col("_n")) for seed in (1, 2)]
+    changed = rows.where(F.col("PaintingID").isNotNull()).groupBy("PaintingID").agg(
+        (F.sum("_n") != 0).alias("more"), *[(total != 0).alias(f"other_{i}") for i, total in enumerate(sums)]
+    ).where("more OR other_0 OR other_1")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("PaintingID").bitwiseAND(F.lit(63)).cast("int"))
+    word = F.shiftright("PaintingID", 6).alias("_word")
+    words = changed.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    return rows.withColumn("_word", word).join(F.broadcast(words), "_word").where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def fact_differences(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Fact rows that one side holds more often than the other: `side`, the row, and how many more.
 
     Painting ids of arrivals depend on how the feed was cut, so `seq` identifies
-    those paintings instead.
+    those paintings instead.  The others are first compared by checksums of their
+    rows; only rows of paintings that differ are shuffled whole.
     """
     def rows(facts: DataFrame, sign: int) -> DataFrame:
         bulk_id = F.when(F.col("seq").isNull(), F.col("PaintingID"))
         return facts.select(*[c for c in FACT_COLUMNS if c != "PaintingID"], "seq", bulk_id.alias("PaintingID"), F.lit(sign).alias("_n"))
 
-    balance = rows(kept, 1).unionByName(rows(rebuilt, -1)).groupBy("seq", *FACT_COLUMNS).agg(F.sum("_n").alias("_n"))
+    both = rows(kept, 1).unionByName(rows(rebuilt, -1))
+    suspects = _of_changed_paintings(both).unionByName(both.where(F.col("PaintingID").isNull()))
+    balance = suspects.groupBy("seq", *FACT_COLUMNS).agg(F.sum("_n").alias("_n"))
     side = F.when(F.col("_n") > 0, "ingest_only").otherwise("rebuild_only")
     return balance.where(F.col("_n") != 0).select(side.alias("side"), "seq", *FACT_COLUMNS, F.abs("_n").alias("rows"))
 

@@ -114,3 +114,23 @@ def test_repeated_links_are_counted_as_numbers(spark):
     found = duplicate_keys(tables)
     assert plan(found).count("concat_ws") == 2 and "hashpartitioning(concat_ws" not in plan(found)
     assert [tuple(r) for r in found.collect()] == [("PaintingStyles", "1,12", 2)]
+
+
+def test_only_differing_paintings_are_compared_row_by_row(spark):
+    from easel.plans.art import FACT_COLUMNS
+    from easel.plans.reports import fact_differences
+
+    def facts(*rows):
+        full = [(p, *[v.get(c) for c in FACT_COLUMNS[1:]], seq) for p, seq, v in rows]
+        types = [f"{c} {'int' if c == 'BirthYear' or c.startswith('Earliest') else 'string'}" for c in FACT_COLUMNS[1:]]
+        return spark.createDataFrame(full, ", ".join(["PaintingID long", *types, "seq long"]))
+
+    same = (1, None, {"Style": "A"})
+    kept = facts(same, (2, None, {"Style": "B"}), (3, None, {"Style": "C"}), (3, None, {"Style": "C"}), (70, 9, {"Style": "D"}), (71, 8, {"Style": "E"}))
+    # A value in another column, a row fewer, and arrivals under other painting ids.
+    rebuilt = facts(same, (2, None, {"StyleOrigin": "B"}), (3, None, {"Style": "C"}), (80, 9, {"Style": "D"}), (81, 8, {"Style": "F"}))
+    found = fact_differences(kept, rebuilt)
+    assert "hashpartitioning(PaintingID#" in plan(found)
+    rows = sorted((r["side"], r["seq"], r["PaintingID"], r["Style"], r["StyleOrigin"], r["rows"]) for r in found.where("seq IS NULL").collect())
+    assert rows == [("ingest_only", None, 2, "B", None, 1), ("ingest_only", None, 3, "C", None, 1), ("rebuild_only", None, 2, None, "B", 1)]
+    assert sorted((r["side"], r["seq"], r["Style"]) for r in found.where("seq IS NOT NULL").collect()) == [("ingest_only", 8, "E"), ("rebuild_only", 8, "F")]
