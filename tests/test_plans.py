@@ -116,6 +116,32 @@ def test_repeated_links_are_counted_as_numbers(spark):
     assert [tuple(r) for r in found.collect()] == [("PaintingStyles", "1,12", 2)]
 
 
+def test_grouped_paintings_shuffle_names_without_their_keys(spark, small_dir):
+    text = plan(marts.grouped_paintings(jobs._facts(spark, small_dir)))
+    assert "partial_collect_set(Institution#" in text and "partial_collect_set(Style#" in text
+
+
+def test_stored_marts_count_paintings_from_their_stored_rows(spark, small_dir, tmp_path):
+    from easel.operators.storage import Warehouse
+    from easel.plans.builds import bulk_warehouse
+
+    plans = {}
+
+    class Recorded(Warehouse):
+        def write(self, table, df, batch=None, **more):
+            plans[table] = plan(df)
+            super().write(table, df, batch, **more)
+
+    root = str(tmp_path / "marts")
+    bulk_warehouse(spark, small_dir).branch(root)
+    wh = Recorded(spark, root)
+    marts.store_marts(wh)
+    assert "PaintingID" not in plans["MartCounts"]
+    for name in ("paintings_per_artist", "paintings_per_movement"):
+        expected = marts.MART_BUILDERS[name](jobs._facts(spark, small_dir))
+        assert sorted(map(tuple, marts.stored_mart(wh, name).collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_only_differing_paintings_are_compared_row_by_row(spark):
     from easel.plans.art import FACT_COLUMNS
     from easel.plans.reports import fact_differences
