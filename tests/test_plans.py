@@ -160,3 +160,12 @@ def test_only_differing_paintings_are_compared_row_by_row(spark):
     rows = sorted((r["side"], r["seq"], r["PaintingID"], r["Style"], r["StyleOrigin"], r["rows"]) for r in found.where("seq IS NULL").collect())
     assert rows == [("ingest_only", None, 2, "B", None, 1), ("ingest_only", None, 3, "C", None, 1), ("rebuild_only", None, 2, None, "B", 1)]
     assert sorted((r["side"], r["seq"], r["Style"]) for r in found.where("seq IS NOT NULL").collect()) == [("ingest_only", 8, "E"), ("rebuild_only", 8, "F")]
+
+
+def test_paintings_are_stored_once_with_what_the_build_needs(spark, small_dir):
+    from easel.plans.builds import bulk_warehouse
+
+    wh = bulk_warehouse(spark, small_dir)
+    assert "a_name" not in wh.read("Paintings").columns
+    kept = wh.read("Paintings", beside="a_name STRING").where("artist_artistId IS NOT NULL")
+    assert kept.where("a_name IS NULL").isEmpty() and not kept.isEmpty()
