@@ -135,6 +135,15 @@ def test_concat_distinct_names(spark):
     assert got == {1: ", a, B", 2: None}
 
 
+def test_name_lists_of_any_length(spark):
+    rows = [(1, "É")] + [(2, v) for v in ["e", "É", "E", "d", "D", "c"]] + [(3, ""), (4, "x"), (4, "X")]
+    df = spark.createDataFrame(rows, "g int, v string")
+    lists = df.groupBy("g").agg(concat_distinct_names("v").alias("l"))
+    assert dict(lists.collect()) == {1: "É", 2: "c, D, E", 3: "", 4: "X"}
+    # Sorted once, not once more for every name.
+    assert lists._jdf.queryExecution().optimizedPlan().toString().count("sort_array(") == 1
+
+
 @pytest.mark.parametrize("line,count", [('a,"b,c",d', 3), ('"x""y",z', 2), ("", 1), (",,", 3), ('"open,never', 1)])
 def test_field_counts(spark, line, count):
     assert _one_col(spark, [line]).select(F.size(parse_fields("v"))).first()[0] == count
