@@ -121,6 +121,12 @@ def test_grouped_paintings_shuffle_names_without_their_keys(spark, small_dir):
     assert "partial_collect_set(Institution#" in text and "partial_collect_set(Style#" in text
 
 
+def test_fact_rows_are_dealt_by_painting_before_they_are_grouped(spark, small_dir):
+    text = plan(marts.grouped_paintings(jobs._facts(spark, small_dir)))
+    assert text.count("Exchange hashpartitioning") == 1
+    assert text.index("partial_collect_set") < text.index("Exchange hashpartitioning")  # the plan reads from its end
+
+
 def test_stored_marts_count_paintings_from_their_stored_rows(spark, small_dir, tmp_path):
     from easel.operators.storage import Warehouse
     from easel.plans.builds import bulk_warehouse
